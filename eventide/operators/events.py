@@ -40,10 +40,12 @@ def user_states(changes: DataFrame, db: str = SOURCE_DB, table: str = SOURCE_TAB
     ``change_seq`` among its r, c and u changes with ``ts_ms <= t``. That
     answer can only move at a change's ``ts_ms``, so it is constant on
     ``[valid_from_ms, valid_to_ms)`` between consecutive distinct change
-    times. The window runs over the (small) change feed, never over events.
+    times. A change without a connector time cannot be placed before any
+    arrival and is left out. The window runs over the (small) change feed,
+    never over events.
     """
     rows = of_table(changes, db, table).where(
-        F.col("op").isin(*UPSERT_OPS) & F.col("after.user_id").isNotNull()
+        F.col("op").isin(*UPSERT_OPS) & F.col("after.user_id").isNotNull() & F.col("ts_ms").isNotNull()
     ).select(
         F.col("after.user_id").alias("user_id"),
         "ts_ms",

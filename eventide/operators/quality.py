@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.parsing import parse_event_time, parse_int64
 from eventide.functions.time import utc_date, utc_hour
-from eventide.sources.changes import change_key, distinct_deliveries
+from eventide.sources.changes import distinct_deliveries, image_key
 from eventide.sources.events import EVENT_TOPIC
 
 EVENT_KEY = ("event_time", "user_id", "session_id", "channel", "premium_amount")
@@ -58,7 +58,7 @@ def change_feed_summary(changes: DataFrame) -> DataFrame:
             F.col("source.table").alias("table_name"),
             "op",
         )
-        .agg(F.count(F.lit(1)).alias("changes"), F.countDistinct(change_key()).alias("users"))
+        .agg(F.count(F.lit(1)).alias("changes"), F.countDistinct(image_key()).alias("users"))
     )
 
 

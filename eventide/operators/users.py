@@ -29,13 +29,8 @@ def _user_columns(image: str = "after") -> list:
     ]
 
 
-def build_dimension(changes: DataFrame, db: str = SOURCE_DB, table: str = SOURCE_TABLE) -> DataFrame:
-    """Current user rows from the change feed, ignoring deletes.
-
-    Deletes and tombstones drop out before choosing, so a deleted user keeps
-    its last image. The greatest ``change_seq`` per ``after.user_id`` wins,
-    which makes the result independent of batch boundaries and redeliveries.
-    """
+def latest_user_rows(changes: DataFrame, db: str = SOURCE_DB, table: str = SOURCE_TABLE) -> DataFrame:
+    """Per user, the newest image among the r, c and u changes, with its ``change_seq``."""
     upserts = of_table(changes, db, table).where(
         F.col("op").isin(*UPSERT_OPS) & F.col("after.user_id").isNotNull()
     )
@@ -44,7 +39,17 @@ def build_dimension(changes: DataFrame, db: str = SOURCE_DB, table: str = SOURCE
         ["_key"],
         ["change_seq"],
     )
-    return latest.select(*_user_columns())
+    return latest.select(*_user_columns(), "change_seq")
+
+
+def build_dimension(changes: DataFrame, db: str = SOURCE_DB, table: str = SOURCE_TABLE) -> DataFrame:
+    """Current user rows from the change feed, ignoring deletes.
+
+    Deletes and tombstones drop out before choosing, so a deleted user keeps
+    its last image. The greatest ``change_seq`` per ``after.user_id`` wins,
+    which makes the result independent of batch boundaries and redeliveries.
+    """
+    return latest_user_rows(changes, db, table).select(*DIMENSION_COLUMNS)
 
 
 def build_dimension_with_deletes(changes: DataFrame, db: str = SOURCE_DB, table: str = SOURCE_TABLE) -> DataFrame:

@@ -14,8 +14,10 @@ from eventide.schemas import DECODED_EVENT_COLUMNS, EVENT_FIELDS
 from eventide.sources import events as EV
 from eventide.sources import sinks as S
 
-# Sort key of the stored enriched event table: event day, channel, user.
-ENRICHED_SORT = (S.event_day("event_time"), F.col("channel"), F.col("user_id"))
+
+def enriched_sort():
+    """Sort key of the stored enriched event table: event day, channel, user."""
+    return (S.event_day("event_time"), F.col("channel"), F.col("user_id"))
 
 
 def ingest_event_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -41,7 +43,7 @@ def enrich_events(spark: SparkSession, root: str) -> DataFrame:
     job = Job(spark, root, "enrich_events")
     events = EV.decode_events(job.table("event_messages"))
     dim = job.store(U.build_dimension(job.table("user_changes")), "dim_users")
-    S.write_clustered(E.enrich(events, dim), job.path("enriched_events"), ENRICHED_SORT)
+    S.write_clustered(E.enrich(events, dim), job.path("enriched_events"), enriched_sort())
     return job.read("enriched_events")
 
 
@@ -55,7 +57,7 @@ def user_activity_report(spark: SparkSession, root: str) -> DataFrame:
     job = Job(spark, root, "user_activity_report")
     events = EV.decode_events(job.table("event_messages"))
     dim = job.store(U.build_dimension(job.table("user_changes")), "dim_users")
-    S.write_clustered(E.enrich(events, dim), job.path("enriched_events"), ENRICHED_SORT)
+    S.write_clustered(E.enrich(events, dim), job.path("enriched_events"), enriched_sort())
     partials = E.activity_partials(job.read("enriched_events")).withColumn("batch_id", F.lit(0).cast("long"))
     job.store(partials, "activity_state", partition_by=("batch_id",))
     return E.activity_report(job.read("activity_state"))

@@ -35,14 +35,19 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs write their stored tables, quarantines and streaming checkpoints
     below it, so every executor (and a restarted job) sees the same files.
+    When no checkpoint folder is configured, the session's warehouse folder
+    (``spark.sql.warehouse.dir``, where Spark keeps managed tables) is used.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
+            )
+        path = f"{warehouse.rstrip('/')}/_eventide_work"
     return path.rstrip("/")
 
 

@@ -26,9 +26,14 @@ def of_table(changes: DataFrame, db: str = SOURCE_DB, table: str = SOURCE_TABLE)
     return changes.where((F.col("source.db") == db) & (F.col("source.table") == table))
 
 
-def change_key(changes: DataFrame | None = None) -> Column:
+def change_key() -> Column:
     """Key of a change: ``after.user_id``, or ``before.user_id`` for a delete."""
-    return F.coalesce(F.col("after.user_id"), F.col("before.user_id"))
+    return F.when(F.col("op") == "d", F.col("before.user_id")).otherwise(F.col("after.user_id"))
+
+
+def image_key() -> Column:
+    """User a change touches: ``after.user_id``, or ``before.user_id`` when there is no new image."""
+    return F.when(F.col("after").isNull(), F.col("before.user_id")).otherwise(F.col("after.user_id"))
 
 
 def distinct_deliveries(changes: DataFrame) -> DataFrame:
