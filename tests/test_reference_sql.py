@@ -71,6 +71,10 @@ JOBS = {
 
 ORDERED = {"user_activity_report", "stream_user_activity"}
 
+# Jobs whose answer may rightly be empty on the smallest tables (every replayed
+# event there also arrived on the main topic).
+MAY_BE_EMPTY = {"backfill_events_from_replay"}
+
 
 def test_every_reference_has_a_job():
     assert set(reference_sql()) == set(JOBS)
@@ -85,4 +89,4 @@ def test_job_matches_reference_on_odd_rows(spark, odd, name):
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_reference(spark, sf001, name):
     n = assert_same(JOBS[name](spark, sf001), sf001, reference_sql()[name], ordered=name in ORDERED)
-    assert n > 0
+    assert n > 0 or name in MAY_BE_EMPTY
