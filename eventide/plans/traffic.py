@@ -64,7 +64,7 @@ def deduplicate_user_events(spark: SparkSession, root: str) -> DataFrame:
     current = job.read("user_events/v1").drop("month")
     deduped = D.one_row_per_key(current, list(EVENT_SORT_KEY))
     S.write_monthly(deduped, job.path("user_events/v2"), "event_time", EVENT_SORT_KEY)
-    table = swap_table(spark, "user_events_deduplicated", job.path("user_events/v2"))
+    table = swap_table(spark, "user_events_deduplicated", job.path("user_events/v2"), partitioned=True)
     return table.drop("month")
 
 

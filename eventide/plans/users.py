@@ -116,16 +116,24 @@ def reconcile_users(spark: SparkSession, root: str) -> DataFrame:
     return U.reconcile(job.table("user_profiles").select(*DIMENSION_COLUMNS), dim)
 
 
-def swap_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+def swap_table(spark: SparkSession, name: str, path: str, partitioned: bool = False) -> DataFrame:
     """Point the catalog table ``name`` at a freshly written folder.
 
-    Readers of the table switch to the new files in one catalog update; the
-    previous version's files stay untouched until someone removes them.
+    The new version is complete on disk before the catalog changes, so
+    readers see either the old files or the new ones. An unpartitioned table
+    moves with one ``ALTER TABLE ... SET LOCATION``; a partitioned one is
+    re-registered over the new folder and its partitions recovered. The table
+    is external: replacing it never deletes the previous version's files.
     """
     quoted = f"`{name}`"
-    if spark.catalog.tableExists(name):
+    exists = spark.catalog.tableExists(name)
+    if exists and not partitioned:
         spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{path}'")
         spark.sql(f"REFRESH TABLE {quoted}")
-    else:
-        spark.sql(f"CREATE TABLE {quoted} USING parquet LOCATION '{path}'")
+        return spark.table(name)
+    if exists:
+        spark.sql(f"DROP TABLE {quoted}")
+    spark.sql(f"CREATE TABLE {quoted} USING parquet LOCATION '{path}'")
+    if partitioned:
+        spark.catalog.recoverPartitions(name)
     return spark.table(name)
