@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventide.functions.parsing import parse_event_time, parse_int64
 from eventide.functions.time import utc_date, utc_hour
 from eventide.sources.changes import distinct_deliveries, image_key
-from eventide.sources.events import EVENT_TOPIC
+from eventide.sources.events import EVENT_TOPIC, spread
 
 EVENT_KEY = ("event_time", "user_id", "session_id", "channel", "premium_amount")
 
@@ -91,31 +91,42 @@ def schema_drift(messages: DataFrame, topic: str = EVENT_TOPIC) -> DataFrame:
 
     Field names come from ``json_object_keys`` of each message, so every
     top-level name seen is reported; only messages that are JSON objects count.
+    Each message is parsed once (``json_tuple`` for the expected fields) and
+    turned into one check row per expected field plus one per unexpected
+    name, which a single aggregation counts.
     """
     expected = list(DRIFT_FIELDS)
-    msgs = messages.where(F.col("topic") == topic).select(
-        "value", F.json_object_keys("value").alias("_keys")
+    raw_names = [f"_raw_{f}" for f in expected]
+    msgs = spread(messages.where(F.col("topic") == topic)).select(
+        F.json_object_keys("value").alias("_keys"),
+        F.json_tuple("value", *expected).alias(*raw_names),
     ).where(F.col("_keys").isNotNull())
-    raw = F.from_json("value", ", ".join(f"`{f}` string" for f in expected))
-    msgs = msgs.select("_keys", raw.alias("_f"))
-    per_field = []
+    checks = []
     for name, convert in DRIFT_FIELDS.items():
         present = F.array_contains("_keys", name)
-        text = F.col(f"_f.`{name}`")
+        text = F.col(f"_raw_{name}")
         bad = F.lit(False) if convert is None else (present & text.isNotNull() & (text != "") & convert(text).isNull())
-        per_field.append(F.struct(F.lit(name).alias("field"), (~present).alias("absent"), bad.alias("uncastable")))
-    expected_rows = msgs.select(F.explode(F.array(*per_field)).alias("r")).groupBy(F.col("r.field").alias("field")).agg(
-        F.lit(0).cast("long").alias("unexpected"),
+        checks.append(
+            F.struct(
+                F.lit(name).alias("field"),
+                F.lit(False).alias("unexpected"),
+                (~present).alias("absent"),
+                bad.alias("uncastable"),
+            )
+        )
+    extra = F.array_distinct(F.array_except("_keys", F.array(*[F.lit(f) for f in expected])))
+    extra_checks = F.transform(
+        extra,
+        lambda k: F.struct(
+            k.alias("field"), F.lit(True).alias("unexpected"), F.lit(False).alias("absent"), F.lit(False).alias("uncastable")
+        ),
+    )
+    rows = msgs.select(F.explode(F.concat(F.array(*checks), extra_checks)).alias("r"))
+    return rows.groupBy(F.col("r.field").alias("field")).agg(
+        F.count_if("r.unexpected").alias("unexpected"),
         F.count_if("r.absent").alias("absent"),
         F.count_if("r.uncastable").alias("uncastable"),
     )
-    extra = F.array_distinct(F.array_except("_keys", F.array(*[F.lit(f) for f in expected])))
-    unexpected_rows = msgs.select(F.explode(extra).alias("field")).groupBy("field").agg(
-        F.count(F.lit(1)).alias("unexpected"),
-        F.lit(0).cast("long").alias("absent"),
-        F.lit(0).cast("long").alias("uncastable"),
-    )
-    return expected_rows.unionByName(unexpected_rows)
 
 
 def topic_load(messages: DataFrame) -> DataFrame:

@@ -53,16 +53,14 @@ def duplicate_event_report(spark: SparkSession, root: str) -> DataFrame:
 def deduplicate_user_events(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite the event table with one row per sort key (event time, user, session).
 
-    The current table is first stored in its monthly layout; the deduplicated
-    rows are written to a fresh folder with the same monthly parts, and the
-    table is then pointed at that folder.
+    The deduplicated rows are written to a fresh folder in the table's monthly
+    layout, sorted by the key within each month, and the catalog table is
+    then pointed at that folder; the previous files are left untouched.
     """
     from eventide.plans.users import swap_table
 
     job = Job(spark, root, "deduplicate_user_events")
-    S.write_monthly(job.table("user_events"), job.path("user_events/v1"), "event_time", EVENT_SORT_KEY)
-    current = job.read("user_events/v1").drop("month")
-    deduped = D.one_row_per_key(current, list(EVENT_SORT_KEY))
+    deduped = D.one_row_per_key(job.table("user_events"), list(EVENT_SORT_KEY))
     S.write_monthly(deduped, job.path("user_events/v2"), "event_time", EVENT_SORT_KEY)
     table = swap_table(spark, "user_events_deduplicated", job.path("user_events/v2"), partitioned=True)
     return table.drop("month")

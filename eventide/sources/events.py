@@ -13,7 +13,6 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventide.functions.parsing import parse_event_time, parse_int64
 from eventide.schemas import DECODED_EVENT_COLUMNS, EVENT_FIELDS
@@ -23,9 +22,6 @@ REPLAY_TOPIC = "user_events_replay"
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
-# Declared message schema: every expected field as text.
-MESSAGE_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in EVENT_FIELDS])
-
 REJECT_COLUMNS = ("topic", "kafka_partition", "msg_offset", "msg_time", "value", "reason")
 
 
@@ -34,6 +30,19 @@ def _given(raw: Column) -> Column:
     return raw.isNotNull() & (raw != "")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster when its scan yields fewer partitions than cores.
+
+    Decoding JSON costs far more per row than moving the raw text, so a few
+    large files (one Parquet row group each) are spread before parsing; an
+    input that already has enough partitions is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add the parsed fields of each message and a ``reason`` (null when accepted).
 
@@ -42,15 +51,20 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     ``reason``. A field that is absent, JSON null, or an empty string for a
     number or time takes its default: '' for text, 0 for numbers and the epoch
     for time.
+
+    ``json_tuple`` reads all expected fields in one pass over the text (a
+    string value as its text, a number or nested value as its JSON text), and
+    ``json_object_keys`` tells a JSON object from anything else. Because
+    ``json_tuple`` is a generator, the filter on ``reason`` stays above it and
+    the text is parsed once per message.
     """
-    fields = F.from_json(F.col("value"), MESSAGE_SCHEMA)
-    is_object = F.json_object_keys(F.col("value")).isNotNull()
+    raw_names = [f"_raw_{f}" for f in EVENT_FIELDS]
     raw = messages.select(
-        "*",
-        is_object.alias("_is_object"),
-        fields.alias("_f"),
+        *messages.columns,
+        F.json_object_keys(F.col("value")).isNotNull().alias("_is_object"),
+        F.json_tuple(F.col("value"), *EVENT_FIELDS).alias(*raw_names),
     )
-    t_raw, u_raw, p_raw = F.col("_f.event_time"), F.col("_f.user_id"), F.col("_f.premium_amount")
+    t_raw, u_raw, p_raw = F.col("_raw_event_time"), F.col("_raw_user_id"), F.col("_raw_premium_amount")
     t_val, u_val, p_val = parse_event_time(t_raw), parse_int64(u_raw), parse_int64(p_raw)
     reason = (
         F.when(F.col("value").isNull(), F.lit("null value"))
@@ -63,8 +77,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         *messages.columns,
         F.coalesce(t_val, F.lit(EPOCH)).alias("event_time"),
         F.coalesce(u_val, F.lit(0).cast("long")).alias("user_id"),
-        F.coalesce(F.col("_f.session_id"), F.lit("")).alias("session_id"),
-        F.coalesce(F.col("_f.channel"), F.lit("")).alias("channel"),
+        F.coalesce(F.col("_raw_session_id"), F.lit("")).alias("session_id"),
+        F.coalesce(F.col("_raw_channel"), F.lit("")).alias("channel"),
         F.coalesce(p_val, F.lit(0).cast("long")).alias("premium_amount"),
         _given(t_raw).alias("has_event_time"),
         reason.alias("reason"),
@@ -78,7 +92,7 @@ def decode_events(messages: DataFrame, topic: str | None = EVENT_TOPIC, keep_msg
     """
     if topic is not None:
         messages = messages.where(F.col("topic") == topic)
-    parsed = parse_messages(messages).where(F.col("reason").isNull())
+    parsed = parse_messages(spread(messages)).where(F.col("reason").isNull())
     extra = ["topic", "msg_time", "has_event_time"] if keep_msg_time else []
     return parsed.select(*DECODED_EVENT_COLUMNS, *extra)
 
@@ -87,4 +101,4 @@ def rejected_messages(messages: DataFrame, topic: str | None = EVENT_TOPIC) -> D
     """Messages that did not decode, with their offsets and the reason."""
     if topic is not None:
         messages = messages.where(F.col("topic") == topic)
-    return parse_messages(messages).where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+    return parse_messages(spread(messages)).where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
