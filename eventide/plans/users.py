@@ -16,6 +16,7 @@ from eventide.plans.common import Job
 from eventide.schemas import DIMENSION_COLUMNS, USER_PROFILES
 from eventide.sources import changes as C
 from eventide.sources import upload as UP
+from eventide.sources.sinks import load_keyed_table
 
 # Backfill range and snapshot cutoff of the repair jobs.
 BACKFILL_LO = 100_000
@@ -35,12 +36,11 @@ def load_user_upload(spark: SparkSession, root: str) -> DataFrame:
     validated = job.store(validated, "validated_upload")
     accepted = UP.accepted_users(validated)
     job.store(UP.rejected_users(validated), "quarantine")
-    if accepted.isEmpty():
-        return spark.createDataFrame([], USER_PROFILES)
-    users = job.store(accepted, "users")
-    loaded = users.count()
+    loaded = load_keyed_table(spark, accepted, job.path("users"), "user_id")
     spark.createDataFrame([(loaded,)], "loaded_rows long").write.mode("overwrite").json(job.path("load_report"))
-    return users.select(*DIMENSION_COLUMNS)
+    if loaded == 0:
+        return spark.createDataFrame([], USER_PROFILES)
+    return job.read("users").select(*DIMENSION_COLUMNS)
 
 
 def flatten_user_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventide.functions.parsing import parse_event_time, parse_int64
 from eventide.schemas import DECODED_EVENT_COLUMNS, EVENT_FIELDS
@@ -24,6 +25,10 @@ EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 REJECT_COLUMNS = ("topic", "kafka_partition", "msg_offset", "msg_time", "value", "reason")
 
+# Declared message schema: the expected fields, each read as text and
+# converted by the decoder (JSON strings and numbers alike).
+MESSAGE_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in EVENT_FIELDS])
+
 
 def _given(raw: Column) -> Column:
     """True when a field is present with a non-empty value."""
@@ -58,11 +63,11 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     ``json_tuple`` is a generator, the filter on ``reason`` stays above it and
     the text is parsed once per message.
     """
-    raw_names = [f"_raw_{f}" for f in EVENT_FIELDS]
+    fields = MESSAGE_SCHEMA.fieldNames()
     raw = messages.select(
         *messages.columns,
         F.json_object_keys(F.col("value")).isNotNull().alias("_is_object"),
-        F.json_tuple(F.col("value"), *EVENT_FIELDS).alias(*raw_names),
+        F.json_tuple(F.col("value"), *fields).alias(*[f"_raw_{f}" for f in fields]),
     )
     t_raw, u_raw, p_raw = F.col("_raw_event_time"), F.col("_raw_user_id"), F.col("_raw_premium_amount")
     t_val, u_val, p_val = parse_event_time(t_raw), parse_int64(u_raw), parse_int64(p_raw)

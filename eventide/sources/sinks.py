@@ -62,6 +62,36 @@ def read_stored(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
+class KeyViolation(ValueError):
+    """A load would store a null or repeated key."""
+
+
+def load_keyed_table(spark: SparkSession, df: DataFrame, path: str, key: str) -> int:
+    """Append ``df`` to the keyed Parquet table at ``path``; return the rows loaded.
+
+    The table is created by the first non-empty load; an empty input writes
+    nothing. A null key, a key repeated within the load, or a key already in
+    the table fails the load before any file is written. The checks are
+    distributed: an aggregation for repeats and a semi-join for clashes.
+    """
+    if df.isEmpty():
+        return 0
+    if not df.where(F.col(key).isNull()).isEmpty():
+        raise KeyViolation(f"null {key} in load")
+    if not df.groupBy(key).count().where(F.col("count") > 1).isEmpty():
+        raise KeyViolation(f"repeated {key} in load")
+    try:
+        existing = spark.read.parquet(path).select(key)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+            raise
+        existing = None
+    if existing is not None and not df.join(existing, key, "left_semi").isEmpty():
+        raise KeyViolation(f"{key} already stored")
+    df.write.mode("append").parquet(path)
+    return spark.read.parquet(path).join(df.select(key), key, "left_semi").count()
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> None:
     """Write a plain Parquet table."""
     writer = df.write.mode(mode)
