@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.money import high_value_flag, revenue_per_unit
@@ -218,4 +218,26 @@ def cross_product_orders(product_orders: DataFrame) -> DataFrame:
     )
 
 
+def status_transitions(product_orders: DataFrame) -> DataFrame:
+    """Per product, month of the newer version and (from, to) status: version changes.
+
+    Versions of one order (order id and user) are ordered by ``load_seq``;
+    each version after the first is a transition from its predecessor's
+    status, counted when the status changed. Re-inserted copies (same status)
+    are not transitions. The window is keyed by order, whose versions are few.
+    """
+    by_load = Window.partitionBy("product_type", "order_id", "user_id").orderBy("load_seq")
+    versions = product_orders.select(
+        "product_type",
+        utc_month("order_time").alias("month"),
+        F.lag("status").over(by_load).alias("from_status"),
+        F.col("status").alias("to_status"),
+    )
+    return (
+        versions.where(F.col("from_status").isNotNull() & (F.col("from_status") != F.col("to_status")))
+        .groupBy("product_type", "month", "from_status", "to_status")
+        .agg(F.count(F.lit(1)).alias("transitions"))
+    )
+
+
 PRODUCT_TABLES = {p: f"{p}_order" for p in PRODUCTS}

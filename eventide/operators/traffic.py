@@ -202,3 +202,27 @@ def late_events(decoded: DataFrame, late_ms: int = 300_000) -> DataFrame:
             F.count_if(F.col("lag_ms") < 0).alias("early_messages"),
         )
     )
+
+
+# Stages of the purchase funnel, in order.
+FUNNEL_STAGES = ("page_view", "quote", "compare", "checkout", "purchase")
+
+
+def purchase_funnel(events: DataFrame, stages=FUNNEL_STAGES) -> DataFrame:
+    """Per UTC day and channel: sessions, and sessions reaching each funnel stage.
+
+    A session is (user, non-empty session id) within one day and channel;
+    it reaches a stage when it holds an event of exactly that type. Sessions
+    are first reduced to one row of stage flags, so the second aggregation
+    counts flags rather than events.
+    """
+    flags = [F.max(F.col("event_type") == s).alias(f"_{s}") for s in stages]
+    per_session = (
+        events.where(F.col("session_id") != "")
+        .groupBy(utc_date("event_time").alias("event_date"), "channel", "user_id", "session_id")
+        .agg(*flags)
+    )
+    return per_session.groupBy("event_date", "channel").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        *[F.count_if(f"_{s}").alias(f"{s}_sessions") for s in stages],
+    )

@@ -174,3 +174,28 @@ def reconcile(source: DataFrame, target: DataFrame, key: str = "user_id") -> Dat
         .when(~F.col("_s").eqNullSafe(F.col("_t")), F.lit("changed"))
     )
     return joined.select(key, status.alias("status")).where(F.col("status").isNotNull())
+
+
+# Zero-width joiner and non-joiner, which some city names carry invisibly.
+ZERO_WIDTH = "[\u200c\u200d]"
+
+
+def city_key(city):
+    """A comparison key for city spellings: zero-width marks removed, trimmed, lower-cased."""
+    return F.lower(F.trim(F.regexp_replace(city, ZERO_WIDTH, "")))
+
+
+def city_spelling_variants(users: DataFrame) -> DataFrame:
+    """City spellings that share a comparison key with another spelling.
+
+    One row per (city_key, city) where the key has two or more distinct raw
+    spellings: ``users``, the users holding that spelling, and ``variants``,
+    the key's number of spellings.
+    """
+    per_spelling = (
+        users.where(F.col("city").isNotNull())
+        .groupBy(city_key(F.col("city")).alias("city_key"), "city")
+        .agg(F.count(F.lit(1)).alias("users"))
+    )
+    variants = per_spelling.groupBy("city_key").agg(F.count(F.lit(1)).alias("variants")).where(F.col("variants") > 1)
+    return per_spelling.join(variants, "city_key").select("city_key", "city", "users", "variants")

@@ -194,3 +194,9 @@ def write_part2_tables_monthly(spark: SparkSession, root: str) -> DataFrame:
     for df in summaries[1:]:
         out = out.unionByName(df)
     return out
+
+
+def order_status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Status changes between consecutive versions of product orders, per product and month."""
+    job = Job(spark, root, "order_status_transitions")
+    return P.status_transitions(P.all_product_orders(job.product_orders()))

@@ -610,6 +610,40 @@ SELECT CAST(epoch_ms(ts_ms) AS DATE) AS change_date, source.db AS db, source."ta
 FROM captured GROUP BY ALL
 """
 
+PURCHASE_FUNNEL = """
+WITH s AS (
+  SELECT CAST(timezone('UTC', event_time) AS DATE) AS event_date, channel, user_id, session_id,
+         bool_or(event_type = 'page_view') AS pv, bool_or(event_type = 'quote') AS q,
+         bool_or(event_type = 'compare') AS c, bool_or(event_type = 'checkout') AS ch,
+         bool_or(event_type = 'purchase') AS p
+  FROM user_events WHERE session_id <> '' GROUP BY ALL
+)
+SELECT event_date, channel, count(*) AS sessions,
+       count(*) FILTER (WHERE pv) AS page_view_sessions, count(*) FILTER (WHERE q) AS quote_sessions,
+       count(*) FILTER (WHERE c) AS compare_sessions, count(*) FILTER (WHERE ch) AS checkout_sessions,
+       count(*) FILTER (WHERE p) AS purchase_sessions
+FROM s GROUP BY ALL
+"""
+
+ORDER_STATUS_TRANSITIONS = "WITH" + ORDERS + """,
+v AS (
+  SELECT product_type, month, status AS to_status,
+         lag(status) OVER (PARTITION BY product_type, order_id, user_id ORDER BY load_seq) AS from_status
+  FROM orders_m
+)
+SELECT product_type, month, from_status, to_status, count(*) AS transitions
+FROM v WHERE from_status IS NOT NULL AND from_status <> to_status GROUP BY ALL
+"""
+
+CITY_SPELLING_VARIANTS = """
+WITH s AS (
+  SELECT lower(trim(regexp_replace(city, '[\u200c\u200d]', '', 'g'))) AS city_key, city, count(*) AS users
+  FROM user_profiles WHERE city IS NOT NULL GROUP BY ALL
+),
+k AS (SELECT city_key, count(*) AS variants FROM s GROUP BY city_key HAVING count(*) > 1)
+SELECT s.city_key, s.city, s.users, k.variants FROM s JOIN k ON s.city_key = k.city_key
+"""
+
 
 def reference_sql() -> dict[str, str]:
     """Reference SQL per job name."""
@@ -667,6 +701,9 @@ def reference_sql() -> dict[str, str]:
         "query_load": QUERY_LOAD,
         "capture_delay": CAPTURE_DELAY,
         "change_feed_summary": CHANGE_FEED_SUMMARY,
+        "purchase_funnel": PURCHASE_FUNNEL,
+        "order_status_transitions": ORDER_STATUS_TRANSITIONS,
+        "city_spelling_variants": CITY_SPELLING_VARIANTS,
     }
     for product in ("third", "body", "medical", "fire"):
         out[f"denormalize_{product}"] = denormalize_product_sql(product)

@@ -84,3 +84,8 @@ def approx_premium_percentiles(spark: SparkSession, root: str) -> DataFrame:
 def purchase_conversion_by_channel(spark: SparkSession, root: str) -> DataFrame:
     """Share of sessions reaching a purchase per day and channel."""
     return TR.purchase_conversion(Job(spark, root, "purchase_conversion_by_channel").table("user_events"))
+
+
+def purchase_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions per day and channel reaching each stage from page view to purchase."""
+    return TR.purchase_funnel(Job(spark, root, "purchase_funnel").table("user_events"))

@@ -137,3 +137,9 @@ def swap_table(spark: SparkSession, name: str, path: str, partitioned: bool = Fa
     if partitioned:
         spark.catalog.recoverPartitions(name)
     return spark.table(name)
+
+
+def city_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Source city spellings that differ only in case, spaces or invisible marks."""
+    job = Job(spark, root, "city_spelling_variants")
+    return U.city_spelling_variants(job.table("user_profiles"))

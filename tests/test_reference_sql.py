@@ -67,6 +67,9 @@ JOBS = {
     "query_load": governance.query_load,
     "capture_delay": quality.capture_delay,
     "change_feed_summary": quality.change_feed_summary,
+    "purchase_funnel": traffic.purchase_funnel,
+    "order_status_transitions": purchases.order_status_transitions,
+    "city_spelling_variants": users.city_spelling_variants,
 }
 
 ORDERED = {"user_activity_report", "stream_user_activity"}
