@@ -55,3 +55,23 @@ class Job:
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table))
+
+
+def deduplicate_table(spark: SparkSession, src: str, dst: str, by: list[str], order_by: list | None = None, partition_by=()) -> DataFrame:
+    """Rewrite the stored table at ``src`` into ``dst`` with one row per value of ``by``.
+
+    With ``order_by`` the greatest row by that order is kept (a total order
+    makes reruns reproducible); without it one whole row of each group is
+    kept. The result goes to a fresh folder, never over its own input.
+    """
+    from eventide.operators.dedup import latest_by_key, one_row_per_key
+
+    if src.rstrip("/") == dst.rstrip("/"):
+        raise ValueError("write the deduplicated table to a fresh location")
+    table = spark.read.parquet(src)
+    out = latest_by_key(table, by, order_by) if order_by else one_row_per_key(table, by)
+    writer = out.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(dst)
+    return spark.read.parquet(dst)

@@ -41,18 +41,24 @@ def distinct_deliveries(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(["change_seq"])
 
 
-def flatten_changes(changes: DataFrame, db: str = SOURCE_DB, table: str = SOURCE_TABLE) -> DataFrame:
+def flatten_changes(changes: DataFrame, db: str = SOURCE_DB, table: str = SOURCE_TABLE, deletes: str = "ignore") -> DataFrame:
     """The flat row the warehouse consumes: new image, ``__op`` and both capture times.
 
-    Deletes and tombstones are dropped (the default delete handling); repeats
-    are kept, one row per message.
+    With ``deletes="ignore"`` (the default) deletes and tombstones are
+    dropped; with ``deletes="keep"`` a delete stays as a row carrying the key
+    of its old image and ``__op = 'd'``, for readers that remove deleted keys.
+    Repeats are kept, one row per message.
     """
-    return of_table(changes, db, table).where(F.col("op").isin(*UPSERT_OPS)).select(
+    if deletes not in ("ignore", "keep"):
+        raise ValueError("deletes must be 'ignore' or 'keep'")
+    ops = UPSERT_OPS if deletes == "ignore" else (*UPSERT_OPS, "d")
+    image = F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after"))
+    return of_table(changes, db, table).where(F.col("op").isin(*ops)).select(
         "change_seq",
-        F.col("after.user_id").alias("user_id"),
-        F.col("after.signup_date").alias("signup_date"),
-        F.col("after.city").alias("city"),
-        F.col("after.device_type").alias("device_type"),
+        F.when(F.col("op") == "d", F.col("before.user_id")).otherwise(F.col("after.user_id")).alias("user_id"),
+        F.when(F.col("op") != "d", image.getField("signup_date")).alias("signup_date"),
+        F.when(F.col("op") != "d", image.getField("city")).alias("city"),
+        F.when(F.col("op") != "d", image.getField("device_type")).alias("device_type"),
         F.col("op").alias("__op"),
         F.col("source.ts_ms").alias("__EVENT_TS"),
         F.col("ts_ms").alias("__KAFKA_EVENT_TS"),
@@ -75,6 +81,24 @@ def decode_json_changes(raw: DataFrame, value_col: str = "value") -> DataFrame:
     return raw.select(env.alias("_e")).select("_e.*")
 
 
+def read_change_feed(raw: DataFrame, fmt: str = "table", avro_schema_json: str | None = None, value_col: str = "value") -> DataFrame:
+    """Change envelopes from a batch or streaming source, whatever their encoding.
+
+    ``fmt="table"`` takes rows already in envelope shape (as stored), ``"json"``
+    decodes a text ``value`` column and ``"avro"`` a registry-framed binary one
+    (this needs ``spark-avro`` and the writer schema).
+    """
+    if fmt == "table":
+        return raw.select(*USER_CHANGES.fieldNames())
+    if fmt == "json":
+        return decode_json_changes(raw, value_col)
+    if fmt == "avro":
+        if not avro_schema_json:
+            raise ValueError("avro decoding needs the writer schema")
+        return decode_avro_changes(raw, avro_schema_json, value_col)
+    raise ValueError(f"unknown change feed format {fmt!r}")
+
+
 def strip_registry_frame(value: Column) -> Column:
     """Avro body of a registry-framed message (drops magic byte and schema id)."""
     return F.substring(value, AVRO_FRAME_BYTES + 1, 1 << 30)

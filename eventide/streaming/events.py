@@ -19,7 +19,7 @@ def run_ingest(spark: SparkSession, root: str, out: str, max_files_per_trigger:
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = EV.parse_messages(batch.where(F.col("topic") == EV.EVENT_TOPIC)).persist()
+        parsed = EV.parse_messages(EV.spread(batch.where(F.col("topic") == EV.EVENT_TOPIC))).persist()
         try:
             accepted = parsed.where(F.col("reason").isNull()).select(*EV.DECODED_EVENT_COLUMNS)
             write_batch(accepted, f"{out}/events", batch_id)

@@ -49,3 +49,35 @@ def test_clustered_write_keeps_duplicates_and_orders_files(spark, sf001, tmp_pat
     assert stored.count() == events.count()
     ranges = stored.groupBy(F.spark_partition_id().alias("p")).agg(F.min("event_time").alias("lo"), F.max("event_time").alias("hi"))
     assert ranges.count() >= 1
+
+
+def test_change_feed_round_trip_through_json(spark, sf001):
+    from eventide.sources.changes import read_change_feed
+
+    changes = read_table(spark, sf001, "user_changes")
+    as_json = changes.select(F.to_json(F.struct(*changes.columns)).alias("value"))
+    decoded = read_change_feed(as_json, "json")
+    assert sorted(tuple(r) for r in decoded.collect()) == sorted(tuple(r) for r in changes.collect())
+
+
+def test_flatten_keeps_deletes_on_request(spark, sf001):
+    from eventide.sources.changes import flatten_changes
+
+    changes = read_table(spark, sf001, "user_changes")
+    kept = flatten_changes(changes, deletes="keep")
+    deletes = kept.where("__op = 'd'")
+    assert deletes.count() > 0 and deletes.where("user_id is null or city is not null").count() == 0
+    assert kept.where("__op != 'd'").count() == flatten_changes(changes).count()
+
+
+def test_deduplicate_table_to_fresh_location(spark, sf001, tmp_path):
+    from eventide.plans.common import deduplicate_table
+
+    src = str(tmp_path / "src")
+    events = read_table(spark, sf001, "user_events")
+    events.write.parquet(src)
+    keys = ["event_time", "user_id", "session_id"]
+    out = deduplicate_table(spark, src, str(tmp_path / "dst"), keys, ["premium_amount", "event_type", "channel"])
+    assert out.count() == events.select(*keys).distinct().count()
+    with pytest.raises(ValueError):
+        deduplicate_table(spark, src, src, keys)
