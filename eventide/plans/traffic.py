@@ -60,8 +60,12 @@ def deduplicate_user_events(spark: SparkSession, root: str) -> DataFrame:
     from eventide.plans.users import swap_table
 
     job = Job(spark, root, "deduplicate_user_events")
-    deduped = D.one_row_per_key(job.table("user_events"), list(EVENT_SORT_KEY))
-    S.write_monthly(deduped, job.path("user_events/v2"), "event_time", EVENT_SORT_KEY)
+    # One range exchange on the sort key clusters each key for the
+    # deduplication and, since the month follows the event time, also lays
+    # the rows out for the monthly write.
+    ranged = job.table("user_events").repartitionByRange(*EVENT_SORT_KEY)
+    deduped = D.one_row_per_key(ranged, list(EVENT_SORT_KEY))
+    S.write_monthly(deduped, job.path("user_events/v2"), "event_time", EVENT_SORT_KEY, ranged=True)
     table = swap_table(spark, "user_events_deduplicated", job.path("user_events/v2"), partitioned=True)
     return table.drop("month")
 

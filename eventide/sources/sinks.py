@@ -36,18 +36,30 @@ def with_month(df: DataFrame, time_col: str, month_col: str = "month") -> DataFr
     return df.withColumn(month_col, utc_month(time_col))
 
 
-def write_monthly(df: DataFrame, path: str, time_col: str, sort_cols: Sequence[str], mode: str = "overwrite", month_col: str = "month") -> None:
+def write_monthly(
+    df: DataFrame,
+    path: str,
+    time_col: str,
+    sort_cols: Sequence[str],
+    mode: str = "overwrite",
+    month_col: str = "month",
+    ranged: bool = False,
+) -> None:
     """Write a table partitioned by ``yyyyMM`` of ``time_col``, sorted by its key within parts.
 
     Rows are range-partitioned on (month, key): each task writes a narrow key
     range of one or two months, so a large month is spread over many tasks
     and files while no task writes into every month. With dynamic partition
-    overwrite, rewriting a month replaces only that month's part.
+    overwrite, rewriting a month replaces only that month's part. Pass
+    ``ranged=True`` when ``df`` is already range-partitioned on a key led by
+    ``time_col`` (the month follows the time, so the ranges already group
+    months) to skip a second exchange.
     """
     monthly = with_month(df, time_col, month_col)
+    if not ranged:
+        monthly = monthly.repartitionByRange(month_col, *sort_cols)
     (
-        monthly.repartitionByRange(month_col, *sort_cols)
-        .sortWithinPartitions(month_col, *sort_cols)
+        monthly.sortWithinPartitions(month_col, *sort_cols)
         .write.mode(mode)
         .partitionBy(month_col)
         .parquet(path)
