@@ -34,3 +34,18 @@ def current_dimension(log: DataFrame) -> DataFrame:
     """The dimension from its per-batch log: the greatest ``change_seq`` per user."""
     return latest_by_key(log, ["user_id"], ["change_seq"]).select(*DIMENSION_COLUMNS)
 
+
+
+def compact_dimension(spark: SparkSession, log_path: str, dst: str) -> DataFrame:
+    """Fold the per-batch dimension log into one table at a fresh location.
+
+    Readers of the log apply the latest-per-user rule over every batch
+    folder; compacting keeps that read small. The compacted table keeps
+    ``change_seq`` so later batches still win over it, and the stream must be
+    stopped while the log is replaced by the compacted table.
+    """
+    if log_path.rstrip("/") == dst.rstrip("/"):
+        raise ValueError("compact into a fresh location")
+    log = spark.read.parquet(log_path)
+    latest_by_key(log.drop("batch_id"), ["user_id"], ["change_seq"]).write.mode("overwrite").parquet(dst)
+    return spark.read.parquet(dst)

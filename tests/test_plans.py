@@ -43,3 +43,32 @@ def test_monthly_layout(spark, sf001, tmp_path):
     S.write_monthly(read_table(spark, sf001, "user_events"), path, "event_time", ["event_time", "user_id"])
     parts = sorted(p.name for p in tmp_path.joinpath("events").iterdir() if p.name.startswith("month="))
     assert parts and all(len(p) == len("month=202401") for p in parts)
+
+
+def test_as_of_enrichment_is_an_equi_join(spark, sf001):
+    from eventide.operators import events as E
+    from eventide.sources import events as EV
+    from eventide.sources.tables import read_table
+
+    timed = EV.decode_events(read_table(spark, sf001, "event_messages"), keep_msg_time=True)
+    df = E.enrich_as_of(timed, E.user_states(read_table(spark, sf001, "user_changes")))
+    df.collect()
+    plan = _plan(df)
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+    assert "SortMergeJoin" in plan or "BroadcastHashJoin" in plan or "ShuffledHashJoin" in plan
+
+
+def test_wide_table_settles_before_the_shuffle(spark, sf001):
+    df = purchases.denormalize_purchases(spark, sf001)
+    from eventide.operators import purchases as P
+    from eventide.plans.common import DEFAULT_RUN_TIME
+    from eventide.schemas import PRODUCTS
+    from eventide.sources.tables import read_table
+
+    orders = {p: read_table(spark, sf001, f"{p}_order") for p in PRODUCTS}
+    wide = P.denormalize(read_table(spark, sf001, "user_events"), orders, read_table(spark, sf001, "financial_order"), DEFAULT_RUN_TIME)
+    wide.collect()
+    plan = _plan(wide)
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+    assert df.count() == wide.count()

@@ -69,6 +69,8 @@ def test_dimension_stream_equals_batch_after_restart_and_replay(spark, sf001, wo
     SU.run_user_dimension(spark, root, out, max_files_per_trigger=1)
     after_replay = _rows(SU.current_dimension(spark.read.parquet(f"{out}/dim_users_log")))
     expected = _rows(build_dimension(read_table(spark, sf001, "user_changes")))
+    compacted = SU.compact_dimension(spark, f"{out}/dim_users_log", f"{work}/dim_compact")
+    assert _rows(SU.current_dimension(compacted)) == expected
     assert first == expected
     assert after_restart == expected
     assert after_replay == expected
