@@ -33,58 +33,75 @@ def enrich(events: DataFrame, dimension: DataFrame) -> DataFrame:
     )
 
 
-def user_states(changes: DataFrame, db: str = SOURCE_DB, table: str = SOURCE_TABLE) -> DataFrame:
-    """Per user, the row that an as-of lookup returns over each interval of connector time.
-
-    At connector time ``t`` a user's row is the change with the greatest
-    ``change_seq`` among its r, c and u changes with ``ts_ms <= t``. That
-    answer can only move at a change's ``ts_ms``, so it is constant on
-    ``[valid_from_ms, valid_to_ms)`` between consecutive distinct change
-    times. A change without a connector time cannot be placed before any
-    arrival and is left out. The window runs over the (small) change feed,
-    never over events.
+# Width of the time slices an as-of timeline is split into, in milliseconds.
+AS_OF_SLICE_MS = 60_000
+
+
+def enrich_as_of(
+    events: DataFrame,
+    changes: DataFrame,
+    time_col: str = "msg_time",
+    db: str = SOURCE_DB,
+    table: str = SOURCE_TABLE,
+    slice_ms: int = AS_OF_SLICE_MS,
+) -> DataFrame:
+    """Each event with the user row as it stood at ``time_col`` (its arrival).
+
+    At time ``t`` a user's row is the r, c or u change with the greatest
+    ``change_seq`` among the user's changes with connector time ``ts_ms <=
+    t``; later changes never rewrite an enriched event. Changes without a
+    connector time cannot be placed on the timeline and are left out.
+
+    Changes and events go on one timeline per user, split into slices of
+    ``slice_ms``. Within a (user, slice) a running maximum of the change rows
+    (ordered by time, changes before events at equal times) gives each event
+    the best change seen so far in its slice; a per-user window over the
+    slice summaries carries in the best change of all earlier slices. No
+    event is paired with more than its own row, and a user with a large share
+    of the events is spread over many (user, slice) groups.
     """
-    rows = of_table(changes, db, table).where(
+    change_rows = of_table(changes, db, table).where(
         F.col("op").isin(*UPSERT_OPS) & F.col("after.user_id").isNotNull() & F.col("ts_ms").isNotNull()
     ).select(
         F.col("after.user_id").alias("user_id"),
-        "ts_ms",
-        F.struct("change_seq", F.col("after.city").alias("city"), F.col("after.signup_date").alias("signup_date")).alias("_row"),
+        F.col("ts_ms").alias("_t"),
+        F.lit(0).alias("_kind"),
+        F.struct(
+            "change_seq",
+            F.col("after.city").alias("city"),
+            F.col("after.signup_date").alias("signup_date"),
+        ).alias("_row"),
     )
-    upto = Window.partitionBy("user_id").orderBy("ts_ms").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    running = rows.select("user_id", "ts_ms", F.max("_row").over(upto).alias("_best"))
-    per_time = running.groupBy("user_id", "ts_ms").agg(F.max("_best").alias("_best"))
-    nxt = Window.partitionBy("user_id").orderBy("ts_ms")
-    return per_time.select(
+    event_cols = list(DECODED_EVENT_COLUMNS)
+    event_rows = events.select(
         "user_id",
-        F.col("ts_ms").alias("valid_from_ms"),
-        F.lead("ts_ms").over(nxt).alias("valid_to_ms"),
-        F.col("_best.city").alias("city"),
-        epoch_days_to_date(F.col("_best.signup_date")).alias("signup_date"),
+        F.unix_millis(F.col(time_col)).alias("_t"),
+        F.lit(1).alias("_kind"),
+        F.lit(None).cast(change_rows.schema["_row"].dataType).alias("_row"),
+        F.struct(*event_cols).alias("_event"),
     )
-
-
-def enrich_as_of(events: DataFrame, states: DataFrame, time_col: str = "msg_time") -> DataFrame:
-    """Each event with the user row as it stood at ``time_col`` (its arrival).
-
-    An equi-join on ``user_id`` with a range condition on the arrival time:
-    each event matches at most one state interval, so the join emits one row
-    per event and later changes never rewrite an enriched event.
-    """
-    ev = events.withColumn("_t_ms", F.unix_millis(F.col(time_col)))
-    st = states.select(
-        F.col("user_id").alias("_s_user"), "valid_from_ms", "valid_to_ms",
-        F.col("city").alias("_s_city"), F.col("signup_date").alias("_s_signup"),
+    timeline = change_rows.withColumn("_event", F.lit(None).cast(event_rows.schema["_event"].dataType)).unionByName(
+        event_rows
+    ).withColumn("_slice", F.expr(f"_t div {int(slice_ms)}"))
+
+    in_slice = (
+        Window.partitionBy("user_id", "_slice")
+        .orderBy("_t", "_kind")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    cond = (
-        (ev["user_id"] == st["_s_user"])
-        & (st["valid_from_ms"] <= ev["_t_ms"])
-        & (st["valid_to_ms"].isNull() | (ev["_t_ms"] < st["valid_to_ms"]))
-    )
-    return ev.join(st, cond, "left").select(
-        *DECODED_EVENT_COLUMNS,
-        F.coalesce(F.col("_s_city"), F.lit(UNKNOWN_CITY)).alias("city"),
-        F.coalesce(F.col("_s_signup"), F.lit(UNKNOWN_SIGNUP)).alias("signup_date"),
+    timeline = timeline.withColumn("_best_in", F.max("_row").over(in_slice))
+    slices = timeline.groupBy("user_id", "_slice").agg(F.max("_row").alias("_slice_best"))
+    earlier = Window.partitionBy("user_id").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carry = slices.select("user_id", "_slice", F.max("_slice_best").over(earlier).alias("_carry"))
+    best = F.greatest(F.col("_carry"), F.col("_best_in"))
+    return (
+        timeline.where(F.col("_kind") == 1)
+        .join(carry, ["user_id", "_slice"])
+        .select(
+            *[F.col(f"_event.{c}").alias(c) for c in event_cols],
+            F.coalesce(best.getField("city"), F.lit(UNKNOWN_CITY)).alias("city"),
+            F.coalesce(epoch_days_to_date(best.getField("signup_date")), F.lit(UNKNOWN_SIGNUP)).alias("signup_date"),
+        )
     )
 
 

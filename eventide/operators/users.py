@@ -62,32 +62,68 @@ def build_dimension_with_deletes(changes: DataFrame, db: str = SOURCE_DB, table:
     return latest.where(F.col("op") != "d").select(*_user_columns())
 
 
-def dimension_history(changes: DataFrame, db: str = SOURCE_DB, table: str = SOURCE_TABLE) -> DataFrame:
+# Width, in change_seq offsets, of the slices a user's history is split into.
+HISTORY_BUCKET = 1_000_000
+
+
+def dimension_history(
+    changes: DataFrame,
+    db: str = SOURCE_DB,
+    table: str = SOURCE_TABLE,
+    bucket_width: int = HISTORY_BUCKET,
+) -> DataFrame:
     """Version history per user with validity intervals.
 
     Rows are ordered by ``change_seq``; each r, c or u row opens version 1, 2,
     ... valid from its ``ts_ms`` until the ``ts_ms`` of the user's next row of
     any operation. A delete opens no version but closes the previous one.
+
+    A user's rows are windowed in slices of ``bucket_width`` consecutive
+    offsets (``change_seq`` is unique once redeliveries are dropped, so a slice
+    holds at most that many rows), which keeps a user with a large share of
+    the feed from landing in one task. A per-user window over the much smaller
+    slice summaries then carries the version count and the next row's time
+    across slice boundaries.
     """
     rows = distinct_deliveries(
         of_table(changes, db, table).where(F.col("op").isin(*UPSERT_OPS, "d"))
     ).select(change_key().alias("user_key"), "change_seq", "op", "ts_ms", "after")
-    rows = rows.where(F.col("user_key").isNotNull())
-    by_seq = Window.partitionBy("user_key").orderBy("change_seq")
-    with_next = rows.withColumn("_next_ts", F.lead("ts_ms").over(by_seq))
-    versions = with_next.where(F.col("op") != "d").withColumn(
-        "version", F.row_number().over(by_seq)
+    rows = rows.where(F.col("user_key").isNotNull()).withColumn(
+        "_slice", F.expr(f"change_seq div {int(bucket_width)}")
+    )
+    is_version = F.when(F.col("op") != "d", 1).otherwise(0)
+    in_slice = Window.partitionBy("user_key", "_slice").orderBy("change_seq")
+    rows = rows.select(
+        "*",
+        F.lead("ts_ms").over(in_slice).alias("_next_ts_in"),
+        F.lead("change_seq").over(in_slice).isNull().alias("_last_in_slice"),
+        F.sum(is_version).over(in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_v_in"),
+    )
+    slices = rows.groupBy("user_key", "_slice").agg(
+        F.min_by("ts_ms", "change_seq").alias("_first_ts"),
+        F.sum(is_version).alias("_versions"),
+    )
+    across = Window.partitionBy("user_key").orderBy("_slice")
+    slices = slices.select(
+        "user_key",
+        "_slice",
+        F.lead("_first_ts").over(across).alias("_next_slice_ts"),
+        F.coalesce(
+            F.sum("_versions").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_v_before"),
     )
-    return versions.select(
+    joined = rows.join(slices, ["user_key", "_slice"])
+    next_ts = F.when(F.col("_last_in_slice"), F.col("_next_slice_ts")).otherwise(F.col("_next_ts_in"))
+    return joined.where(F.col("op") != "d").select(
         F.col("user_key").alias("user_id"),
-        F.col("version").cast("int").alias("version"),
+        (F.col("_v_before") + F.col("_v_in")).cast("int").alias("version"),
         epoch_days_to_date(F.col("after.signup_date")).alias("signup_date"),
         F.col("after.city").alias("city"),
         F.col("after.device_type").alias("device_type"),
         "op",
         F.timestamp_millis("ts_ms").alias("valid_from"),
-        F.timestamp_millis("_next_ts").alias("valid_to"),
-        F.col("_next_ts").isNull().alias("is_current"),
+        F.timestamp_millis(next_ts).alias("valid_to"),
+        next_ts.isNull().alias("is_current"),
     )
 
 

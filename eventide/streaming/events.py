@@ -61,13 +61,17 @@ def run_as_of_enrichment(spark: SparkSession, root: str, out: str, max_files_per
 
     The change feed is read afresh in every batch; each event gets the state
     of its user at its message's broker time, so later changes never rewrite
-    an event already enriched.
+    an event already enriched. The batch's decoded events are cached because
+    the as-of timeline reads them twice (rows and slice summaries).
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        events = EV.decode_events(batch, keep_msg_time=True)
-        states = E.user_states(read_table(spark, root, "user_changes"))
-        write_batch(E.enrich_as_of(events, states), f"{out}/enriched_events", batch_id)
+        events = EV.decode_events(batch, keep_msg_time=True).persist()
+        try:
+            changes = read_table(spark, root, "user_changes")
+            write_batch(E.enrich_as_of(events, changes), f"{out}/enriched_events", batch_id)
+        finally:
+            events.unpersist()
 
     stream = stream_table(spark, root, "event_messages", max_files_per_trigger)
     run_available(stream, handle, f"{out}/_checkpoints/as_of")

@@ -51,11 +51,12 @@ def test_as_of_enrichment_is_an_equi_join(spark, sf001):
     from eventide.sources.tables import read_table
 
     timed = EV.decode_events(read_table(spark, sf001, "event_messages"), keep_msg_time=True)
-    df = E.enrich_as_of(timed, E.user_states(read_table(spark, sf001, "user_changes")))
+    df = E.enrich_as_of(timed, read_table(spark, sf001, "user_changes"))
     df.collect()
     plan = _plan(df)
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
     assert "SortMergeJoin" in plan or "BroadcastHashJoin" in plan or "ShuffledHashJoin" in plan
+    assert "Window" in plan
 
 
 def test_wide_table_settles_before_the_shuffle(spark, sf001):

@@ -58,9 +58,8 @@ def test_enrichment_keeps_one_row_per_event(spark, sf001):
     events = EV.decode_events(read_table(spark, sf001, "event_messages"))
     dim = build_dimension(read_table(spark, sf001, "user_changes"))
     assert E.enrich(events, dim).count() == events.count()
-    states = E.user_states(read_table(spark, sf001, "user_changes"))
     timed = EV.decode_events(read_table(spark, sf001, "event_messages"), keep_msg_time=True)
-    assert E.enrich_as_of(timed, states).count() == events.count()
+    assert E.enrich_as_of(timed, read_table(spark, sf001, "user_changes")).count() == events.count()
 
 
 def test_union_of_product_views_equals_wide_table(spark, sf001):
@@ -93,3 +92,20 @@ def test_revenue_per_unit_truncates_toward_zero(spark):
     )
     for r in df.select("want", revenue_per_unit().alias("got")).collect():
         assert r.got == r.want and isinstance(r.got, Decimal)
+
+
+def test_history_is_the_same_for_any_slice_width(spark, odd):
+    from eventide.operators.users import dimension_history
+
+    changes = read_table(spark, odd, "user_changes")
+    whole = sorted(dimension_history(changes, bucket_width=10**12).collect())
+    for width in (1, 7, 500):
+        assert sorted(dimension_history(changes, bucket_width=width).collect()) == whole
+
+
+def test_as_of_enrichment_is_the_same_for_any_slice_width(spark, odd):
+    timed = EV.decode_events(read_table(spark, odd, "event_messages"), keep_msg_time=True)
+    changes = read_table(spark, odd, "user_changes")
+    whole = sorted(E.enrich_as_of(timed, changes, slice_ms=10**15).collect())
+    for width in (1, 1000, 3_600_000):
+        assert sorted(E.enrich_as_of(timed, changes, slice_ms=width).collect()) == whole
