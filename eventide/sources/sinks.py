@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,8 +95,8 @@ def load_keyed_table(spark: SparkSession, df: DataFrame, path: str, key: str) ->
         raise KeyViolation(f"repeated {key} in load")
     try:
         existing = spark.read.parquet(path).select(key)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
             raise
         existing = None
     if existing is not None and not df.join(existing, key, "left_semi").isEmpty():
