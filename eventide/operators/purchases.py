@@ -13,12 +13,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.money import high_value_flag, revenue_per_unit
 from eventide.functions.time import utc_date, utc_month
 from eventide.operators.dedup import latest_by_key
+from eventide.operators.windows import with_neighbours
 from eventide.schemas import PRODUCTS, PURCHASE_BASE_COLUMNS, PURCHASE_COLUMNS, PURCHASE_KEY
 
 PURCHASE_EVENT = "purchase"
@@ -218,24 +219,27 @@ def cross_product_orders(product_orders: DataFrame) -> DataFrame:
     )
 
 
-def status_transitions(product_orders: DataFrame) -> DataFrame:
+def status_transitions(product_orders: DataFrame, slice_width: int = 1_000_000) -> DataFrame:
     """Per product, month of the newer version and (from, to) status: version changes.
 
     Versions of one order (order id and user) are ordered by ``load_seq``;
     each version after the first is a transition from its predecessor's
     status, counted when the status changed. Re-inserted copies (same status)
-    are not transitions. The window is keyed by order, whose versions are few.
+    are not transitions. The previous version is found in slices of
+    ``load_seq`` (unique within a table), so an order re-inserted very many
+    times is still spread over many tasks.
     """
-    by_load = Window.partitionBy("product_type", "order_id", "user_id").orderBy("load_seq")
-    versions = product_orders.select(
-        "product_type",
-        utc_month("order_time").alias("month"),
-        F.lag("status").over(by_load).alias("from_status"),
-        F.col("status").alias("to_status"),
+    versions = with_neighbours(
+        product_orders.select("product_type", "order_id", "user_id", "load_seq", "order_time", "status"),
+        ["product_type", "order_id", "user_id"],
+        "load_seq",
+        "status",
+        prev_name="from_status",
+        slice_width=slice_width,
     )
     return (
-        versions.where(F.col("from_status").isNotNull() & (F.col("from_status") != F.col("to_status")))
-        .groupBy("product_type", "month", "from_status", "to_status")
+        versions.where(F.col("from_status").isNotNull() & (F.col("from_status") != F.col("status")))
+        .groupBy("product_type", utc_month("order_time").alias("month"), "from_status", F.col("status").alias("to_status"))
         .agg(F.count(F.lit(1)).alias("transitions"))
     )
 

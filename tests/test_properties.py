@@ -109,3 +109,25 @@ def test_as_of_enrichment_is_the_same_for_any_slice_width(spark, odd):
     whole = sorted(E.enrich_as_of(timed, changes, slice_ms=10**15).collect())
     for width in (1, 1000, 3_600_000):
         assert sorted(E.enrich_as_of(timed, changes, slice_ms=width).collect()) == whole
+
+
+@settings(max_examples=10, deadline=None)
+@given(rows=st.lists(st.tuples(st.integers(0, 2), st.integers(0, 60), st.one_of(st.none(), st.sampled_from("abc"))), min_size=1, max_size=40, unique_by=lambda r: (r[0], r[1])), width=st.integers(1, 9))
+def test_neighbours_match_plain_lag_and_lead(spark, rows, width):
+    from pyspark.sql import Window
+
+    from eventide.operators.windows import with_neighbours
+
+    df = spark.createDataFrame(rows, "k long, seq long, v string")
+    got = sorted(tuple(r) for r in with_neighbours(df, ["k"], "seq", "v", "p", "n", slice_width=width).collect())
+    w = Window.partitionBy("k").orderBy("seq")
+    want = sorted(tuple(r) for r in df.select("*", F.lag("v").over(w).alias("p"), F.lead("v").over(w).alias("n")).collect())
+    assert got == want
+
+
+def test_status_transitions_are_the_same_for_any_slice_width(spark, odd):
+    orders = P.all_product_orders({p: read_table(spark, odd, f"{p}_order") for p in PRODUCTS})
+    whole = sorted(P.status_transitions(orders, slice_width=10**15).collect())
+    assert whole
+    for width in (1, 3, 50):
+        assert sorted(P.status_transitions(orders, slice_width=width).collect()) == whole
