@@ -16,8 +16,19 @@ from eventide.sources import sinks as S
 
 
 def enriched_sort():
-    """Sort key of the stored enriched event table: event day, channel, user."""
-    return (S.event_day("event_time"), F.col("channel"), F.col("user_id"))
+    """Sort key of the stored enriched event table: event day, channel, user.
+
+    Event time and offset trail the key so the range partitioner can split one
+    busy user's day across several files instead of writing it in one task.
+    """
+    return (
+        S.event_day("event_time"),
+        F.col("channel"),
+        F.col("user_id"),
+        F.col("event_time"),
+        F.col("kafka_partition"),
+        F.col("msg_offset"),
+    )
 
 
 def ingest_event_messages(spark: SparkSession, root: str) -> DataFrame:
