@@ -125,3 +125,25 @@ def test_purchase_stream_equals_batch_and_rollups_follow(spark, sf001, work):
     settled = P.settle_purchases(batch)
     assert _rows(SP.read_channel_rollup(spark, rollups)) == _rows(R.channel_revenue(settled))
     assert _rows(SP.read_user_rollup(spark, rollups)) == _rows(R.user_product_spend(settled))
+
+
+def test_ingest_replay_and_as_of_stream_leave_outputs_unchanged(spark, sf001, work):
+    from eventide.operators import events as E
+
+    root = f"{work}/in"
+    _split_table(spark, sf001, root, "event_messages", "msg_offset", [40, 80])
+    read_table(spark, sf001, "user_changes").write.parquet(f"{root}/user_changes.parquet")
+    out = f"{work}/out"
+    SE.run_ingest(spark, root, out, max_files_per_trigger=1)
+    first = _rows(spark.read.parquet(f"{out}/events").drop("batch_id"))
+    _drop_last_commit(f"{out}/_checkpoints/ingest")
+    SE.run_ingest(spark, root, out, max_files_per_trigger=1)
+    assert _rows(spark.read.parquet(f"{out}/events").drop("batch_id")) == first
+
+    SE.run_as_of_enrichment(spark, root, out, max_files_per_trigger=1)
+    _drop_last_commit(f"{out}/_checkpoints/as_of")
+    SE.run_as_of_enrichment(spark, root, out, max_files_per_trigger=1)
+    streamed = _rows(spark.read.parquet(f"{out}/enriched_events").drop("batch_id"))
+    timed = EV.decode_events(read_table(spark, sf001, "event_messages"), keep_msg_time=True)
+    batch = _rows(E.enrich_as_of(timed, read_table(spark, sf001, "user_changes")))
+    assert streamed == batch
