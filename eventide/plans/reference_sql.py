@@ -669,6 +669,7 @@ def reference_sql() -> dict[str, str]:
         "enrich_events_as_of_arrival": ENRICH_EVENTS_AS_OF_ARRIVAL,
         "backfill_events_from_replay": BACKFILL_EVENTS_FROM_REPLAY,
         "topic_load": TOPIC_LOAD,
+        "stream_topic_load": TOPIC_LOAD,
         "schema_drift": SCHEMA_DRIFT,
         "daily_channel_activity": DAILY_CHANNEL_ACTIVITY,
         "session_summary": SESSION_SUMMARY,

@@ -70,3 +70,12 @@ def stream_purchase_rollups(spark: SparkSession, root: str) -> DataFrame:
     SP.run_rollups(spark, job.path("purchases"), job.path("rollups"))
     job.store(SP.read_user_rollup(spark, job.path("rollups")), "user_product_spend")
     return SP.read_channel_rollup(spark, job.path("rollups")).withColumn("month", F.col("month").cast("int"))
+
+
+def stream_topic_load(spark: SparkSession, root: str) -> DataFrame:
+    """Messages, bytes and null values per topic and hour, kept by a watermarked stream."""
+    from eventide.streaming import monitors as SM
+
+    job = Job(spark, root, "stream_topic_load")
+    SM.run_topic_load(spark, root, job.out)
+    return SM.current_topic_load(job.read("topic_load_updates"))

@@ -31,6 +31,7 @@ JOBS = {
     "enrich_events_as_of_arrival": streams.enrich_events_as_of_arrival,
     "backfill_events_from_replay": events.backfill_events_from_replay,
     "topic_load": events.topic_load,
+    "stream_topic_load": streams.stream_topic_load,
     "schema_drift": events.schema_drift,
     "daily_channel_activity": traffic.daily_channel_activity,
     "session_summary": traffic.session_summary,

@@ -147,3 +147,18 @@ def test_ingest_replay_and_as_of_stream_leave_outputs_unchanged(spark, sf001, wo
     timed = EV.decode_events(read_table(spark, sf001, "event_messages"), keep_msg_time=True)
     batch = _rows(E.enrich_as_of(timed, read_table(spark, sf001, "user_changes")))
     assert streamed == batch
+
+
+def test_topic_load_stream_equals_batch_over_several_batches(spark, sf001, work):
+    from eventide.operators.quality import topic_load
+    from eventide.streaming import monitors as SM
+
+    root = f"{work}/in"
+    # files land in broker-time order, as a topic delivers them
+    _split_table(spark, sf001, root, "event_messages", "msg_time", ["2024-02-01", "2024-03-01"])
+    out = f"{work}/out"
+    SM.run_topic_load(spark, root, out, max_files_per_trigger=1)
+    updates = spark.read.parquet(f"{out}/topic_load_updates")
+    assert updates.select("batch_id").distinct().count() == 3
+    got = _rows(SM.current_topic_load(updates))
+    assert got == _rows(topic_load(read_table(spark, sf001, "event_messages")))
