@@ -28,13 +28,8 @@ class Job:
         self.spark = spark
         self.root = root
         self.name = name
-        self._dir: str | None = None
-
-    @property
-    def out(self) -> str:
-        if self._dir is None:
-            self._dir = run_dir(self.spark, self.name)
-        return self._dir
+        # fixed up front so concurrent writes of one run share the folder
+        self.out = run_dir(spark, name)
 
     def path(self, table: str) -> str:
         return f"{self.out}/{table}"

@@ -174,22 +174,31 @@ def write_part2_tables_monthly(spark: SparkSession, root: str) -> DataFrame:
 
     Each table is written partitioned by ``yyyyMM`` of its time column and
     sorted by its key within parts; the summary counts the stored rows per
-    table and month from the written files.
+    table and month from the written files. The six writes are independent,
+    so they are submitted as concurrent Spark jobs and share the cluster.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     job = Job(spark, root, "write_part2_tables_monthly")
     layout = {"user_events": ("event_time", EVENT_SORT_KEY)}
     layout.update({f"{p}_order": ("order_time", ORDER_SORT_KEY) for p in PRODUCTS})
     layout["financial_order"] = ("order_time", ORDER_SORT_KEY)
-    summaries = []
-    for name, (time_col, key) in layout.items():
+
+    def write(name: str) -> str:
+        time_col, key = layout[name]
         S.write_monthly(job.table(name), job.path(name), time_col, key)
-        summaries.append(
-            job.read(name).groupBy("month").count().select(
-                F.lit(name).alias("table_name"),
-                F.col("month").cast("int").alias("month"),
-                F.col("count").alias("row_count"),
-            )
+        return name
+
+    with ThreadPoolExecutor(max_workers=len(layout)) as pool:
+        written = list(pool.map(write, layout))
+    summaries = [
+        job.read(name).groupBy("month").count().select(
+            F.lit(name).alias("table_name"),
+            F.col("month").cast("int").alias("month"),
+            F.col("count").alias("row_count"),
         )
+        for name in written
+    ]
     out = summaries[0]
     for df in summaries[1:]:
         out = out.unionByName(df)
