@@ -66,13 +66,18 @@ def all_product_orders(orders_by_product: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def current_orders(orders_by_product: Mapping[str, DataFrame]) -> DataFrame:
+def current_orders(orders_by_product: Mapping[str, DataFrame], only: DataFrame | None = None) -> DataFrame:
     """Current version per (product, order, user, order month): the greatest ``load_seq``.
 
     Versions that moved to another month are separate rows, as the monthly
-    parts of the stored table keep them.
+    parts of the stored table keep them. ``only`` (columns ``user_id`` and
+    ``month``) limits the result to those users and months; since every
+    version of a key shares its user and month, the limit is applied before
+    settling and is exact.
     """
     tagged = all_product_orders(orders_by_product).withColumn("month", utc_month("order_time"))
+    if only is not None:
+        tagged = tagged.join(only.select("user_id", "month").distinct(), ["user_id", "month"], "left_semi")
     latest = latest_by_key(tagged, ["product_type", "order_id", "user_id", "month"], ["load_seq"])
     return latest.select(
         "product_type", "order_id", "user_id", "month", "order_time", "company_name",
@@ -80,9 +85,15 @@ def current_orders(orders_by_product: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def current_payments(payments: DataFrame) -> DataFrame:
-    """Current version per (order, user, payment month): the greatest ``load_seq``."""
+def current_payments(payments: DataFrame, users: DataFrame | None = None) -> DataFrame:
+    """Current version per (order, user, payment month): the greatest ``load_seq``.
+
+    ``users`` (column ``user_id``) limits the result to those users before
+    settling, which is exact because every version of a key has its user.
+    """
     keyed = payments.withColumn("month", utc_month("order_time"))
+    if users is not None:
+        keyed = keyed.join(users.select("user_id").distinct(), "user_id", "left_semi")
     latest = latest_by_key(keyed, ["order_id", "user_id", "month"], ["load_seq"])
     return latest.select(
         "order_id", "user_id", "month", "order_time", *PAYMENT_COLUMNS, "load_seq",

@@ -68,7 +68,10 @@ def run_as_of_enrichment(spark: SparkSession, root: str, out: str, max_files_per
     def handle(batch: DataFrame, batch_id: int) -> None:
         events = EV.decode_events(batch, keep_msg_time=True).persist()
         try:
+            # the answer is per user, so only this batch's users' changes matter
+            users = events.select("user_id").distinct()
             changes = read_table(spark, root, "user_changes")
+            changes = changes.join(users, changes["after.user_id"] == users["user_id"], "left_semi")
             write_batch(E.enrich_as_of(events, changes), f"{out}/enriched_events", batch_id)
         finally:
             events.unpersist()

@@ -16,15 +16,19 @@ from eventide.streaming.common import run_available, write_batch_partitions
 def run_purchases(spark: SparkSession, root: str, out: str, max_files_per_trigger: int | None = None) -> None:
     """Denormalize each micro-batch of new events into ``out/purchases``.
 
-    Orders and payments are read afresh in every batch and settled before the
-    joins; only new events trigger work, so an order that lands after its
+    Orders and payments are read afresh in every batch, limited to the users
+    and months of the batch's purchases, and settled before the joins; only
+    new events trigger work, so an order that lands after its
     event is joined when the job is rerun for that day. Rows are written under
     ``month=<yyyyMM>/batch_id=<n>``; ``created_at`` is the batch's start time.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        orders = P.current_orders({p: read_table(spark, root, f"{p}_order") for p in PRODUCTS})
-        payments = P.current_payments(read_table(spark, root, "financial_order"))
+        # Only the users and months of this batch's purchases can match, so
+        # orders and payments are limited to them before settling.
+        bought = P.purchase_events(batch).select("user_id", utc_month("event_time").alias("month"))
+        orders = P.current_orders({p: read_table(spark, root, f"{p}_order") for p in PRODUCTS}, only=bought)
+        payments = P.current_payments(read_table(spark, root, "financial_order"), users=bought)
         created = F.date_trunc("second", F.current_timestamp())
         rows = P.add_derived_columns(P.match_purchases(batch, orders, payments, created))
         write_batch_partitions(rows.withColumn("month", utc_month("event_time")), f"{out}/purchases", batch_id, "month")
