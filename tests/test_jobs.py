@@ -93,3 +93,12 @@ def test_load_user_upload_writes_users_and_quarantine(spark, odd):
     assert quarantine.count() > 0
     report = spark.read.json(f"{run}/load_report").collect()[0]
     assert report.loaded_rows == loaded.count()
+
+
+def test_streamed_wide_table_equals_batch_on_odd_rows(spark, odd):
+    from eventide.plans import purchases, streams
+
+    streamed = streams.stream_purchases(spark, odd).drop("created_at")
+    batch = purchases.denormalize_purchases(spark, odd).drop("created_at")
+    assert streamed.count() > 0
+    assert sorted(tuple(r) for r in streamed.collect()) == sorted(tuple(r) for r in batch.collect())
