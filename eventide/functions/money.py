@@ -20,11 +20,13 @@ def revenue_per_unit(net: str = "net_amount", price: str = "product_price") -> C
 
     ``div`` of the amount scaled to cents is an exact integral quotient, unlike
     a decimal division whose intermediate scale is rounded (2.00 / 3.00 gives
-    0.66 and -2.00 / 3.00 gives -0.66).
+    0.66 and -2.00 / 3.00 gives -0.66). A ratio too large for ``DECIMAL(18,2)``
+    (only possible with a near-zero price) is null rather than a failed job.
     """
     return F.expr(
-        f"CAST(CASE WHEN `{price}` > 0 "
+        f"CAST(CASE WHEN `{price}` > 0 AND abs(`{net}`) < `{price}` * 10000000000000000 "
         f"THEN CAST((`{net}` * 100) div `{price}` AS DECIMAL(20, 0)) / 100 "
+        f"WHEN `{price}` > 0 THEN NULL "
         f"ELSE 0 END AS DECIMAL(18, 2))"
     )
 

@@ -84,14 +84,15 @@ def test_backfill_twice_changes_nothing(spark, sf001):
 
 def test_revenue_per_unit_truncates_toward_zero(spark):
     rows = [("2.00", "3.00", "0.66"), ("-2.00", "3.00", "-0.66"), ("5.00", "0.00", "0.00"),
-            ("1.00", "-4.00", "0.00"), ("10.00", "4.00", "2.50"), ("0.01", "3.00", "0.00")]
+            ("1.00", "-4.00", "0.00"), ("10.00", "4.00", "2.50"), ("0.01", "3.00", "0.00"),
+            ("9999999999999999.99", "0.01", None)]
     df = spark.createDataFrame(rows, "n string, p string, want string").select(
         F.col("n").cast("decimal(18,2)").alias("net_amount"),
         F.col("p").cast("decimal(18,2)").alias("product_price"),
         F.col("want").cast("decimal(18,2)").alias("want"),
     )
     for r in df.select("want", revenue_per_unit().alias("got")).collect():
-        assert r.got == r.want and isinstance(r.got, Decimal)
+        assert r.got == r.want and (r.got is None or isinstance(r.got, Decimal))
 
 
 def test_history_is_the_same_for_any_slice_width(spark, odd):
