@@ -49,9 +49,13 @@ def capture_delay_percentiles(changes: DataFrame, accuracy: int = 10000) -> Data
 
 
 def change_feed_summary(changes: DataFrame) -> DataFrame:
-    """Per UTC day of connector time, database, table and operation: changes and users."""
+    """Per UTC day of connector time, database, table and operation: changes and users.
+
+    Tombstones (no operation) are left out; a change whose source block was
+    lost still counts, under a null database and table.
+    """
     return (
-        _captured(changes)
+        distinct_deliveries(changes.where(F.col("op").isNotNull()))
         .groupBy(
             utc_date(F.timestamp_millis("ts_ms")).alias("change_date"),
             F.col("source.db").alias("db"),

@@ -604,10 +604,11 @@ SELECT to_timestamp((source.ts_ms // 3600000) * 3600) AS hour_start, count(*) AS
 FROM captured GROUP BY ALL
 """
 
-CHANGE_FEED_SUMMARY = "WITH" + CAPTURED + """
+CHANGE_FEED_SUMMARY = """
+WITH changes AS (SELECT DISTINCT ON (change_seq) * FROM user_changes WHERE op IS NOT NULL)
 SELECT CAST(epoch_ms(ts_ms) AS DATE) AS change_date, source.db AS db, source."table" AS table_name, op,
        count(*) AS changes, count(DISTINCT CASE WHEN after IS NULL THEN before.user_id ELSE after.user_id END) AS users
-FROM captured GROUP BY ALL
+FROM changes GROUP BY ALL
 """
 
 PURCHASE_FUNNEL = """
