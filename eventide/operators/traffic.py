@@ -21,14 +21,26 @@ def _avg(total: str, count: str):
     return (F.col(total).cast("double") / F.col(count).cast("double"))
 
 
-def city_daily_activity(enriched: DataFrame) -> DataFrame:
-    """Per UTC day and city: events, distinct users, total and mean premium."""
+def city_daily_activity(events: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Per UTC day and city: events, distinct users, total and mean premium.
+
+    Events are reduced to one row per (user, day) before the join with the
+    dimension: a user has one city, so distinct users per (day, city) is the
+    number of those rows. The join then moves one row per active user and
+    day instead of every event, and a busy user is already combined.
+    """
+    per_user_day = events.groupBy("user_id", utc_date("event_time").alias("event_date")).agg(
+        F.count(F.lit(1)).alias("_events"),
+        F.sum("premium_amount").alias("_premium"),
+    )
+    dim = dimension.select("user_id", "city")
     return (
-        enriched.groupBy(utc_date("event_time").alias("event_date"), "city")
+        per_user_day.join(dim, "user_id", "left")
+        .groupBy("event_date", F.coalesce(F.col("city"), F.lit("")).alias("city"))
         .agg(
-            F.count(F.lit(1)).alias("events"),
-            F.countDistinct("user_id").alias("users"),
-            F.sum("premium_amount").cast("long").alias("total_premium"),
+            F.sum("_events").cast("long").alias("events"),
+            F.count(F.lit(1)).alias("users"),
+            F.sum("_premium").cast("long").alias("total_premium"),
         )
         .withColumn("avg_premium", _avg("total_premium", "events"))
     )
@@ -67,16 +79,19 @@ def signup_cohort_activity(events: DataFrame, users: DataFrame) -> DataFrame:
     """Per signup-month cohort and activity month: active users and events.
 
     Events of unknown users, or of users without a signup date, form the null
-    cohort.
+    cohort. Events are first counted per (user, activity month), so the join
+    with the user table moves one row per active user and month.
     """
+    per_user_month = events.groupBy("user_id", utc_month("event_time").alias("activity_month")).agg(
+        F.count(F.lit(1)).alias("_events")
+    )
     cohorts = users.select("user_id", yyyymm("signup_date").alias("cohort_month"))
     return (
-        events.select("user_id", "event_time")
-        .join(cohorts, "user_id", "left")
-        .groupBy("cohort_month", utc_month("event_time").alias("activity_month"))
+        per_user_month.join(cohorts, "user_id", "left")
+        .groupBy("cohort_month", "activity_month")
         .agg(
-            F.countDistinct("user_id").alias("active_users"),
-            F.count(F.lit(1)).alias("events"),
+            F.count(F.lit(1)).alias("active_users"),
+            F.sum("_events").cast("long").alias("events"),
         )
     )
 
@@ -105,13 +120,17 @@ def inactive_users(dimension: DataFrame, events: DataFrame, cutoff: dt.datetime,
 
 
 def device_channel_mix(events: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Per device type of the current user row and channel: events and users."""
+    """Per device type of the current user row and channel: events and users.
+
+    Events are counted per (user, channel) before the join, so each user and
+    channel crosses the shuffle once whatever its number of events.
+    """
+    per_user_channel = events.groupBy("user_id", "channel").agg(F.count(F.lit(1)).alias("_events"))
     dim = dimension.select("user_id", "device_type")
     return (
-        events.select("user_id", "channel")
-        .join(dim, "user_id", "left")
+        per_user_channel.join(dim, "user_id", "left")
         .groupBy(F.coalesce(F.col("device_type"), F.lit("")).alias("device_type"), "channel")
-        .agg(F.count(F.lit(1)).alias("events"), F.countDistinct("user_id").alias("users"))
+        .agg(F.sum("_events").cast("long").alias("events"), F.count(F.lit(1)).alias("users"))
     )
 
 
@@ -171,15 +190,20 @@ def purchase_conversion(events: DataFrame) -> DataFrame:
 
 
 def enrichment_gap(events: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Per UTC day: events, events of users missing from the dimension, and their share."""
+    """Per UTC day: events, events of users missing from the dimension, and their share.
+
+    Events are counted per (user, day) before the lookup in the dimension.
+    """
+    per_user_day = events.groupBy("user_id", utc_date("event_time").alias("event_date")).agg(
+        F.count(F.lit(1)).alias("_events")
+    )
     known = dimension.select("user_id", F.lit(True).alias("_known"))
     return (
-        events.select("user_id", "event_time")
-        .join(known, "user_id", "left")
-        .groupBy(utc_date("event_time").alias("event_date"))
+        per_user_day.join(known, "user_id", "left")
+        .groupBy("event_date")
         .agg(
-            F.count(F.lit(1)).alias("events"),
-            F.count_if(F.col("_known").isNull()).alias("unknown_user_events"),
+            F.sum("_events").cast("long").alias("events"),
+            F.sum(F.when(F.col("_known").isNull(), F.col("_events")).otherwise(0)).cast("long").alias("unknown_user_events"),
         )
         .withColumn("unknown_share", _avg("unknown_user_events", "events"))
     )

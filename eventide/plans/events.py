@@ -78,8 +78,7 @@ def city_daily_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per day and city of the enriched events: events, users and premium."""
     job = Job(spark, root, "city_daily_activity")
     events = EV.decode_events(job.table("event_messages"))
-    dim = U.build_dimension(job.table("user_changes"))
-    return TR.city_daily_activity(E.enrich(events, dim))
+    return TR.city_daily_activity(events, U.build_dimension(job.table("user_changes")))
 
 
 def enrichment_gap_report(spark: SparkSession, root: str) -> DataFrame:
