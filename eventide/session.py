@@ -38,7 +38,10 @@ def shared_dir(spark: SparkSession) -> str:
     When no checkpoint folder is configured, the session's warehouse folder
     (``spark.sql.warehouse.dir``, where Spark keeps managed tables) is used.
     """
-    path = spark.sparkContext.getCheckpointDir()
+    try:
+        path = spark.sparkContext.getCheckpointDir()
+    except NotImplementedError:
+        path = None
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:

@@ -42,8 +42,13 @@ def spread(df: DataFrame) -> DataFrame:
     large files (one Parquet row group each) are spread before parsing; an
     input that already has enough partitions is left as it is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except NotImplementedError:
+        # sessions without RDD access (Spark Connect) keep the scan's partitioning
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df
 
