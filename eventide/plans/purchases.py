@@ -86,15 +86,20 @@ def add_purchase_derived_columns(spark: SparkSession, root: str) -> DataFrame:
     """Add revenue per unit and the high-value flag to a stored wide table.
 
     The table is first stored with its 23 base columns (the four product
-    views' rows), then rewritten to a fresh folder with the two new columns.
+    views' rows) and registered; it is then rewritten to a fresh folder with
+    the two new columns, and the table is pointed at the new version.
     """
+    from eventide.plans.users import swap_table
+
     job = Job(spark, root, "add_purchase_derived_columns")
     orders = P.current_orders(job.product_orders())
     base = P.match_purchases(job.table("user_events"), orders, P.current_payments(job.table("financial_order")), DEFAULT_RUN_TIME)
     S.write_monthly(base, job.path("purchases/v1"), "event_time", PURCHASE_SORT_KEY)
-    stored = job.read("purchases/v1").select(*PURCHASE_BASE_COLUMNS)
-    S.write_monthly(P.add_derived_columns(stored), job.path("purchases/v2"), "event_time", PURCHASE_SORT_KEY)
-    return job.read("purchases/v2").select(*PURCHASE_COLUMNS)
+    stored = swap_table(spark, "denormalized_purchase_events", job.path("purchases/v1"), partitioned=True)
+    derived = P.add_derived_columns(stored.select(*PURCHASE_BASE_COLUMNS))
+    S.write_monthly(derived, job.path("purchases/v2"), "event_time", PURCHASE_SORT_KEY)
+    table = swap_table(spark, "denormalized_purchase_events", job.path("purchases/v2"), partitioned=True)
+    return table.select(*PURCHASE_COLUMNS)
 
 
 def channel_revenue(spark: SparkSession, root: str) -> DataFrame:
