@@ -109,8 +109,115 @@ def test_empty_upload_creates_nothing(spark, tmp_path):
 
 
 def test_csv_binds_columns_by_name(spark, tmp_path):
+    # a made-up upload file with its columns in another order
     path = tmp_path / "users.csv"
     path.write_text('city,user_id,device_type,signup_date\n"Tehran, Iran",7,mobile,2023-01-02\n')
     df = UP.read_csv_table(spark, str(path))
     row = UP.accepted_users(UP.validate_users(df)).collect()[0]
     assert (row.user_id, row.city, row.device_type, row.signup_date) == (7, "Tehran, Iran", "mobile", dt.date(2023, 1, 2))
+
+
+# ---- generated messages against a plain statement of the decoding rules
+
+import calendar
+import json
+import re
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+_TIME = re.compile(r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})(\.([0-9]+))?Z?$")
+_INT = re.compile(r"^[+-]?[0-9]+$")
+
+
+def _expected(value):
+    """What the decoder should return for one message: a row tuple or None (rejected)."""
+    if value is None:
+        return None
+    try:
+        obj = json.loads(value)
+    except ValueError:
+        return None
+    if not isinstance(obj, dict):
+        return None
+
+    def text(name):
+        v = obj.get(name)
+        if v is None:
+            return None
+        return v if isinstance(v, str) else json.dumps(v)
+
+    t, u, p = text("event_time"), text("user_id"), text("premium_amount")
+    when = dt.datetime(1970, 1, 1)
+    if t:
+        m = _TIME.match(t)
+        if not m:
+            return None
+        y, mo, d, h, mi, se = (int(m.group(i)) for i in range(1, 7))
+        if not (1 <= mo <= 12 and 1 <= d <= calendar.monthrange(y, mo)[1] and h < 24 and mi < 60 and se < 60):
+            return None
+        ms = int(((m.group(8) or "") + "000")[:3])
+        when = dt.datetime(y, mo, d, h, mi, se, ms * 1000)
+
+    def number(v):
+        if not v:
+            return 0
+        if not _INT.match(v) or not -(2**63) <= int(v) < 2**63:
+            raise ValueError
+        return int(v)
+
+    try:
+        uid, prem = number(u), number(p)
+    except ValueError:
+        return None
+    return (when, uid, text("session_id") or "", text("channel") or "", prem)
+
+
+_times = st.one_of(
+    st.datetimes(min_value=dt.datetime(2020, 1, 1), max_value=dt.datetime(2030, 1, 1)).map(
+        lambda d: d.strftime("%Y-%m-%d %H:%M:%S.%f")[: 19 + 4]
+    ),
+    st.datetimes(min_value=dt.datetime(2020, 1, 1), max_value=dt.datetime(2030, 1, 1)).map(
+        lambda d: d.strftime("%Y-%m-%dT%H:%M:%S") + "Z"
+    ),
+    st.sampled_from(["", "23/02/2024 22:31", "2024-02-30 00:00:00", "2024-13-01 00:00:00", "2024-01-01 25:00:00"]),
+)
+_ints = st.one_of(
+    st.integers(-(2**63), 2**63 - 1).map(str),
+    st.integers(-(10**6), 10**6),
+    st.sampled_from(["", "guest", "1e5", "null", " 7", "99999999999999999999", "+12"]),
+)
+_texts = st.one_of(st.text(max_size=6), st.integers(0, 99))
+
+
+@st.composite
+def _messages(draw):
+    fields = {}
+    for name, strat in (("event_time", _times), ("user_id", _ints), ("session_id", _texts), ("channel", _texts), ("premium_amount", _ints)):
+        choice = draw(st.sampled_from(["value", "value", "missing", "null"]))
+        if choice == "value":
+            fields[name] = draw(strat)
+        elif choice == "null":
+            fields[name] = None
+    if draw(st.booleans()):
+        fields["referrer"] = draw(st.text(max_size=4))
+    value = json.dumps(fields, ensure_ascii=draw(st.booleans()))
+    shape = draw(st.sampled_from(["whole", "whole", "whole", "cut", "none", "array"]))
+    if shape == "cut" and len(value) > 2:
+        value = value[: draw(st.integers(1, len(value) - 1))]
+    elif shape == "none":
+        value = None
+    elif shape == "array":
+        value = json.dumps([fields])
+    return value
+
+
+@settings(max_examples=25, deadline=None)
+@given(values=st.lists(_messages(), min_size=1, max_size=25))
+def test_decoder_follows_the_rules(spark, values):
+    rows = [("user_events", 0, i, T0, v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "topic string, kafka_partition int, msg_offset long, msg_time timestamp, value string")
+    got = {r.msg_offset: (r.event_time, r.user_id, r.session_id, r.channel, r.premium_amount) for r in EV.decode_events(df).collect()}
+    want = {i: _expected(v) for i, v in enumerate(values)}
+    want = {i: row for i, row in want.items() if row is not None}
+    assert got == want
