@@ -221,3 +221,55 @@ def test_decoder_follows_the_rules(spark, values):
     want = {i: _expected(v) for i, v in enumerate(values)}
     want = {i: row for i, row in want.items() if row is not None}
     assert got == want
+
+
+def _expected_users(rows):
+    """Accepted users of an upload by the rules, as {id: (date, city, device)}."""
+    def parse_id(v):
+        if v is None:
+            return None
+        t = v.strip(" ")
+        if not _INT.match(t) or not -(2**63) <= int(t) < 2**63:
+            return None
+        return int(t)
+
+    def parse_date(v):
+        if v is None or v == "":
+            return (True, None)
+        if not re.match(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", v):
+            return (False, None)
+        try:
+            return (True, dt.date(int(v[:4]), int(v[5:7]), int(v[8:10])))
+        except ValueError:
+            return (False, None)
+
+    variants = {}
+    for r in set(rows):
+        key = None if r[0] is None else r[0].strip(" ")
+        variants.setdefault(key, set()).add(r)
+    out = {}
+    for r in rows:
+        uid = parse_id(r[0])
+        ok, date = parse_date(r[1])
+        if uid is None or not ok or len(variants[r[0].strip(" ")]) > 1:
+            continue
+        out[uid] = (date, r[2] or None, r[3] or None)
+    return out
+
+
+_upload_ids = st.one_of(st.integers(1, 6).map(str), st.integers(1, 6).map(lambda i: f" {i} "), st.sampled_from(["12a4", "N/A", "", None]))
+_upload_dates = st.one_of(
+    st.dates(min_value=dt.date(2019, 1, 1), max_value=dt.date(2024, 12, 31)).map(lambda d: d.isoformat()),
+    st.sampled_from(["", None, "2023/05/02", "2023-02-30", "2023-1-5"]),
+)
+_upload_texts = st.one_of(st.sampled_from(["Tehran", "tehran", " Shiraz ", "", None, "Mobile", "mobile"]))
+
+
+@settings(max_examples=25, deadline=None)
+@given(rows=st.lists(st.tuples(_upload_ids, _upload_dates, _upload_texts, _upload_texts), min_size=1, max_size=12))
+def test_upload_validation_follows_the_rules(spark, rows):
+    # repeats of a drawn row stand for exact duplicate lines in the upload
+    rows = rows + rows[: len(rows) // 3]
+    df = spark.createDataFrame(rows, "user_id string, signup_date string, city string, device_type string")
+    got = {r.user_id: (r.signup_date, r.city, r.device_type) for r in UP.accepted_users(UP.validate_users(df)).collect()}
+    assert got == _expected_users(rows)
