@@ -74,11 +74,12 @@ def _replace_months(df: DataFrame, path: str) -> None:
 def run_rollups(spark: SparkSession, purchases_path: str, out: str, max_files_per_trigger: int | None = None) -> None:
     """Build both rollups from the stored rows, then keep them current as rows arrive.
 
-    Each micro-batch of new purchase files names the months it touches; only
-    those months are recomputed from the stored table, so a replayed batch or
-    a restart recomputes the same months to the same values.
+    A fresh checkpoint's first micro-batch lists every file already stored,
+    so it builds both rollups from the existing rows; each later micro-batch
+    of new purchase files names the months it touches, and only those months
+    are recomputed from the stored table. A replayed batch or a restart
+    recomputes the same months to the same values.
     """
-    rebuild_rollups(spark, purchases_path, out)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         months = batch.select("month").distinct()
