@@ -127,6 +127,8 @@ def swap_table(spark: SparkSession, name: str, path: str, partitioned: bool = Fa
     """
     quoted = f"`{name}`"
     exists = spark.catalog.tableExists(name)
+    if exists and spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} is a managed table; only external tables are re-pointed")
     if exists and not partitioned:
         spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{path}'")
         spark.sql(f"REFRESH TABLE {quoted}")

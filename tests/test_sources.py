@@ -81,3 +81,17 @@ def test_deduplicate_table_to_fresh_location(spark, sf001, tmp_path):
     assert out.count() == events.select(*keys).distinct().count()
     with pytest.raises(ValueError):
         deduplicate_table(spark, src, src, keys)
+
+
+def test_swap_table_repoints_external_tables_only(spark, tmp_path):
+    from eventide.plans.users import swap_table
+
+    first, second = str(tmp_path / "v1"), str(tmp_path / "v2")
+    spark.createDataFrame([(1,)], "x long").write.parquet(first)
+    spark.createDataFrame([(2,), (3,)], "x long").write.parquet(second)
+    assert swap_table(spark, "swap_check", first).count() == 1
+    assert swap_table(spark, "swap_check", second).count() == 2
+    spark.sql("CREATE TABLE IF NOT EXISTS swap_managed (x BIGINT) USING parquet")
+    with pytest.raises(ValueError):
+        swap_table(spark, "swap_managed", second)
+    spark.sql("DROP TABLE swap_managed")
