@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.schemas import PRODUCTS
@@ -16,6 +19,22 @@ UTC = dt.timezone.utc
 DEFAULT_RUN_TIME = dt.datetime(2024, 4, 1, 0, 0, 0, tzinfo=UTC)
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df``'s partitions (memory, spilling to disk) for the duration of a block.
+
+    A range-partitioned write reads its input twice, once to sample the key
+    bounds and once to write; caching an expensive input (decoding, joins,
+    settling) makes the second read cheap. Lost cached blocks are recomputed
+    from lineage, so an executor loss only costs time.
+    """
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 class Job:
     """One run of a job: its input folder and a fresh output folder.
 

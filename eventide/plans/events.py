@@ -9,7 +9,7 @@ from eventide.operators import events as E
 from eventide.operators import quality as Q
 from eventide.operators import traffic as TR
 from eventide.operators import users as U
-from eventide.plans.common import Job
+from eventide.plans.common import Job, cached
 from eventide.schemas import DECODED_EVENT_COLUMNS, EVENT_FIELDS
 from eventide.sources import events as EV
 from eventide.sources import sinks as S
@@ -54,7 +54,8 @@ def enrich_events(spark: SparkSession, root: str) -> DataFrame:
     job = Job(spark, root, "enrich_events")
     events = EV.decode_events(job.table("event_messages"))
     dim = U.build_dimension(job.table("user_changes"))
-    S.write_clustered(E.enrich(events, dim), job.path("enriched_events"), enriched_sort())
+    with cached(E.enrich(events, dim)) as enriched:
+        S.write_clustered(enriched, job.path("enriched_events"), enriched_sort())
     return job.read("enriched_events")
 
 
@@ -68,7 +69,8 @@ def user_activity_report(spark: SparkSession, root: str) -> DataFrame:
     job = Job(spark, root, "user_activity_report")
     events = EV.decode_events(job.table("event_messages"))
     dim = U.build_dimension(job.table("user_changes"))
-    S.write_clustered(E.enrich(events, dim), job.path("enriched_events"), enriched_sort())
+    with cached(E.enrich(events, dim)) as enriched:
+        S.write_clustered(enriched, job.path("enriched_events"), enriched_sort())
     partials = E.activity_partials(job.read("enriched_events")).withColumn("batch_id", F.lit(0).cast("long"))
     job.store(partials, "activity_state", partition_by=("batch_id",))
     return E.activity_report(job.read("activity_state"))

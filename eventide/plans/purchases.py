@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eventide.operators import purchases as P
 from eventide.operators import rollups as R
 from eventide.operators.governance import mask_purchases as mask
-from eventide.plans.common import DEFAULT_RUN_TIME, UTC, Job
+from eventide.plans.common import DEFAULT_RUN_TIME, UTC, Job, cached
 from eventide.schemas import PRODUCTS, PURCHASE_BASE_COLUMNS, PURCHASE_COLUMNS
 from eventide.sources import sinks as S
 
@@ -30,7 +30,8 @@ def _denormalized(job: Job, created_at=DEFAULT_RUN_TIME) -> DataFrame:
 
 def _stored_purchases(job: Job, created_at=DEFAULT_RUN_TIME) -> DataFrame:
     """Write the wide table by event month and return the stored rows (25 columns)."""
-    S.write_monthly(_denormalized(job, created_at), job.path("purchases"), "event_time", PURCHASE_SORT_KEY)
+    with cached(_denormalized(job, created_at)) as wide:
+        S.write_monthly(wide, job.path("purchases"), "event_time", PURCHASE_SORT_KEY)
     return job.read("purchases")
 
 
@@ -94,7 +95,8 @@ def add_purchase_derived_columns(spark: SparkSession, root: str) -> DataFrame:
     job = Job(spark, root, "add_purchase_derived_columns")
     orders = P.current_orders(job.product_orders())
     base = P.match_purchases(job.table("user_events"), orders, P.current_payments(job.table("financial_order")), DEFAULT_RUN_TIME)
-    S.write_monthly(base, job.path("purchases/v1"), "event_time", PURCHASE_SORT_KEY)
+    with cached(base) as rows:
+        S.write_monthly(rows, job.path("purchases/v1"), "event_time", PURCHASE_SORT_KEY)
     stored = swap_table(spark, "denormalized_purchase_events", job.path("purchases/v1"), partitioned=True)
     derived = P.add_derived_columns(stored.select(*PURCHASE_BASE_COLUMNS))
     S.write_monthly(derived, job.path("purchases/v2"), "event_time", PURCHASE_SORT_KEY)

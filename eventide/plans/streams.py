@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators import events as E
 from eventide.operators import users as U
-from eventide.plans.common import DEFAULT_RUN_TIME, Job
+from eventide.plans.common import DEFAULT_RUN_TIME, Job, cached
 from eventide.schemas import ENRICHED_EVENT_COLUMNS, PURCHASE_COLUMNS
 from eventide.sources import sinks as S
 from eventide.streaming import events as SE
@@ -66,7 +66,8 @@ def stream_purchase_rollups(spark: SparkSession, root: str) -> DataFrame:
 
     job = Job(spark, root, "stream_purchase_rollups")
     wide = P.denormalize(job.table("user_events"), job.product_orders(), job.table("financial_order"), DEFAULT_RUN_TIME)
-    S.write_monthly(wide, job.path("purchases"), "event_time", PURCHASE_SORT_KEY)
+    with cached(wide) as rows:
+        S.write_monthly(rows, job.path("purchases"), "event_time", PURCHASE_SORT_KEY)
     SP.run_rollups(spark, job.path("purchases"), job.path("rollups"))
     job.store(SP.read_user_rollup(spark, job.path("rollups")), "user_product_spend")
     return SP.read_channel_rollup(spark, job.path("rollups")).withColumn("month", F.col("month").cast("int"))
