@@ -255,4 +255,31 @@ def status_transitions(product_orders: DataFrame, slice_width: int = 1_000_000)
     )
 
 
+def payment_settlement(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per order month, product and payment outcome: orders, their value and the net paid.
+
+    ``orders`` are current orders; each is matched to the latest version
+    (greatest ``load_seq``, any month) of the payments with its order id and
+    user. The outcome is that payment's status, or ``paid_by_other_user``
+    when the order id was paid only under another user, or ``missing``.
+    Payments are reduced to one row per (order, user) before the join, so the
+    join is one-to-one.
+    """
+    latest = latest_by_key(payments, ["order_id", "user_id"], ["load_seq"]).select(
+        "order_id", "user_id", "payment_status", "net_amount"
+    )
+    paid_ids = payments.select("order_id").distinct().withColumn("_paid_id", F.lit(True))
+    matched = orders.join(latest, ["order_id", "user_id"], "left").join(paid_ids, "order_id", "left")
+    outcome = (
+        F.when(F.col("payment_status").isNotNull(), F.col("payment_status"))
+        .when(F.col("_paid_id"), F.lit("paid_by_other_user"))
+        .otherwise(F.lit("missing"))
+    )
+    return matched.groupBy("month", "product_type", outcome.alias("outcome")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("price").alias("order_value"),
+        F.coalesce(F.sum("net_amount"), F.lit(0).cast("decimal(28,2)")).alias("net_paid"),
+    )
+
+
 PRODUCT_TABLES = {p: f"{p}_order" for p in PRODUCTS}

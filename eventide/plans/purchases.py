@@ -216,3 +216,9 @@ def order_status_transitions(spark: SparkSession, root: str) -> DataFrame:
     """Status changes between consecutive versions of product orders, per product and month."""
     job = Job(spark, root, "order_status_transitions")
     return P.status_transitions(P.all_product_orders(job.product_orders()))
+
+
+def payment_settlement_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Current orders per order month and product by the outcome of their latest payment."""
+    job = Job(spark, root, "payment_settlement_summary")
+    return P.payment_settlement(P.current_orders(job.product_orders()), job.table("financial_order"))

@@ -645,6 +645,23 @@ k AS (SELECT city_key, count(*) AS variants FROM s GROUP BY city_key HAVING coun
 SELECT s.city_key, s.city, s.users, k.variants FROM s JOIN k ON s.city_key = k.city_key
 """
 
+PAYMENT_SETTLEMENT_SUMMARY = "WITH" + ORDERS + """,
+latest AS (
+  SELECT order_id, user_id, payment_status, net_amount FROM financial_order
+  QUALIFY row_number() OVER (PARTITION BY order_id, user_id ORDER BY load_seq DESC) = 1
+),
+o AS (
+  SELECT c.month, c.product_type, c.price, l.net_amount,
+         CASE WHEN l.payment_status IS NOT NULL THEN l.payment_status
+              WHEN EXISTS (SELECT 1 FROM financial_order f WHERE f.order_id = c.order_id) THEN 'paid_by_other_user'
+              ELSE 'missing' END AS outcome
+  FROM cur_orders c LEFT JOIN latest l ON l.order_id = c.order_id AND l.user_id = c.user_id
+)
+SELECT month, product_type, outcome, count(*) AS orders, CAST(sum(price) AS DECIMAL(28, 2)) AS order_value,
+       CAST(coalesce(sum(net_amount), 0) AS DECIMAL(28, 2)) AS net_paid
+FROM o GROUP BY ALL
+"""
+
 
 def reference_sql() -> dict[str, str]:
     """Reference SQL per job name."""
@@ -706,6 +723,7 @@ def reference_sql() -> dict[str, str]:
         "purchase_funnel": PURCHASE_FUNNEL,
         "order_status_transitions": ORDER_STATUS_TRANSITIONS,
         "city_spelling_variants": CITY_SPELLING_VARIANTS,
+        "payment_settlement_summary": PAYMENT_SETTLEMENT_SUMMARY,
     }
     for product in ("third", "body", "medical", "fire"):
         out[f"denormalize_{product}"] = denormalize_product_sql(product)

@@ -71,6 +71,7 @@ JOBS = {
     "purchase_funnel": traffic.purchase_funnel,
     "order_status_transitions": purchases.order_status_transitions,
     "city_spelling_variants": users.city_spelling_variants,
+    "payment_settlement_summary": purchases.payment_settlement_summary,
 }
 
 ORDERED = {"user_activity_report", "stream_user_activity"}
