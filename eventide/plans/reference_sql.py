@@ -688,6 +688,7 @@ def reference_sql() -> dict[str, str]:
         "backfill_events_from_replay": BACKFILL_EVENTS_FROM_REPLAY,
         "topic_load": TOPIC_LOAD,
         "stream_topic_load": TOPIC_LOAD,
+        "stream_capture_delay": CAPTURE_DELAY,
         "schema_drift": SCHEMA_DRIFT,
         "daily_channel_activity": DAILY_CHANNEL_ACTIVITY,
         "session_summary": SESSION_SUMMARY,

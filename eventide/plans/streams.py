@@ -80,3 +80,12 @@ def stream_topic_load(spark: SparkSession, root: str) -> DataFrame:
     job = Job(spark, root, "stream_topic_load")
     SM.run_topic_load(spark, root, job.out)
     return SM.current_topic_load(job.read("topic_load_updates"))
+
+
+def stream_capture_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Capture delay per hour of source commit, kept by a watermarked stream over the change feed."""
+    from eventide.streaming import monitors as SM
+
+    job = Job(spark, root, "stream_capture_delay")
+    SM.run_capture_delay(spark, root, job.out)
+    return SM.current_capture_delay(job.read("capture_delay_updates"))

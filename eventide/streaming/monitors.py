@@ -11,6 +11,9 @@ from eventide.streaming.common import write_batch
 # How late a message may arrive (by broker time) and still be counted.
 TOPIC_LOAD_WATERMARK = "1 day"
 
+# How late a change may be captured (by source commit time) and still be counted.
+CAPTURE_DELAY_WATERMARK = "1 day"
+
 
 def run_topic_load(spark: SparkSession, root: str, out: str, watermark: str = TOPIC_LOAD_WATERMARK, max_files_per_trigger: int | None = None) -> None:
     """Keep messages, bytes and null values per topic and hour as the topic streams in.
@@ -53,3 +56,63 @@ def current_topic_load(updates: DataFrame) -> DataFrame:
         .select("topic", "hour_start", "messages", "bytes", "null_values")
     )
 
+
+
+def run_capture_delay(
+    spark: SparkSession,
+    root: str,
+    out: str,
+    limit_ms: int = 60_000,
+    watermark: str = CAPTURE_DELAY_WATERMARK,
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Keep capture delay per hour of source commit as the change feed streams in.
+
+    Tombstones (no source) are skipped; redelivered messages are dropped with
+    a watermarked de-duplication on ``change_seq`` and commit time, so its
+    state holds only recent offsets. Hourly windows on the commit time then
+    give changes, mean and largest delay, and changes over ``limit_ms``; each
+    micro-batch writes the windows it updated.
+    """
+    stream = stream_table(spark, root, "user_changes", max_files_per_trigger)
+    captured = (
+        stream.where(F.col("source").isNotNull())
+        .select(
+            "change_seq",
+            F.timestamp_millis(F.col("source.ts_ms")).alias("commit_time"),
+            (F.col("ts_ms") - F.col("source.ts_ms")).alias("delay_ms"),
+        )
+        .withWatermark("commit_time", watermark)
+        .dropDuplicates(["change_seq", "commit_time"])
+    )
+    delay = (
+        captured.groupBy(F.window("commit_time", "1 hour").alias("w"))
+        .agg(
+            F.count(F.lit(1)).alias("changes"),
+            F.avg("delay_ms").alias("mean_delay_ms"),
+            F.max("delay_ms").alias("max_delay_ms"),
+            F.count_if(F.col("delay_ms") > limit_ms).alias("over_limit"),
+        )
+        .select(F.col("w.start").alias("hour_start"), "changes", "mean_delay_ms", "max_delay_ms", "over_limit")
+    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{out}/capture_delay_updates", batch_id)
+
+    writer = (
+        delay.writeStream.outputMode("update")
+        .foreachBatch(handle)
+        .option("checkpointLocation", f"{out}/_checkpoints/capture_delay")
+        .trigger(availableNow=True)
+    )
+    writer.start().awaitTermination()
+
+
+def current_capture_delay(updates: DataFrame) -> DataFrame:
+    """The newest value of each hourly window among the stored updates."""
+    newest = Window.partitionBy("hour_start").orderBy(F.col("batch_id").desc())
+    return (
+        updates.withColumn("_rank", F.row_number().over(newest))
+        .where(F.col("_rank") == 1)
+        .select("hour_start", "changes", "mean_delay_ms", "max_delay_ms", "over_limit")
+    )

@@ -32,6 +32,7 @@ JOBS = {
     "backfill_events_from_replay": events.backfill_events_from_replay,
     "topic_load": events.topic_load,
     "stream_topic_load": streams.stream_topic_load,
+    "stream_capture_delay": streams.stream_capture_delay,
     "schema_drift": events.schema_drift,
     "daily_channel_activity": traffic.daily_channel_activity,
     "session_summary": traffic.session_summary,

@@ -56,7 +56,7 @@ def work():
 
 def test_dimension_stream_equals_batch_after_restart_and_replay(spark, sf001, work):
     root = f"{work}/in"
-    _split_table(spark, sf001, root, "user_changes", "change_seq", [400, 800])
+    _split_table(spark, sf001, root, "user_changes", "change_seq", [120, 240])
     out = f"{work}/out"
     SU.run_user_dimension(spark, root, out, max_files_per_trigger=1)
     first = _rows(SU.current_dimension(spark.read.parquet(f"{out}/dim_users_log")))
@@ -162,3 +162,20 @@ def test_topic_load_stream_equals_batch_over_several_batches(spark, sf001, work)
     assert updates.select("batch_id").distinct().count() == 3
     got = _rows(SM.current_topic_load(updates))
     assert got == _rows(topic_load(read_table(spark, sf001, "event_messages")))
+
+
+def test_capture_delay_stream_drops_redeliveries_across_batches(spark, sf001, work):
+    from eventide.operators.quality import capture_delay
+    from eventide.streaming import monitors as SM
+
+    root = f"{work}/in"
+    _split_table(spark, sf001, root, "user_changes", "change_seq", [250, 300])
+    changes = read_table(spark, sf001, "user_changes")
+    # a later file redelivers the newest messages (whole-row copies)
+    newest = changes.where(F.col("change_seq") >= changes.agg(F.max("change_seq")).first()[0] - 20)
+    newest.coalesce(1).write.mode("append").parquet(f"{root}/user_changes.parquet")
+    out = f"{work}/out"
+    SM.run_capture_delay(spark, root, out, max_files_per_trigger=1)
+    updates = spark.read.parquet(f"{out}/capture_delay_updates")
+    assert updates.select("batch_id").distinct().count() >= 3
+    assert _rows(SM.current_capture_delay(updates)) == _rows(capture_delay(changes))
