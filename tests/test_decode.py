@@ -191,7 +191,7 @@ _texts = st.one_of(st.text(max_size=6), st.integers(0, 99))
 
 
 @st.composite
-def _messages(draw):
+def _generated_messages(draw):
     fields = {}
     for name, strat in (("event_time", _times), ("user_id", _ints), ("session_id", _texts), ("channel", _texts), ("premium_amount", _ints)):
         choice = draw(st.sampled_from(["value", "value", "missing", "null"]))
@@ -213,7 +213,7 @@ def _messages(draw):
 
 
 @settings(max_examples=25, deadline=None)
-@given(values=st.lists(_messages(), min_size=1, max_size=25))
+@given(values=st.lists(_generated_messages(), min_size=1, max_size=25))
 def test_decoder_follows_the_rules(spark, values):
     rows = [("user_events", 0, i, T0, v) for i, v in enumerate(values)]
     df = spark.createDataFrame(rows, "topic string, kafka_partition int, msg_offset long, msg_time timestamp, value string")
