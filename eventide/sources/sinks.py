@@ -101,8 +101,9 @@ def load_keyed_table(spark: SparkSession, df: DataFrame, path: str, key: str) ->
         existing = None
     if existing is not None and not df.join(existing, key, "left_semi").isEmpty():
         raise KeyViolation(f"{key} already stored")
+    loaded = df.count()
     df.write.mode("append").parquet(path)
-    return spark.read.parquet(path).join(df.select(key), key, "left_semi").count()
+    return loaded
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> None:
