@@ -179,3 +179,45 @@ def test_capture_delay_stream_drops_redeliveries_across_batches(spark, sf001, wo
     updates = spark.read.parquet(f"{out}/capture_delay_updates")
     assert updates.select("batch_id").distinct().count() >= 3
     assert _rows(SM.current_capture_delay(updates)) == _rows(capture_delay(changes))
+
+
+def test_order_arriving_after_its_event_waits_for_a_rerun(spark, work):
+    from decimal import Decimal
+
+    from eventide.schemas import FINANCIAL_ORDER, PRODUCT_ORDER, USER_EVENTS
+
+    def t(*a):
+        import datetime as dt
+
+        return dt.datetime(*a, tzinfo=dt.timezone.utc)
+
+    root = f"{work}/in"
+    # made-up events, orders and payments of one user on two days
+    day1 = spark.createDataFrame([(t(2024, 1, 1, 9), 1, "s1", "purchase", "web", 0)], USER_EVENTS)
+    day2 = spark.createDataFrame([(t(2024, 1, 2, 9), 1, "s2", "purchase", "web", 0)], USER_EVENTS)
+
+    def order(order_id, when, seq):
+        return (order_id, 1, when, "Co", Decimal("10.00"), 0, Decimal("0.00"), "issued", seq)
+
+    def payment(order_id, when, seq):
+        return (order_id, 1, when, "card", "paid", Decimal("10.00"), Decimal("1.00"), Decimal("0.00"), Decimal("11.00"), "IRR", seq)
+
+    for p in PRODUCTS:
+        spark.createDataFrame([], PRODUCT_ORDER).write.parquet(f"{root}/{p}_order.parquet")
+    spark.createDataFrame([payment(10, t(2024, 1, 1, 9), 1), payment(11, t(2024, 1, 2, 9), 2)], FINANCIAL_ORDER).write.parquet(
+        f"{root}/financial_order.parquet"
+    )
+    day1.write.parquet(f"{root}/user_events.parquet")
+    out = f"{work}/out"
+    SP.run_purchases(spark, root, out)
+    # the day-1 order lands late, together with the next day's event and order
+    spark.createDataFrame([order(10, t(2024, 1, 1, 9, 30), 1), order(11, t(2024, 1, 2, 9, 30), 2)], PRODUCT_ORDER).write.mode(
+        "append"
+    ).parquet(f"{root}/third_order.parquet")
+    day2.write.mode("append").parquet(f"{root}/user_events.parquet")
+    SP.run_purchases(spark, root, out)
+    streamed = [r.session_id for r in spark.read.parquet(f"{out}/purchases").collect()]
+    assert streamed == ["s2"]
+    orders = {p: read_table(spark, root, f"{p}_order") for p in PRODUCTS}
+    rerun = P.denormalize(read_table(spark, root, "user_events"), orders, read_table(spark, root, "financial_order"), DEFAULT_RUN_TIME)
+    assert sorted(r.session_id for r in rerun.collect()) == ["s1", "s2"]
