@@ -220,11 +220,15 @@ def purchases_without_order(events: DataFrame, product_orders: DataFrame) -> Dat
 
 
 def cross_product_orders(product_orders: DataFrame) -> DataFrame:
-    """(order, user) pairs found in two or more product tables, with the products."""
-    per_product = product_orders.select("order_id", "user_id", "product_type").distinct()
+    """(order, user) pairs found in two or more product tables, with the products.
+
+    ``collect_set`` holds at most one entry per product table (four), and it
+    combines on the map side, so every version of an order is reduced before
+    the single shuffle.
+    """
     return (
-        per_product.groupBy("order_id", "user_id")
-        .agg(F.array_sort(F.collect_list("product_type")).alias("product_types"))
+        product_orders.groupBy("order_id", "user_id")
+        .agg(F.array_sort(F.collect_set("product_type")).alias("product_types"))
         .withColumn("product_count", F.size("product_types").cast("int"))
         .where(F.col("product_count") >= 2)
     )
