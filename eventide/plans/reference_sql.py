@@ -10,8 +10,6 @@ from __future__ import annotations
 
 # ---------------------------------------------------------------- shared parts
 
-UTC_DAY = "CAST(timezone('UTC', {t}) AS DATE)"
-
 DECODED_TEMPLATE = r"""
 msg_{name} AS (
   SELECT topic, kafka_partition, msg_offset, msg_time, value,
@@ -687,6 +685,7 @@ def reference_sql() -> dict[str, str]:
         "enrich_events_as_of_arrival": ENRICH_EVENTS_AS_OF_ARRIVAL,
         "backfill_events_from_replay": BACKFILL_EVENTS_FROM_REPLAY,
         "topic_load": TOPIC_LOAD,
+        "publish_user_events": PUBLISH_USER_EVENTS,
         "stream_topic_load": TOPIC_LOAD,
         "stream_capture_delay": CAPTURE_DELAY,
         "schema_drift": SCHEMA_DRIFT,

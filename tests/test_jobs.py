@@ -102,3 +102,14 @@ def test_streamed_wide_table_equals_batch_on_odd_rows(spark, odd):
     batch = purchases.denormalize_purchases(spark, odd).drop("created_at")
     assert streamed.count() > 0
     assert sorted(tuple(r) for r in streamed.collect()) == sorted(tuple(r) for r in batch.collect())
+
+
+def test_published_messages_equal_the_reference_as_parsed_json(spark, odd):
+    from eventide.plans.reference_sql import PUBLISH_USER_EVENTS
+
+    from .compare import run_sql
+
+    got = Counter(json.dumps(json.loads(r.value), sort_keys=True) for r in events.publish_user_events(spark, odd).collect())
+    _, rows = run_sql(odd, PUBLISH_USER_EVENTS)
+    want = Counter(json.dumps(json.loads(v), sort_keys=True) for (v,) in rows)
+    assert got == want
