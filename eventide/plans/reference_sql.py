@@ -687,6 +687,7 @@ def reference_sql() -> dict[str, str]:
         "topic_load": TOPIC_LOAD,
         "publish_user_events": PUBLISH_USER_EVENTS,
         "stream_topic_load": TOPIC_LOAD,
+        "stream_late_event_report": LATE_EVENT_REPORT,
         "stream_capture_delay": CAPTURE_DELAY,
         "schema_drift": SCHEMA_DRIFT,
         "daily_channel_activity": DAILY_CHANNEL_ACTIVITY,

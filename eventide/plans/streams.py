@@ -89,3 +89,12 @@ def stream_capture_delay(spark: SparkSession, root: str) -> DataFrame:
     job = Job(spark, root, "stream_capture_delay")
     SM.run_capture_delay(spark, root, job.out)
     return SM.current_capture_delay(job.read("capture_delay_updates"))
+
+
+def stream_late_event_report(spark: SparkSession, root: str) -> DataFrame:
+    """Late and early decoded events per arrival hour, kept by a watermarked stream over the topic."""
+    from eventide.streaming import monitors as SM
+
+    job = Job(spark, root, "stream_late_event_report")
+    SM.run_late_events(spark, root, job.out)
+    return SM.current_late_events(job.read("late_event_updates"))

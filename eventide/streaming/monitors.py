@@ -116,3 +116,60 @@ def current_capture_delay(updates: DataFrame) -> DataFrame:
         .where(F.col("_rank") == 1)
         .select("hour_start", "changes", "mean_delay_ms", "max_delay_ms", "over_limit")
     )
+
+
+def run_late_events(
+    spark: SparkSession,
+    root: str,
+    out: str,
+    late_ms: int = 300_000,
+    watermark: str = TOPIC_LOAD_WATERMARK,
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Keep late and early decoded events per hour of arrival as the topic streams in.
+
+    Messages are decoded in each micro-batch with the same rules as the
+    ingest job; events whose message carried an event time are counted in
+    hourly windows of broker time with a watermark, and each micro-batch
+    writes the windows it updated.
+    """
+    from eventide.sources import events as EV
+
+    stream = stream_table(spark, root, "event_messages", max_files_per_trigger)
+    decoded = EV.parse_messages(stream.where(F.col("topic") == EV.EVENT_TOPIC)).where(
+        F.col("reason").isNull() & F.col("has_event_time")
+    )
+    lag = (F.unix_millis("msg_time") - F.unix_millis("event_time")).alias("lag_ms")
+    late = (
+        decoded.select("msg_time", lag)
+        .withWatermark("msg_time", watermark)
+        .groupBy(F.window("msg_time", "1 hour").alias("w"))
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.count_if(F.col("lag_ms") > late_ms).alias("late_messages"),
+            F.max("lag_ms").alias("max_lag_ms"),
+            F.count_if(F.col("lag_ms") < 0).alias("early_messages"),
+        )
+        .select(F.col("w.start").alias("hour_start"), "messages", "late_messages", "max_lag_ms", "early_messages")
+    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{out}/late_event_updates", batch_id)
+
+    writer = (
+        late.writeStream.outputMode("update")
+        .foreachBatch(handle)
+        .option("checkpointLocation", f"{out}/_checkpoints/late_events")
+        .trigger(availableNow=True)
+    )
+    writer.start().awaitTermination()
+
+
+def current_late_events(updates: DataFrame) -> DataFrame:
+    """The newest value of each arrival hour among the stored updates."""
+    newest = Window.partitionBy("hour_start").orderBy(F.col("batch_id").desc())
+    return (
+        updates.withColumn("_rank", F.row_number().over(newest))
+        .where(F.col("_rank") == 1)
+        .select("hour_start", "messages", "late_messages", "max_lag_ms", "early_messages")
+    )

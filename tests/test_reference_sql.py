@@ -33,6 +33,7 @@ JOBS = {
     "topic_load": events.topic_load,
     "publish_user_events": events.publish_user_events,
     "stream_topic_load": streams.stream_topic_load,
+    "stream_late_event_report": streams.stream_late_event_report,
     "stream_capture_delay": streams.stream_capture_delay,
     "schema_drift": events.schema_drift,
     "daily_channel_activity": traffic.daily_channel_activity,

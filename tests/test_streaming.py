@@ -221,3 +221,18 @@ def test_order_arriving_after_its_event_waits_for_a_rerun(spark, work):
     orders = {p: read_table(spark, root, f"{p}_order") for p in PRODUCTS}
     rerun = P.denormalize(read_table(spark, root, "user_events"), orders, read_table(spark, root, "financial_order"), DEFAULT_RUN_TIME)
     assert sorted(r.session_id for r in rerun.collect()) == ["s1", "s2"]
+
+
+def test_late_event_stream_equals_batch_over_several_batches(spark, sf001, work):
+    from eventide.operators.traffic import late_events
+    from eventide.streaming import monitors as SM
+
+    root = f"{work}/in"
+    # files land in broker-time order, as a topic delivers them
+    _split_table(spark, sf001, root, "event_messages", "msg_time", ["2024-02-01", "2024-03-01"])
+    out = f"{work}/out"
+    SM.run_late_events(spark, root, out, max_files_per_trigger=1)
+    updates = spark.read.parquet(f"{out}/late_event_updates")
+    assert updates.select("batch_id").distinct().count() == 3
+    decoded = EV.decode_events(read_table(spark, sf001, "event_messages"), keep_msg_time=True)
+    assert _rows(SM.current_late_events(updates)) == _rows(late_events(decoded))
