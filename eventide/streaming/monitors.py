@@ -15,6 +15,32 @@ TOPIC_LOAD_WATERMARK = "1 day"
 CAPTURE_DELAY_WATERMARK = "1 day"
 
 
+def _run_updates(windows: DataFrame, out: str, name: str) -> None:
+    """Run a windowed aggregation in update mode; each micro-batch stores the windows it changed."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{out}/{name}_updates", batch_id)
+
+    query = (
+        windows.writeStream.outputMode("update")
+        .foreachBatch(handle)
+        .option("checkpointLocation", f"{out}/_checkpoints/{name}")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
+def newest_windows(updates: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """The newest stored value of each window (greatest batch id per key)."""
+    newest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
+    return (
+        updates.withColumn("_rank", F.row_number().over(newest))
+        .where(F.col("_rank") == 1)
+        .select(*keys, *columns)
+    )
+
+
 def run_topic_load(spark: SparkSession, root: str, out: str, watermark: str = TOPIC_LOAD_WATERMARK, max_files_per_trigger: int | None = None) -> None:
     """Keep messages, bytes and null values per topic and hour as the topic streams in.
 
@@ -35,26 +61,12 @@ def run_topic_load(spark: SparkSession, root: str, out: str, watermark: str = TO
         .select("topic", F.col("w.start").alias("hour_start"), "messages", "bytes", "null_values")
     )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/topic_load_updates", batch_id)
-
-    writer = (
-        load.writeStream.outputMode("update")
-        .foreachBatch(handle)
-        .option("checkpointLocation", f"{out}/_checkpoints/topic_load")
-        .trigger(availableNow=True)
-    )
-    writer.start().awaitTermination()
+    _run_updates(load, out, "topic_load")
 
 
 def current_topic_load(updates: DataFrame) -> DataFrame:
     """The newest value of each (topic, hour) window among the stored updates."""
-    newest = Window.partitionBy("topic", "hour_start").orderBy(F.col("batch_id").desc())
-    return (
-        updates.withColumn("_rank", F.row_number().over(newest))
-        .where(F.col("_rank") == 1)
-        .select("topic", "hour_start", "messages", "bytes", "null_values")
-    )
+    return newest_windows(updates, ["topic", "hour_start"], ["messages", "bytes", "null_values"])
 
 
 
@@ -96,26 +108,12 @@ def run_capture_delay(
         .select(F.col("w.start").alias("hour_start"), "changes", "mean_delay_ms", "max_delay_ms", "over_limit")
     )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/capture_delay_updates", batch_id)
-
-    writer = (
-        delay.writeStream.outputMode("update")
-        .foreachBatch(handle)
-        .option("checkpointLocation", f"{out}/_checkpoints/capture_delay")
-        .trigger(availableNow=True)
-    )
-    writer.start().awaitTermination()
+    _run_updates(delay, out, "capture_delay")
 
 
 def current_capture_delay(updates: DataFrame) -> DataFrame:
     """The newest value of each hourly window among the stored updates."""
-    newest = Window.partitionBy("hour_start").orderBy(F.col("batch_id").desc())
-    return (
-        updates.withColumn("_rank", F.row_number().over(newest))
-        .where(F.col("_rank") == 1)
-        .select("hour_start", "changes", "mean_delay_ms", "max_delay_ms", "over_limit")
-    )
+    return newest_windows(updates, ["hour_start"], ["changes", "mean_delay_ms", "max_delay_ms", "over_limit"])
 
 
 def run_late_events(
@@ -153,23 +151,9 @@ def run_late_events(
         .select(F.col("w.start").alias("hour_start"), "messages", "late_messages", "max_lag_ms", "early_messages")
     )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/late_event_updates", batch_id)
-
-    writer = (
-        late.writeStream.outputMode("update")
-        .foreachBatch(handle)
-        .option("checkpointLocation", f"{out}/_checkpoints/late_events")
-        .trigger(availableNow=True)
-    )
-    writer.start().awaitTermination()
+    _run_updates(late, out, "late_event")
 
 
 def current_late_events(updates: DataFrame) -> DataFrame:
     """The newest value of each arrival hour among the stored updates."""
-    newest = Window.partitionBy("hour_start").orderBy(F.col("batch_id").desc())
-    return (
-        updates.withColumn("_rank", F.row_number().over(newest))
-        .where(F.col("_rank") == 1)
-        .select("hour_start", "messages", "late_messages", "max_lag_ms", "early_messages")
-    )
+    return newest_windows(updates, ["hour_start"], ["messages", "late_messages", "max_lag_ms", "early_messages"])
