@@ -132,3 +132,44 @@ def test_status_transitions_are_the_same_for_any_slice_width(spark, odd):
     assert whole
     for width in (1, 3, 50):
         assert sorted(P.status_transitions(orders, slice_width=width).collect()) == whole
+
+
+_user_rows = st.lists(
+    st.tuples(st.integers(1, 12), st.one_of(st.none(), st.dates(min_value=dt.date(2020, 1, 1), max_value=dt.date(2024, 1, 1))),
+              st.one_of(st.none(), st.sampled_from(["Tehran", "tehran", "Tabriz "])), st.sampled_from(["mobile", "desktop"])),
+    max_size=12,
+    unique_by=lambda r: r[0],
+)
+
+
+@settings(max_examples=15, deadline=None)
+@given(dim=_user_rows, src=_user_rows, lo=st.integers(0, 8), width=st.integers(0, 6))
+def test_backfill_and_reconcile_match_a_dictionary_model(spark, dim, src, lo, width):
+    from eventide.operators.users import reconcile
+
+    schema = "user_id long, signup_date date, city string, device_type string"
+    d, s = spark.createDataFrame(dim, schema), spark.createDataFrame(src, schema)
+    hi = lo + width
+    model = {r[0]: r for r in dim}
+    model.update({r[0]: r for r in src if lo <= r[0] <= hi})
+    assert sorted(tuple(r) for r in backfill_range(d, s, lo, hi).collect()) == sorted(model.values())
+
+    left, right = {r[0]: r for r in src}, {r[0]: r for r in dim}
+    want = {k: "missing" for k in left.keys() - right.keys()}
+    want.update({k: "extra" for k in right.keys() - left.keys()})
+    want.update({k: "changed" for k in left.keys() & right.keys() if left[k] != right[k]})
+    assert {r.user_id: r.status for r in reconcile(s, d).collect()} == want
+
+
+def test_calendar_helpers_at_utc_boundaries(spark):
+    from eventide.functions.time import utc_date, utc_hour, utc_month
+
+    rows = [(dt.datetime(2024, 1, 31, 23, 59, 59, 999000, tzinfo=dt.timezone.utc),),
+            (dt.datetime(2024, 2, 1, 0, 0, 0, tzinfo=dt.timezone.utc),),
+            (dt.datetime(1969, 12, 31, 23, 30, tzinfo=dt.timezone.utc),)]
+    got = spark.createDataFrame(rows, "t timestamp").select(utc_date("t"), utc_hour("t"), utc_month("t")).collect()
+    assert [tuple(r) for r in got] == [
+        (dt.date(2024, 1, 31), dt.datetime(2024, 1, 31, 23, 0), 202401),
+        (dt.date(2024, 2, 1), dt.datetime(2024, 2, 1, 0, 0), 202402),
+        (dt.date(1969, 12, 31), dt.datetime(1969, 12, 31, 23, 0), 196912),
+    ]
