@@ -21,7 +21,10 @@ SCAN_STATUSES = ["failed", "pending"]
 
 ORDER_SORT_KEY = ("order_id", "user_id")
 EVENT_SORT_KEY = ("event_time", "user_id", "session_id")
-PURCHASE_SORT_KEY = ("user_id", "session_id", "order_id", "product_type", "event_time")
+# Layout of the stored wide table within each month: payment status, then
+# event time, then the purchase key. Files and row groups then cover narrow
+# status and time ranges, which the status-and-time scan skips by statistics.
+PURCHASE_SORT_KEY = ("payment_status", "event_time", "user_id", "session_id", "order_id", "product_type")
 
 
 def _denormalized(job: Job, created_at=DEFAULT_RUN_TIME) -> DataFrame:

@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 from eventide.operators import events as E
 from eventide.operators import users as U
 from eventide.plans.common import DEFAULT_RUN_TIME, Job, cached
+from eventide.plans.purchases import PURCHASE_SORT_KEY
 from eventide.schemas import ENRICHED_EVENT_COLUMNS, PURCHASE_COLUMNS
 from eventide.sources import sinks as S
 from eventide.streaming import events as SE
 from eventide.streaming import purchases as SP
 from eventide.streaming import users as SU
 
-PURCHASE_SORT_KEY = ("user_id", "session_id", "order_id", "product_type", "event_time")
-
 
 def stream_user_dimension(spark: SparkSession, root: str) -> DataFrame:
     """The user dimension kept from the change feed read as a stream."""
