@@ -43,14 +43,16 @@ def run_user_activity(spark: SparkSession, root: str, dimension_path: str, out:
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        events = EV.decode_events(batch)
-        dim = spark.read.parquet(dimension_path)
+        events = EV.decode_events(batch).persist()
+        # only this batch's users are looked up in the dimension
+        dim = spark.read.parquet(dimension_path).join(events.select("user_id").distinct(), "user_id", "left_semi")
         enriched = E.enrich(events, dim).persist()
         try:
             write_batch(enriched, f"{out}/enriched_events", batch_id)
             write_batch(E.activity_partials(enriched), f"{out}/activity_state", batch_id)
         finally:
             enriched.unpersist()
+            events.unpersist()
 
     stream = stream_table(spark, root, "event_messages", max_files_per_trigger)
     run_available(stream, handle, f"{out}/_checkpoints/activity")
