@@ -11,9 +11,9 @@ is an exact set-similarity self-join:
    each give an upper bound of the overlap and discard most pairs.
 3. The words of the remaining pairs are compared.
 
-Large groups of near copies would pair quadratically. So every set is first
-compared with the earliest holder of each of its prefix words, and only sets
-that found no match there are joined with all others.
+Large groups of near copies would pair quadratically. So at a word with many
+holders, sets are first compared with its earliest holder only, and those that
+found no match are then compared with all others.
 """
 
 from __future__ import annotations
@@ -29,6 +29,9 @@ FREQUENCY_SLOTS = 1 << 20
 #: Bits (in units of 64) of the filter that selects the lines to compare word by word.
 FILTER_SLOTS = 1 << 17
 
+#: Words that more sets have in their prefixes are searched by way of their earliest holders.
+FEW = 64
+
 HASH_BITS = 48
 
 
@@ -103,92 +106,87 @@ def _line_sets(texts: DataFrame, version: Column, percent: int) -> DataFrame:
         rank = F.ascii(F.substring(commonness, slot + 1, 1).cast("string"))
         return F.shiftleft(rank.cast("long"), HASH_BITS).bitwiseOR(h.bitwiseAND(F.lit((1 << HASH_BITS) - 1)))
 
-    def odd(half: int) -> Column:
-        """Bits that an odd number of the set's words fall on; each word has one bit in one of the halves."""
+    def odd(shift: int) -> Column:
+        """Bits that an odd number of the set's words fall on, by six bits of their hashes."""
 
         def flip(bits: Column, token: Column) -> Column:
-            own = F.shiftright(token, 26).bitwiseXOR(F.lit(half)).bitwiseAND(F.lit(1))
-            return bits.bitwiseXOR(F.call_function("shiftleft", own.cast("long"), F.shiftright(token, 20).bitwiseAND(F.lit(63)).cast("int")))
+            bit = F.shiftright(token, shift).bitwiseAND(F.lit(63)).cast("int")
+            return bits.bitwiseXOR(F.call_function("shiftleft", one, bit))
 
         return F.aggregate("tokens", F.lit(0).cast("long"), flip)
 
+    one = F.lit(1).cast("long")
     lines = texts.select("doc_id", version.alias("version"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    hashes = F.transform(F.array_distinct(words(F.col("line"))), lambda w: F.xxhash64(w))
-    lines = lines.select("doc_id", "version", "line_no", F.xxhash64("line").alias("line_id"), hashes.alias("hashes"))
-    lines = lines.where(F.size("hashes") > 0).select(
-        "doc_id", "version", "line_no", "line_id", F.sort_array(F.transform("hashes", ranked)).alias("tokens")
-    )
+    hashes = F.array_distinct(F.transform(words(F.col("line")), lambda w: F.xxhash64(w)))
+    tokens = F.sort_array(F.transform(hashes, ranked))
+    lines = lines.select("doc_id", "version", "line_no", F.xxhash64("line").alias("line_id"), tokens.alias("tokens"))
     n = F.size("tokens")
-    return lines.select(
+    prefix = F.slice("tokens", 1, n - F.ceil(n * percent / 100).cast("int") + 1)
+    return lines.where(n > 0).select(
         "doc_id",
         "version",
         "line_no",
         "line_id",
         F.xxhash64("tokens").alias("set_id"),
         n.alias("n"),
-        odd(1).alias("odd_low"),
-        odd(0).alias("odd_high"),
-        F.slice("tokens", 1, n - F.ceil(n * percent / 100).cast("int") + 1).alias("prefix"),
+        odd(20).alias("odd_low"),
+        odd(26).alias("odd_high"),
+        # a shorter hash only lets in more pairs to compare
+        F.transform(prefix, lambda t: t.bitwiseAND(F.lit((1 << 31) - 1)).cast("int")).alias("prefix"),
     )
 
 
 def _matched_sets(sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """``set_id`` of every word set that is similar to one that occurs earlier."""
-    postings = sets.select("set_id", "n", "odd_low", "odd_high", "first", F.posexplode("prefix").alias("at", "token"))
-    shared = postings.groupBy("token").agg(F.count("*").alias("holders"), F.min("first.doc_id").alias("earliest"))
-    shared = shared.where("holders > 1").select("token", "earliest")
-    postings = stored(postings.join(shared, "token"), "shared_words")
-
-    heads = postings.where(F.col("first.doc_id").eqNullSafe(F.col("earliest")))
-    near_head = stored(_similar(_candidates(postings, heads, percent), texts, percent), "matches_of_earliest")
-    rest = postings.join(near_head, "set_id", "left_anti")
-    return near_head.unionAll(_similar(_candidates(rest, postings, percent), texts, percent)).distinct()
-
-
-def _candidates(later: DataFrame, earlier: DataFrame, percent: int) -> DataFrame:
+    postings = sets.select("set_id", "n", "odd_low", "odd_high", F.col("first.doc_id").alias("doc"), F.posexplode("prefix").alias("at", "token"))
+    crowded = postings.groupBy("token").agg(F.count("*").alias("holders"), F.min("doc").alias("earliest"))
+    crowded = stored(crowded.where(F.col("holders") > FEW).select("token", "earliest"), "crowded_words")
+    few = postings.join(crowded, "token", "left_anti")
+    many = stored(postings.join(crowded, "token"), "crowded_sets")
+    heads = many.where(F.col("doc").eqNullSafe(F.col("earliest")))
+    pairs = _candidates(few, few, percent).unionAll(_candidates(many, heads, percent)).distinct()
+    matched = stored(_similar(pairs, sets, texts, percent), "matched_sets")
+    if many.isEmpty():
+        return matched
+    rest = many.join(matched, "set_id", "left_anti")
+    return matched.unionAll(_similar(_candidates(rest, many, percent).distinct(), sets, texts, percent)).distinct()
+
+
+def _candidates(one: DataFrame, two: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets that share a prefix word and whose overlap may suffice by size, position and signature."""
-    a, b = later.drop("earliest").alias("a"), earlier.drop("earliest").alias("b")
+    a, b = one.alias("a"), two.alias("b")
     total = F.col("a.n") + F.col("b.n")
     needed = F.ceil(total * percent / (100 + percent) - 1e-9)
     # at the first shared word, neither set has more words left than these
-    after = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))
-    differing = F.bit_count(F.col("a.odd_low").bitwiseXOR(F.col("b.odd_low"))) + F.bit_count(
-        F.col("a.odd_high").bitwiseXOR(F.col("b.odd_high"))
-    )
+    left = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))
+    differing = F.greatest(*[F.bit_count(F.col(f"a.{odd}").bitwiseXOR(F.col(f"b.{odd}"))) for odd in ("odd_low", "odd_high")])
     close = (
         (F.col("a.token") == F.col("b.token"))
+        & (F.col("a.set_id") < F.col("b.set_id") if one is two else F.col("a.set_id") != F.col("b.set_id"))
         & (F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent)
-        & (after >= needed)
+        & (left >= needed)
         & (total - differing >= 2 * needed)
-        & (F.col("b.first") < F.col("a.first"))
-    )
-    return (
-        a.join(b, close)
-        .select(F.col("a.set_id").alias("set_id"), F.col("a.first.line_id").alias("line"), F.col("b.first.line_id").alias("other"))
-        .distinct()
     )
-
-
-def _similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """``set_id`` of the pairs whose lines are as similar as asked, comparing their words."""
-    pairs = stored(pairs, "line_pairs")
-    wanted = pairs.select(F.explode(F.array("line", "other")).alias("line_id")).distinct()
-    slot = F.shiftright("line_id", 6).bitwiseAND(F.lit(FILTER_SLOTS - 1))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("line_id").bitwiseAND(F.lit(63)).cast("int"))
-    marks = wanted.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("value"))
+    return a.join(b, close).select(F.least("a.set_id", "b.set_id").alias("one"), F.greatest("a.set_id", "b.set_id").alias("two"))
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """``set_id`` of the later one of each pair whose lines are as similar as asked, comparing their words."""
+    pairs = stored(pairs, "candidate_pairs")
+    paired = pairs.select(F.explode(F.array("one", "two")).alias("set_id")).distinct()
+    wanted = stored(sets.select("set_id", "first").join(paired, "set_id", "left_semi"), "candidate_lines")
+    line_id = F.col("line_id")
+    slot = F.shiftright(line_id, 6).bitwiseAND(F.lit(FILTER_SLOTS - 1))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), line_id.bitwiseAND(F.lit(63)).cast("int"))
+    marks = wanted.select("first.line_id").groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("value"))
     marked = F.get(slot_array(texts.sparkSession, marks, FILTER_SLOTS, "long").scalar(), slot.cast("int"))
 
     lines = texts.select(F.explode(F.split("text", "\n")).alias("line")).select("line", F.xxhash64("line").alias("line_id"))
-    lines = lines.where(marked.bitwiseAND(bit) != 0).dropDuplicates(["line_id"]).join(wanted, "line_id", "left_semi")
-    found = stored(lines.select("line_id", F.array_distinct(words(F.col("line"))).alias("words")), "compared_lines")
-    one = found.select(F.col("line_id").alias("line"), F.col("words").alias("words"))
-    two = found.select(F.col("line_id").alias("other"), F.col("words").alias("other_words"))
-    common = F.size(F.array_intersect("words", "other_words"))
-    return (
-        pairs.join(one, "line")
-        .join(two, "other")
-        .withColumn("common", common)
-        .where(F.col("common") * 100 >= (F.size("words") + F.size("other_words") - F.col("common")) * percent)
-        .select("set_id")
-        .distinct()
-    )
+    lines = lines.where(marked.bitwiseAND(bit) != 0).dropDuplicates(["line_id"])
+    found = wanted.join(lines, F.col("first.line_id") == line_id)
+    found = stored(found.select("set_id", "first", F.array_distinct(words(F.col("line"))).alias("words")), "compared_lines")
+    common = F.size(F.array_intersect("a.words", "b.words"))
+    alike = common * 100 >= (F.size("a.words") + F.size("b.words") - common) * percent
+    later = F.when(F.col("a.first") > F.col("b.first"), F.col("one")).otherwise(F.col("two"))
+    both = pairs.join(found.alias("a"), F.col("one") == F.col("a.set_id")).join(found.alias("b"), F.col("two") == F.col("b.set_id"))
+    return both.where(alike).select(later.alias("set_id")).distinct()
