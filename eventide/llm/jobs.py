@@ -12,9 +12,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm.chat_format import conversation_digests, format_conversations, text_part
 from eventide.llm.decontamination import find_leaks
 from eventide.llm.line_dedup import remove_repeated_lines
 from eventide.llm.line_quality import Model, held_out, quality, train
+from eventide.llm.quality_rules import judge
+from eventide.llm.secret_scan import find_secrets, secret_digests
 from eventide.llm.sentencepiece_codec import token_digests, tokenize
 from eventide.llm.simhash import near_duplicates
 
@@ -65,3 +68,19 @@ def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line, and how many were removed."""
     docs = read(spark, root, "documents").select("doc_id", "text")
     return remove_repeated_lines(docs)
+
+
+def chat_training_texts(conversations: DataFrame) -> DataFrame:
+    """What each conversation of text turns (``conv_id``, ``turn``, ``role``, ``text``) reads back as once formatted."""
+    parts = F.array(text_part(F.col("text"))).alias("parts")
+    return conversation_digests(format_conversations(conversations.select("conv_id", "turn", "role", parts)))
+
+
+def secrets_in_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds credentials; a document is a repository, its source the owner."""
+    return secret_digests(find_secrets(read(spark, root, "documents")))
+
+
+def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Text statistics of every document, and whether the quality rules keep it."""
+    return judge(read(spark, root, "documents"))
