@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm.chat_format import conversation_digests, format_conversations, text_part
 from eventide.llm.decontamination import find_leaks
+from eventide.llm import html_text
 from eventide.llm.line_dedup import remove_repeated_lines
 from eventide.llm.line_quality import Model, held_out, quality, train
 from eventide.llm.quality_rules import judge
@@ -84,3 +85,9 @@ def secrets_in_documents(spark: SparkSession, root: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Text statistics of every document, and whether the quality rules keep it."""
     return judge(read(spark, root, "documents"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page and its length."""
+    pages = read(spark, root, "pages")
+    return html_text.extract(pages, html_text.train(pages)).withColumn("n_chars", F.length("text").cast("long"))
