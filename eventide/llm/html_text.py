@@ -67,6 +67,8 @@ class Node:
     tag: str
     signs: dict[str, float]
     text: str = ""
+    #: An article that stands in no aside or the like is content whatever it holds.
+    known: bool = False
 
 
 @lru_cache(maxsize=20_000)
@@ -143,7 +145,8 @@ def parse(page: str) -> list[Node]:
         elif name in _ENDS:
             close(*_ENDS[name])
         if name not in _VOID:
-            nodes.append(Node(open_[-1], name, _element_signs(name, attributes)))
+            known = name in _CONTENT_TAGS and all(_OTHER.isdisjoint(nodes[i].signs) for i in open_)
+            nodes.append(Node(open_[-1], name, _element_signs(name, attributes), known=known))
             open_.append(len(nodes) - 1)
     if at < len(page):
         add_text(page[at:])
@@ -176,7 +179,7 @@ class Model:
         own = []
         for node in nodes:
             p = 1 / (1 + math.exp(-sum(weights[k] * v for k, v in node.signs.items())))
-            own.append([1 - p, p])
+            own.append([0.0, 1.0] if node.known else [1 - p, p])
         upward = [(0.5, 0.5)] * len(nodes)
         for i in range(len(nodes) - 1, 0, -1):
             alike = ties[i]
