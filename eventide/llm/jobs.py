@@ -12,11 +12,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm import hidden_markov, html_text
 from eventide.llm.chat_format import conversation_digests, format_conversations, text_part
 from eventide.llm.decontamination import find_leaks
-from eventide.llm import html_text
 from eventide.llm.line_dedup import remove_repeated_lines
-from eventide.llm.line_quality import Model, held_out, quality, train
+from eventide.llm.line_quality import Model, in_fold, quality, train
 from eventide.llm.quality_rules import judge
 from eventide.llm.secret_scan import find_secrets, secret_digests
 from eventide.llm.sentencepiece_codec import token_digests, tokenize
@@ -49,14 +49,14 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def quality_model(spark: SparkSession, docs: DataFrame, root: str) -> Model:
     """A quality model from the labels of all folds but the held-out one."""
     labels = read(spark, root, "labels")
-    return train(docs, labels.where(~held_out(F.col("doc_id"))))
+    return train(docs, labels.where(~in_fold(F.col("doc_id"))))
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quality score and class of every document, and whether its label was held out from training."""
     docs = read(spark, root, "documents")
     score = quality(F.col("text"), quality_model(spark, docs, root))
-    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score"))
+    scored = docs.select("doc_id", in_fold(F.col("doc_id")).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
 
 
@@ -91,3 +91,8 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page and its length."""
     pages = read(spark, root, "pages")
     return html_text.extract(pages, html_text.train(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How probable every document is under a model of six sevenths of them."""
+    return hidden_markov.score(read(spark, root, "documents"), in_fold(F.col("doc_id"), 7, 2))

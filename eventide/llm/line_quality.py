@@ -170,6 +170,6 @@ def quality(text: Column, model: Model) -> Column:
     return score(F.coalesce(text, F.lit("")))
 
 
-def held_out(doc_id: Column, folds: int = 5) -> Column:
-    """Whether a document belongs to the fold that training leaves out."""
-    return F.pmod(F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))), F.lit(folds)) == 0
+def in_fold(doc_id: Column, folds: int = 5, fold: int = 0) -> Column:
+    """Whether a document belongs to a fold by a hash of its id; training leaves that fold out. A null id hashes as empty."""
+    return F.pmod(F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))), F.lit(folds)) == fold

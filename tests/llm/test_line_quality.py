@@ -6,7 +6,7 @@ from itertools import product
 
 import numpy as np
 
-from eventide.llm.line_quality import Model, _marginals, held_out, quality, train
+from eventide.llm.line_quality import Model, _marginals, in_fold, quality, train
 
 
 def test_marginals_equal_enumeration():
@@ -26,8 +26,8 @@ def test_marginals_equal_enumeration():
 
 def test_held_out_documents_are_told_apart(spark, sf01):
     docs, labels = (spark.read.parquet(f"{sf01}/{t}.parquet") for t in ("documents", "labels"))
-    model = train(docs, labels.where(~held_out(labels.doc_id)))
-    scored = docs.join(labels, "doc_id").where(held_out(docs.doc_id)).select("quality", quality(docs.text, model).alias("score")).collect()
+    model = train(docs, labels.where(~in_fold(labels.doc_id)))
+    scored = docs.join(labels, "doc_id").where(in_fold(docs.doc_id)).select("quality", quality(docs.text, model).alias("score")).collect()
     assert len(scored) > 40
     assert np.mean([(r.score >= 0.3) == bool(r.quality) for r in scored]) >= 0.97
 
