@@ -10,13 +10,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A base-10 integer, optionally signed.
-INT_PATTERN = r"^[+-]?[0-9]+$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 
 # yyyy-MM-dd HH:mm:ss with an optional fraction, 'T' allowed for the space,
 # and an optional trailing 'Z'.
-EVENT_TIME_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.([0-9]+))?Z?$"
+EVENT_TIME_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.([0-9]+))?Z?\z"
 
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+
+
+def is_json_object(text: Column) -> Column:
+    """True when the text is exactly one JSON object and nothing else.
+
+    ``json_object_keys`` alone stops at the object's end and accepts single
+    quotes; the strict parser sees what follows, as a second element of the
+    array it is asked to read. It also refuses an object that repeats a key.
+    """
+    elements = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    return F.coalesce(F.json_object_keys(text).isNotNull() & (F.size(elements) == 1), F.lit(False))
 
 
 def parse_int64(text: Column) -> Column:

@@ -47,6 +47,11 @@ def epoch_days_to_date(days: Column | str) -> Column:
     return F.date_from_unix_date(_col(days))
 
 
-def utc_text(ts: Column | str, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Format a timestamp as UTC wall-clock text whatever the session zone."""
-    return F.date_format(F.to_utc_timestamp(_col(ts), F.current_timezone()), pattern)
+def utc_text(ts: Column | str) -> Column:
+    """A timestamp as UTC text (``yyyy-MM-dd HH:mm:ss``) whatever the session zone.
+
+    Built on a timestamp without a zone, as a session's zone may skip hours.
+    """
+    seconds = F.floor(F.unix_micros(_col(ts)) / 1_000_000)
+    since = F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+    return (F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since).cast("string")

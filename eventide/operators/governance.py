@@ -93,7 +93,7 @@ def audit_access(query_log: DataFrame, members: DataFrame, grants: DataFrame) ->
             & ((p["table_name"] == F.col("table_name")) | (p["table_name"] == "*"))
         ),
     )
-    return query_log.join(F.broadcast(perms), "user_name", "left").select(
+    return query_log.join(perms, "user_name", "left").select(
         "query_id",
         "user_name",
         "table_name",
@@ -104,7 +104,7 @@ def audit_access(query_log: DataFrame, members: DataFrame, grants: DataFrame) ->
 
 def quota_usage(query_log: DataFrame, members: DataFrame, quotas: DataFrame) -> DataFrame:
     """Use per quota role and UTC hour, each measure flagged when above its hourly limit."""
-    role_of = F.broadcast(members.join(quotas, "role"))
+    role_of = members.join(quotas, "role")
     used = (
         query_log.join(role_of, "user_name")
         .groupBy("role", utc_hour("query_time").alias("hour_start"))
@@ -115,7 +115,7 @@ def quota_usage(query_log: DataFrame, members: DataFrame, quotas: DataFrame) ->
             F.sum("read_rows").cast("long").alias("read_rows"),
         )
     )
-    return used.join(F.broadcast(quotas), "role").select(
+    return used.join(quotas, "role").select(
         "role",
         "hour_start",
         "queries",

@@ -158,12 +158,12 @@ def current_purchases(purchases: DataFrame) -> DataFrame:
 def scan_purchases(stored: DataFrame, start: dt.datetime, end: dt.datetime, statuses: list[str], month_col: str = "month") -> DataFrame:
     """Purchase rows with ``start <= event_time < end`` and a listed payment status.
 
-    The month bounds derived from the time range go on the partition column,
+    The UTC month bounds derived from the time range go on the partition column,
     so only the parts of those months are listed and read; the status and time
     filters reach the Parquet reader as pushed filters.
     """
-    first_month = start.year * 100 + start.month
-    last = end - dt.timedelta(microseconds=1)
+    first, last = start.astimezone(dt.timezone.utc), end.astimezone(dt.timezone.utc) - dt.timedelta(microseconds=1)
+    first_month = first.year * 100 + first.month
     last_month = last.year * 100 + last.month
     return stored.where(
         F.col(month_col).between(first_month, last_month)

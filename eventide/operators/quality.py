@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.functions.parsing import parse_event_time, parse_int64
+from eventide.functions.parsing import is_json_object, parse_event_time, parse_int64
 from eventide.functions.time import utc_date, utc_hour
 from eventide.sources.changes import distinct_deliveries, image_key
 from eventide.sources.events import EVENT_TOPIC, spread
@@ -102,7 +102,7 @@ def schema_drift(messages: DataFrame, topic: str = EVENT_TOPIC) -> DataFrame:
     expected = list(DRIFT_FIELDS)
     raw_names = [f"_raw_{f}" for f in expected]
     msgs = spread(messages.where(F.col("topic") == topic)).select(
-        F.json_object_keys("value").alias("_keys"),
+        F.when(is_json_object(F.col("value")), F.json_object_keys("value")).alias("_keys"),
         F.json_tuple("value", *expected).alias(*raw_names),
     ).where(F.col("_keys").isNotNull())
     checks = []
@@ -126,6 +126,9 @@ def schema_drift(messages: DataFrame, topic: str = EVENT_TOPIC) -> DataFrame:
         ),
     )
     rows = msgs.select(F.explode(F.concat(F.array(*checks), extra_checks)).alias("r"))
+    # a topic without messages still has a row for each expected field
+    none = messages.sparkSession.createDataFrame([((name, False, False, False),) for name in expected], rows.schema)
+    rows = rows.unionAll(none)
     return rows.groupBy(F.col("r.field").alias("field")).agg(
         F.count_if("r.unexpected").alias("unexpected"),
         F.count_if("r.absent").alias("absent"),

@@ -140,15 +140,14 @@ def duplicate_rows(events: DataFrame) -> DataFrame:
     return events.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
-def approx_daily_unique_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct users per UTC day and channel (HyperLogLog++).
+def approx_daily_unique_users(events: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct users per UTC day and channel.
 
-    The default relative standard deviation of 1% keeps every estimate well
-    inside a 5% error budget; the sketches merge across partitions.
+    A sketch counts exactly up to a few thousand users and then with a relative
+    standard error below 1%; sketches merge across partitions.
     """
-    return events.groupBy(utc_date("event_time").alias("event_date"), "channel").agg(
-        F.approx_count_distinct("user_id", rsd).alias("approx_users")
-    )
+    sketch = F.hll_sketch_agg("user_id", lg_config_k)
+    return events.groupBy(utc_date("event_time").alias("event_date"), "channel").agg(F.hll_sketch_estimate(sketch).alias("approx_users"))
 
 
 def approx_percentiles(df: DataFrame, keys: list, value: str, percentiles: dict, count_name: str, accuracy: int = 10000) -> DataFrame:

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from eventide.schemas import PRODUCTS
 from eventide.session import run_dir
@@ -65,10 +66,17 @@ class Job:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(table))
-        return self.spark.read.parquet(self.path(table))
+        return self.read(table, df.schema)
 
-    def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+    def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
+        """A stored table. One that may have no rows, and so no files, needs its ``schema``."""
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(self.path(table))
+
+
+def monthly(schema: T.StructType) -> T.StructType:
+    """The schema of a table once stored by ``month``."""
+    return T.StructType([*[f for f in schema.fields if f.name != "month"], T.StructField("month", T.IntegerType())])
 
 
 def deduplicate_table(spark: SparkSession, src: str, dst: str, by: list[str], order_by: list | None = None, partition_by=()) -> DataFrame:
@@ -88,4 +96,4 @@ def deduplicate_table(spark: SparkSession, src: str, dst: str, by: list[str], or
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(dst)
-    return spark.read.parquet(dst)
+    return spark.read.schema(out.schema).parquet(dst)

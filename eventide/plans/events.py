@@ -72,8 +72,8 @@ def user_activity_report(spark: SparkSession, root: str) -> DataFrame:
     with cached(E.enrich(events, dim)) as enriched:
         S.write_clustered(enriched, job.path("enriched_events"), enriched_sort())
         partials = E.activity_partials(enriched).withColumn("batch_id", F.lit(0).cast("long"))
-        job.store(partials, "activity_state", partition_by=("batch_id",))
-    return E.activity_report(job.read("activity_state"))
+        states = job.store(partials, "activity_state", partition_by=("batch_id",))
+    return E.activity_report(states)
 
 
 def city_daily_activity(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eventide.operators import purchases as P
 from eventide.operators import rollups as R
 from eventide.operators.governance import mask_purchases as mask
-from eventide.plans.common import DEFAULT_RUN_TIME, UTC, Job, cached
+from eventide.plans.common import DEFAULT_RUN_TIME, UTC, Job, cached, monthly
 from eventide.schemas import PRODUCTS, PURCHASE_BASE_COLUMNS, PURCHASE_COLUMNS
 from eventide.sources import sinks as S
 
@@ -35,7 +35,8 @@ def _stored_purchases(job: Job, created_at=DEFAULT_RUN_TIME) -> DataFrame:
     """Write the wide table by event month and return the stored rows (25 columns)."""
     with cached(_denormalized(job, created_at)) as wide:
         S.write_monthly(wide, job.path("purchases"), "event_time", PURCHASE_SORT_KEY)
-    return job.read("purchases")
+        schema = monthly(wide.schema)
+    return job.read("purchases", schema)
 
 
 def _settled(job: Job) -> DataFrame:
@@ -100,10 +101,10 @@ def add_purchase_derived_columns(spark: SparkSession, root: str) -> DataFrame:
     base = P.match_purchases(job.table("user_events"), orders, P.current_payments(job.table("financial_order")), DEFAULT_RUN_TIME)
     with cached(base) as rows:
         S.write_monthly(rows, job.path("purchases/v1"), "event_time", PURCHASE_SORT_KEY)
-    stored = swap_table(spark, "denormalized_purchase_events", job.path("purchases/v1"), partitioned=True)
+    stored = swap_table(spark, "denormalized_purchase_events", job.path("purchases/v1"), partitioned=True, schema=monthly(base.schema))
     derived = P.add_derived_columns(stored.select(*PURCHASE_BASE_COLUMNS))
     S.write_monthly(derived, job.path("purchases/v2"), "event_time", PURCHASE_SORT_KEY)
-    table = swap_table(spark, "denormalized_purchase_events", job.path("purchases/v2"), partitioned=True)
+    table = swap_table(spark, "denormalized_purchase_events", job.path("purchases/v2"), partitioned=True, schema=monthly(derived.schema))
     return table.select(*PURCHASE_COLUMNS)
 
 
@@ -202,7 +203,7 @@ def write_part2_tables_monthly(spark: SparkSession, root: str) -> DataFrame:
     with ThreadPoolExecutor(max_workers=len(layout)) as pool:
         written = list(pool.map(write, layout))
     summaries = [
-        job.read(name).groupBy("month").count().select(
+        job.read(name, monthly(job.table(name).schema)).groupBy("month").count().select(
             F.lit(name).alias("table_name"),
             F.col("month").cast("int").alias("month"),
             F.col("count").alias("row_count"),

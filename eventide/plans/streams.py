@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import events as E
+from eventide.operators import purchases as P
+from eventide.operators import rollups as R
 from eventide.operators import users as U
-from eventide.plans.common import DEFAULT_RUN_TIME, Job, cached
+from eventide.plans.common import DEFAULT_RUN_TIME, Job, cached, monthly
 from eventide.plans.purchases import PURCHASE_SORT_KEY
 from eventide.schemas import ENRICHED_EVENT_COLUMNS, PURCHASE_COLUMNS
 from eventide.sources import sinks as S
@@ -51,7 +53,8 @@ def stream_purchases(spark: SparkSession, root: str) -> DataFrame:
     """The wide purchase table written micro-batch by micro-batch from the event stream."""
     job = Job(spark, root, "stream_purchases")
     SP.run_purchases(spark, root, job.out)
-    return job.read("purchases").select(*PURCHASE_COLUMNS)
+    wide = P.denormalize(job.table("user_events"), job.product_orders(), job.table("financial_order"), DEFAULT_RUN_TIME)
+    return job.read("purchases", wide.schema)
 
 
 def stream_purchase_rollups(spark: SparkSession, root: str) -> DataFrame:
@@ -61,19 +64,18 @@ def stream_purchase_rollups(spark: SparkSession, root: str) -> DataFrame:
     both rollups from those rows, then follows the table's folder as a
     stream, recomputing only the months that new files touch.
     """
-    from eventide.operators import purchases as P
-
     job = Job(spark, root, "stream_purchase_rollups")
     wide = P.denormalize(job.table("user_events"), job.product_orders(), job.table("financial_order"), DEFAULT_RUN_TIME)
     with cached(wide) as rows:
         S.write_monthly(rows, job.path("purchases"), "event_time", PURCHASE_SORT_KEY)
-    SP.run_rollups(spark, job.path("purchases"), job.path("rollups"))
-    job.store(SP.read_user_rollup(spark, job.path("rollups")), "user_product_spend")
-    return SP.read_channel_rollup(spark, job.path("rollups")).withColumn("month", F.col("month").cast("int"))
+    SP.run_rollups(spark, job.path("purchases"), job.path("rollups"), schema=monthly(wide.schema))
+    by_user, by_channel = (monthly(f(wide).schema) for f in (R.user_product_spend_by_month, R.channel_revenue))
+    job.store(SP.read_user_rollup(spark, job.path("rollups"), by_user), "user_product_spend")
+    return SP.read_channel_rollup(spark, job.path("rollups"), by_channel).withColumn("month", F.col("month").cast("int"))
 
 
 def stream_topic_load(spark: SparkSession, root: str) -> DataFrame:
-    """Messages, bytes and null values per topic and hour, kept by a watermarked stream."""
+    """Messages, bytes and null values per topic and hour, kept by a stream."""
     from eventide.streaming import monitors as SM
 
     job = Job(spark, root, "stream_topic_load")
@@ -82,7 +84,7 @@ def stream_topic_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_capture_delay(spark: SparkSession, root: str) -> DataFrame:
-    """Capture delay per hour of source commit, kept by a watermarked stream over the change feed."""
+    """Capture delay per hour of source commit, kept by a stream over the change feed."""
     from eventide.streaming import monitors as SM
 
     job = Job(spark, root, "stream_capture_delay")
@@ -91,7 +93,7 @@ def stream_capture_delay(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_late_event_report(spark: SparkSession, root: str) -> DataFrame:
-    """Late and early decoded events per arrival hour, kept by a watermarked stream over the topic."""
+    """Late and early decoded events per arrival hour, kept by a stream over the topic."""
     from eventide.streaming import monitors as SM
 
     job = Job(spark, root, "stream_late_event_report")

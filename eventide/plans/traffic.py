@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventide.operators import dedup as D
 from eventide.operators import traffic as TR
 from eventide.operators import users as U
-from eventide.plans.common import UTC, Job
+from eventide.plans.common import UTC, Job, monthly
 from eventide.sources import sinks as S
 
 INACTIVITY_CUTOFF = dt.datetime(2024, 4, 1, tzinfo=UTC)
@@ -66,7 +66,7 @@ def deduplicate_user_events(spark: SparkSession, root: str) -> DataFrame:
     ranged = job.table("user_events").repartitionByRange(*EVENT_SORT_KEY)
     deduped = D.one_row_per_key(ranged, list(EVENT_SORT_KEY))
     S.write_monthly(deduped, job.path("user_events/v2"), "event_time", EVENT_SORT_KEY, ranged=True)
-    table = swap_table(spark, "user_events_deduplicated", job.path("user_events/v2"), partitioned=True)
+    table = swap_table(spark, "user_events_deduplicated", job.path("user_events/v2"), partitioned=True, schema=monthly(deduped.schema))
     return table.drop("month")
 
 

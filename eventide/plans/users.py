@@ -116,14 +116,15 @@ def reconcile_users(spark: SparkSession, root: str) -> DataFrame:
     return U.reconcile(job.table("user_profiles").select(*DIMENSION_COLUMNS), dim)
 
 
-def swap_table(spark: SparkSession, name: str, path: str, partitioned: bool = False) -> DataFrame:
+def swap_table(spark: SparkSession, name: str, path: str, partitioned: bool = False, schema=None) -> DataFrame:
     """Point the catalog table ``name`` at a freshly written folder.
 
     The new version is complete on disk before the catalog changes, so
     readers see either the old files or the new ones. An unpartitioned table
     moves with one ``ALTER TABLE ... SET LOCATION``; a partitioned one is
     re-registered over the new folder and its partitions recovered. The table
-    is external: replacing it never deletes the previous version's files.
+    is external: replacing it never deletes the previous version's files. A table
+    that may have no rows needs its ``schema``; a partitioned one is by ``month``.
     """
     quoted = f"`{name}`"
     exists = spark.catalog.tableExists(name)
@@ -135,7 +136,12 @@ def swap_table(spark: SparkSession, name: str, path: str, partitioned: bool = Fa
         return spark.table(name)
     if exists:
         spark.sql(f"DROP TABLE {quoted}")
-    spark.sql(f"CREATE TABLE {quoted} USING parquet LOCATION '{path}'")
+    if schema:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        by = "PARTITIONED BY (month)" if partitioned else ""
+        spark.sql(f"CREATE TABLE {quoted} ({columns}) USING parquet {by} LOCATION '{path}'")
+    else:
+        spark.sql(f"CREATE TABLE {quoted} USING parquet LOCATION '{path}'")
     if partitioned:
         spark.catalog.recoverPartitions(name)
     return spark.table(name)

@@ -101,7 +101,7 @@ def read_change_feed(raw: DataFrame, fmt: str = "table", avro_schema_json: str |
 
 def strip_registry_frame(value: Column) -> Column:
     """Avro body of a registry-framed message (drops magic byte and schema id)."""
-    return F.substring(value, AVRO_FRAME_BYTES + 1, 1 << 30)
+    return F.substr(value, F.lit(AVRO_FRAME_BYTES + 1))
 
 
 def decode_avro_changes(raw: DataFrame, avro_schema_json: str, value_col: str = "value") -> DataFrame:

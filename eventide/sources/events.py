@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.functions.parsing import parse_event_time, parse_int64
+from eventide.functions.parsing import is_json_object, parse_event_time, parse_int64
 from eventide.schemas import DECODED_EVENT_COLUMNS, EVENT_FIELDS
 
 EVENT_TOPIC = "user_events"
@@ -64,14 +64,14 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
     ``json_tuple`` reads all expected fields in one pass over the text (a
     string value as its text, a number or nested value as its JSON text), and
-    ``json_object_keys`` tells a JSON object from anything else. Because
+    ``is_json_object`` tells a JSON object from anything else. Because
     ``json_tuple`` is a generator, the filter on ``reason`` stays above it and
     the text is parsed once per message.
     """
     fields = MESSAGE_SCHEMA.fieldNames()
     raw = messages.select(
         *messages.columns,
-        F.json_object_keys(F.col("value")).isNotNull().alias("_is_object"),
+        is_json_object(F.col("value")).alias("_is_object"),
         F.json_tuple(F.col("value"), *fields).alias(*[f"_raw_{f}" for f in fields]),
     )
     t_raw, u_raw, p_raw = F.col("_raw_event_time"), F.col("_raw_user_id"), F.col("_raw_premium_amount")

@@ -16,12 +16,14 @@ def read_csv_table(spark: SparkSession, path: str, columns=UPLOAD_COLUMNS) -> Da
     """Read a UTF-8 CSV with a header, every cell as text, binding columns by name.
 
     Columns are read as strings and then selected by header name, so a file
-    with its columns in another order still loads correctly. A missing file
+    with its columns in another order still loads correctly. Quoted cells may
+    hold line breaks. A missing file
     raises; an empty file gives no rows.
     """
     raw = (
         spark.read.option("header", "true")
         .option("escape", '"')
+        .option("multiLine", "true")
         .option("mode", "PERMISSIVE")
         .option("inferSchema", "false")
         .csv(path)
@@ -48,7 +50,8 @@ def validate_users(upload: DataFrame) -> DataFrame:
     date_empty = F.col("signup_date").isNull() | (F.col("signup_date") == "")
     typed = upload.select(
         *UPLOAD_COLUMNS,
-        trimmed.alias("_id_text"),
+        # 12 and 012 are one id
+        F.coalesce(parse_int64(trimmed).cast("string"), trimmed).alias("_id_text"),
         parse_int64(trimmed).alias("_id"),
         F.when(~date_empty, parse_iso_date(F.col("signup_date"))).alias("_date"),
         date_empty.alias("_date_empty"),

@@ -23,30 +23,12 @@ def batch_path(path: str, batch_id: int) -> str:
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by=()) -> None:
     """Write one micro-batch's rows, replacing any earlier attempt of the same batch."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(batch_path(path, batch_id))
 
 
-def write_batch_partitions(df: DataFrame, path: str, batch_id: int, partition_col: str) -> None:
-    """Write a micro-batch into ``partition_col=<v>/batch_id=<n>`` folders.
-
-    Dynamic partition overwrite replaces exactly the (value, batch) folders
-    this batch produces, so a replay cannot duplicate rows and other batches
-    stay untouched.
-    """
-    from pyspark.sql import functions as F
-
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col, "batch_id")
-        .parquet(path)
-    )
-
-
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, name: str | None = None) -> StreamingQuery:
     """Process everything available now through ``handler`` and stop.
 

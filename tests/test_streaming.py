@@ -21,11 +21,12 @@ from eventide.streaming import purchases as SP
 from eventide.streaming import users as SU
 
 
-def _split_table(spark, src_root, dst_root, name, column, bounds):
+def _split_table(spark, src_root, dst_root, name, column, bounds, newest_first=False):
     """Copy table ``name`` as one file per range of ``column`` (one micro-batch each)."""
     df = read_table(spark, src_root, name)
     edges = [None, *bounds, None]
-    for lo, hi in zip(edges, edges[1:]):
+    ranges = list(zip(edges, edges[1:]))
+    for lo, hi in reversed(ranges) if newest_first else ranges:
         part = df
         if lo is not None:
             part = part.where(F.col(column) >= lo)
@@ -154,8 +155,8 @@ def test_topic_load_stream_equals_batch_over_several_batches(spark, sf001, work)
     from eventide.streaming import monitors as SM
 
     root = f"{work}/in"
-    # files land in broker-time order, as a topic delivers them
-    _split_table(spark, sf001, root, "event_messages", "msg_time", ["2024-02-01", "2024-03-01"])
+    # the newest messages land first
+    _split_table(spark, sf001, root, "event_messages", "msg_time", ["2024-02-01", "2024-03-01"], newest_first=True)
     out = f"{work}/out"
     SM.run_topic_load(spark, root, out, max_files_per_trigger=1)
     updates = spark.read.parquet(f"{out}/topic_load_updates")
@@ -169,7 +170,7 @@ def test_capture_delay_stream_drops_redeliveries_across_batches(spark, sf001, wo
     from eventide.streaming import monitors as SM
 
     root = f"{work}/in"
-    _split_table(spark, sf001, root, "user_changes", "change_seq", [250, 300])
+    _split_table(spark, sf001, root, "user_changes", "change_seq", [250, 300], newest_first=True)
     changes = read_table(spark, sf001, "user_changes")
     # a later file redelivers the newest messages (whole-row copies)
     newest = changes.where(F.col("change_seq") >= changes.agg(F.max("change_seq")).first()[0] - 20)
@@ -228,8 +229,8 @@ def test_late_event_stream_equals_batch_over_several_batches(spark, sf001, work)
     from eventide.streaming import monitors as SM
 
     root = f"{work}/in"
-    # files land in broker-time order, as a topic delivers them
-    _split_table(spark, sf001, root, "event_messages", "msg_time", ["2024-02-01", "2024-03-01"])
+    # the newest messages land first
+    _split_table(spark, sf001, root, "event_messages", "msg_time", ["2024-02-01", "2024-03-01"], newest_first=True)
     out = f"{work}/out"
     SM.run_late_events(spark, root, out, max_files_per_trigger=1)
     updates = spark.read.parquet(f"{out}/late_event_updates")
