@@ -133,7 +133,7 @@ class Model:
         for t in range(WINDOW):
             now = (self.first if t == 0 else forward[t - 1] @ self.move) * emitted[t]
             forward[t] = now / now.sum(1, keepdims=True)
-        moves, backward = np.zeros((states, states)), np.ones((rows, states))
+        moves, backward = np.zeros((states, states)), np.ones((rows, states), emitted.dtype)
         weight = np.empty_like(emitted)
         for t in range(WINDOW - 1, -1, -1):
             both = forward[t] * backward
@@ -171,6 +171,8 @@ def train(encoded: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> M
 
         def run(batches: Iterator[pa.RecordBatch], model: Model = model) -> Iterator[pa.RecordBatch]:
             counts = np.zeros(size)
+            # single precision is enough for counts, and faster
+            model = Model(*(x.astype(np.float32) for x in (model.first, model.move, model.emit)))
             for batch in batches:
                 flat = np.frombuffer(b"".join(batch["classes"].to_pylist()), np.uint16)
                 for at in range(0, len(flat), WINDOW * 2048):
