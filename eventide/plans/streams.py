@@ -54,7 +54,7 @@ def stream_purchases(spark: SparkSession, root: str) -> DataFrame:
     job = Job(spark, root, "stream_purchases")
     SP.run_purchases(spark, root, job.out)
     wide = P.denormalize(job.table("user_events"), job.product_orders(), job.table("financial_order"), DEFAULT_RUN_TIME)
-    return job.read("purchases", wide.schema)
+    return job.read("purchases", wide.schema).select(*PURCHASE_COLUMNS)
 
 
 def stream_purchase_rollups(spark: SparkSession, root: str) -> DataFrame:
