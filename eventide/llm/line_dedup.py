@@ -7,7 +7,7 @@ is an exact set-similarity self-join:
 
 1. Words are ordered by rarity. Two similar sets must then share a word among
    their first few (the prefix), so only prefixes are joined.
-2. Set sizes, the position of the shared word and a 128-bit parity signature
+2. Set sizes, the position of the shared word and a 64-bit parity signature
    each give an upper bound of the overlap and discard most pairs.
 3. The words of the remaining pairs are compared.
 
@@ -21,16 +21,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.common import let, slot_array, stored, words
+from eventide.llm.common import SPACES, let, slot_array, stored
 
 #: Slots of the table of word frequencies. More slots keep the rarity of words sharper in a
 #: larger corpus; the result does not depend on it.
-FREQUENCY_SLOTS = 1 << 20
+FREQUENCY_BITS = 20
+FREQUENCY_SLOTS = 1 << FREQUENCY_BITS
 #: Bits (in units of 64) of the filter that selects the lines to compare word by word.
 FILTER_SLOTS = 1 << 17
 
 #: Words that more sets have in their prefixes are searched by way of their earliest holders.
-FEW = 64
+FEW = 256
 
 HASH_BITS = 48
 
@@ -51,18 +52,19 @@ def remove_repeated_lines(docs: DataFrame, similarity_percent: int = 80) -> Data
     lines = stored(_line_sets(texts, version, similarity_percent), "line_sets")
 
     place = F.struct("doc_id", "version", "line_no")
-    sets = lines.groupBy("set_id", "n", "odd_low", "odd_high", "prefix").agg(
-        F.min(F.struct("doc_id", "version", "line_no", "line_id")).alias("first")
+    sets = lines.groupBy("set_id", "n", "odd", "prefix").agg(
+        F.min(F.struct("doc_id", "version", "line_no", "line_id")).alias("first"), F.count("*").alias("copies")
     )
     sets = stored(sets, "word_sets")
     matched = _matched_sets(sets, texts, similarity_percent)
 
-    firsts = sets.join(matched, "set_id", "left_anti").select(
-        "set_id", F.struct("first.doc_id", "first.version", "first.line_no").alias("kept")
-    )
+    # of a set with an earlier match no line stays, of any other its first
+    late = F.col("late").isNotNull()
+    repeated = sets.join(matched.withColumn("late", F.lit(True)), "set_id", "left").where(late | (F.col("copies") > 1))
+    kept = F.when(~late, F.struct("first.doc_id", "first.version", "first.line_no"))
     removed = (
         lines.select("set_id", "doc_id", "version", "line_no")
-        .join(firsts, "set_id", "left")
+        .join(repeated.select("set_id", kept.alias("kept")), "set_id")
         .where(~F.col("kept").eqNullSafe(place))
         .groupBy("doc_id", "version")
         .agg(F.collect_set("line_no").alias("removed"))
@@ -88,12 +90,22 @@ def _without(text: Column, removed: Column) -> Column:
     return F.when(removed.isNull(), text).otherwise(let(F.split(text, "\n"), kept))
 
 
+def _line_words(line: Column) -> Column:
+    """The words of a line; only lines with white space other than spaces need the slower pattern."""
+    plain = ~F.contains(line, F.lit("\t")) & ~F.contains(line, F.lit("\v")) & ~F.contains(line, F.lit("\f")) & ~F.contains(line, F.lit("\r"))
+    return F.array_remove(F.when(plain, F.split(line, " ")).otherwise(F.split(line, SPACES)), "")
+
+
 def _line_sets(texts: DataFrame, version: Column, percent: int) -> DataFrame:
     """Every line that has a word: where it stands, and its word set's identity, size, signature and prefix."""
-    slot = F.xxhash64("word").bitwiseAND(F.lit(FREQUENCY_SLOTS - 1))
+
+    def slot(h: Column) -> Column:
+        return F.shiftrightunsigned(h, 64 - FREQUENCY_BITS)
+
+    lines = texts.select("doc_id", version.alias("version"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     seen = (
-        texts.select(F.explode(words(F.col("text"))).alias("word"))
-        .groupBy(slot.alias("slot"))
+        lines.select(F.explode(_line_words(F.col("line"))).alias("word"))
+        .groupBy(slot(F.xxhash64("word")).alias("slot"))
         .count()
         .select("slot", F.floor(2.5 * F.log2(F.col("count") + 1)).alias("value"))
     )
@@ -102,35 +114,29 @@ def _line_sets(texts: DataFrame, version: Column, percent: int) -> DataFrame:
     commonness = F.lit(bytearray(ranks.select(F.array_join(F.transform("slots", F.char), "")).first()[0], "ascii"))
 
     def ranked(h: Column) -> Column:
-        slot = h.bitwiseAND(F.lit(FREQUENCY_SLOTS - 1)).cast("int")
-        rank = F.ascii(F.substring(commonness, slot + 1, 1).cast("string"))
+        rank = F.ascii(F.substring(commonness, slot(h).cast("int") + 1, 1).cast("string"))
         return F.shiftleft(rank.cast("long"), HASH_BITS).bitwiseOR(h.bitwiseAND(F.lit((1 << HASH_BITS) - 1)))
 
-    def odd(shift: int) -> Column:
-        """Bits that an odd number of the set's words fall on, by six bits of their hashes."""
-
-        def flip(bits: Column, token: Column) -> Column:
-            bit = F.shiftright(token, shift).bitwiseAND(F.lit(63)).cast("int")
-            return bits.bitwiseXOR(F.call_function("shiftleft", one, bit))
-
-        return F.aggregate("tokens", F.lit(0).cast("long"), flip)
+    def flip(bits: Column, token: Column) -> Column:
+        """Flip the bit that six bits of a word's hash name; a shift of a long heeds only six."""
+        return bits.bitwiseXOR(F.call_function("shiftleft", one, F.shiftright(token, 33).cast("int")))
 
     one = F.lit(1).cast("long")
-    lines = texts.select("doc_id", version.alias("version"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    hashes = F.array_distinct(F.transform(words(F.col("line")), lambda w: F.xxhash64(w)))
-    tokens = F.sort_array(F.transform(hashes, ranked))
-    lines = lines.select("doc_id", "version", "line_no", F.xxhash64("line").alias("line_id"), tokens.alias("tokens"))
+    hashes = F.array_distinct(F.transform(_line_words(F.col("line")), lambda w: F.xxhash64(w)))
+    # the condition looks at the line, as one on the words would compute them twice
+    lines = lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).select(
+        "doc_id", "version", "line_no", F.xxhash64("line").alias("line_id"), F.sort_array(F.transform(hashes, ranked)).alias("tokens")
+    )
     n = F.size("tokens")
     prefix = F.slice("tokens", 1, n - F.ceil(n * percent / 100).cast("int") + 1)
-    return lines.where(n > 0).select(
+    return lines.select(
         "doc_id",
         "version",
         "line_no",
         "line_id",
         F.xxhash64("tokens").alias("set_id"),
         n.alias("n"),
-        odd(20).alias("odd_low"),
-        odd(26).alias("odd_high"),
+        F.aggregate("tokens", F.lit(0).cast("long"), flip).alias("odd"),
         # a shorter hash only lets in more pairs to compare
         F.transform(prefix, lambda t: t.bitwiseAND(F.lit((1 << 31) - 1)).cast("int")).alias("prefix"),
     )
@@ -138,10 +144,10 @@ def _line_sets(texts: DataFrame, version: Column, percent: int) -> DataFrame:
 
 def _matched_sets(sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """``set_id`` of every word set that is similar to one that occurs earlier."""
-    postings = sets.select("set_id", "n", "odd_low", "odd_high", F.col("first.doc_id").alias("doc"), F.posexplode("prefix").alias("at", "token"))
+    postings = sets.select("set_id", "n", "odd", F.col("first.doc_id").alias("doc"), F.posexplode("prefix").alias("at", "token"))
     crowded = postings.groupBy("token").agg(F.count("*").alias("holders"), F.min("doc").alias("earliest"))
     crowded = stored(crowded.where(F.col("holders") > FEW).select("token", "earliest"), "crowded_words")
-    few = postings.join(crowded, "token", "left_anti")
+    few = postings.drop("doc").join(crowded, "token", "left_anti")
     many = stored(postings.join(crowded, "token"), "crowded_sets")
     heads = many.where(F.col("doc").eqNullSafe(F.col("earliest")))
     pairs = _candidates(few, few, percent).unionAll(_candidates(many, heads, percent)).distinct()
@@ -159,7 +165,7 @@ def _candidates(one: DataFrame, two: DataFrame, percent: int) -> DataFrame:
     needed = F.ceil(total * percent / (100 + percent) - 1e-9)
     # at the first shared word, neither set has more words left than these
     left = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))
-    differing = F.greatest(*[F.bit_count(F.col(f"a.{odd}").bitwiseXOR(F.col(f"b.{odd}"))) for odd in ("odd_low", "odd_high")])
+    differing = F.bit_count(F.col("a.odd").bitwiseXOR(F.col("b.odd")))
     close = (
         (F.col("a.token") == F.col("b.token"))
         & (F.col("a.set_id") < F.col("b.set_id") if one is two else F.col("a.set_id") != F.col("b.set_id"))
@@ -184,7 +190,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int)
     lines = texts.select(F.explode(F.split("text", "\n")).alias("line")).select("line", F.xxhash64("line").alias("line_id"))
     lines = lines.where(marked.bitwiseAND(bit) != 0).dropDuplicates(["line_id"])
     found = wanted.join(lines, F.col("first.line_id") == line_id)
-    found = stored(found.select("set_id", "first", F.array_distinct(words(F.col("line"))).alias("words")), "compared_lines")
+    found = stored(found.select("set_id", "first", F.array_distinct(_line_words(F.col("line"))).alias("words")), "compared_lines")
     common = F.size(F.array_intersect("a.words", "b.words"))
     alike = common * 100 >= (F.size("a.words") + F.size("b.words") - common) * percent
     later = F.when(F.col("a.first") > F.col("b.first"), F.col("one")).otherwise(F.col("two"))
