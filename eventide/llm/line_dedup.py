@@ -18,6 +18,9 @@ found no match are then compared with all others.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,11 +30,13 @@ from eventide.llm.common import SPACES, let, slot_array, stored
 #: larger corpus; the result does not depend on it.
 FREQUENCY_BITS = 20
 FREQUENCY_SLOTS = 1 << FREQUENCY_BITS
-#: Bits (in units of 64) of the filter that selects the lines to compare word by word.
+#: Bits (in units of 64) of the filters that select the lines to compare and the texts to change.
 FILTER_SLOTS = 1 << 17
 
 #: Words that more sets have in their prefixes are searched by way of their earliest holders.
 FEW = 256
+#: A rank grows by this much with every doubling of a word's count.
+RANKS = 2.5
 
 HASH_BITS = 48
 
@@ -69,17 +74,35 @@ def remove_repeated_lines(docs: DataFrame, similarity_percent: int = 80) -> Data
         .groupBy("doc_id", "version")
         .agg(F.collect_set("line_no").alias("removed"))
     )
+    removed = stored(removed.withColumnsRenamed({"doc_id": "removed_doc", "version": "removed_version"}), "removed_lines")
     packed = docs.select(F.struct("*").alias("row"), version.alias("v"))
     same = F.col("row.doc_id").eqNullSafe(F.col("removed_doc")) & (F.col("v") == F.col("removed_version"))
-    removed = removed.withColumnsRenamed({"doc_id": "removed_doc", "version": "removed_version"})
+    # texts that surely keep all lines need no shuffle
+    changed = _may_hold(removed, "removed_version")(F.col("v"))
+    joined = packed.where(changed).join(removed, same, "left").select("row", "removed")
+    whole = packed.where(~changed).select("row", F.lit(None).cast("array<int>").alias("removed"))
     text = F.col("row.text")
-    return packed.join(removed, same, "left").select(
+    return joined.unionAll(whole).select(
         *[_without(text, F.col("removed")).alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns],
         F.when(text.isNull(), 0).otherwise(F.size(F.split(text, "\n"))).cast("long").alias("n_lines"),
         F.when(F.col("removed").isNull(), 0).otherwise(F.size("removed")).cast("long").alias("n_removed"),
     )
 
 
+def _may_hold(keys: DataFrame, key: str) -> Callable[[Column], Column]:
+    """A test of hashes: false only for those that ``keys`` lacks in its hash column ``key``."""
+
+    def slot(h: Column) -> Column:
+        return F.shiftright(h, 6).bitwiseAND(F.lit(FILTER_SLOTS - 1))
+
+    def bit(h: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63)).cast("int"))
+
+    marks = keys.groupBy(slot(F.col(key)).alias("slot")).agg(F.bit_or(bit(F.col(key))).alias("value"))
+    table = slot_array(keys.sparkSession, marks, FILTER_SLOTS, "long").scalar()
+    return lambda h: F.get(table, slot(h).cast("int")).bitwiseAND(bit(h)) != 0
+
+
 def _without(text: Column, removed: Column) -> Column:
     """``text`` without the lines at the positions ``removed``."""
 
@@ -96,6 +119,11 @@ def _line_words(line: Column) -> Column:
     return F.array_remove(F.when(plain, F.split(line, " ")).otherwise(F.split(line, SPACES)), "")
 
 
+def _word_hashes(line: Column) -> Column:
+    """The word set of a line, each word as a 64-bit hash."""
+    return F.array_distinct(F.transform(_line_words(line), lambda w: F.xxhash64(w)))
+
+
 def _line_sets(texts: DataFrame, version: Column, percent: int) -> DataFrame:
     """Every line that has a word: where it stands, and its word set's identity, size, signature and prefix."""
 
@@ -107,7 +135,7 @@ def _line_sets(texts: DataFrame, version: Column, percent: int) -> DataFrame:
         lines.select(F.explode(_line_words(F.col("line"))).alias("word"))
         .groupBy(slot(F.xxhash64("word")).alias("slot"))
         .count()
-        .select("slot", F.floor(2.5 * F.log2(F.col("count") + 1)).alias("value"))
+        .select("slot", F.floor(RANKS * F.log2(F.col("count") + 1)).alias("value"))
     )
     # lambdas take constants but no subqueries, so the table goes in as one ASCII character a slot
     ranks = slot_array(texts.sparkSession, seen, FREQUENCY_SLOTS, "int")
@@ -122,11 +150,15 @@ def _line_sets(texts: DataFrame, version: Column, percent: int) -> DataFrame:
         return bits.bitwiseXOR(F.call_function("shiftleft", one, F.shiftright(token, 33).cast("int")))
 
     one = F.lit(1).cast("long")
-    hashes = F.array_distinct(F.transform(_line_words(F.col("line")), lambda w: F.xxhash64(w)))
     # the condition looks at the line, as one on the words would compute them twice
     lines = lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).select(
-        "doc_id", "version", "line_no", F.xxhash64("line").alias("line_id"), F.sort_array(F.transform(hashes, ranked)).alias("tokens")
+        "doc_id", "version", "line_no", F.xxhash64("line").alias("line_id"), F.sort_array(F.transform(_word_hashes(F.col("line")), ranked)).alias("tokens")
     )
+    def posting(token: Column) -> Column:
+        """A shorter hash, which only lets in more pairs to compare; negative if the word may have many holders."""
+        short = token.bitwiseAND(F.lit((1 << 31) - 1)).cast("int")
+        return F.when(token >= math.floor(RANKS * math.log2(FEW + 2)) << HASH_BITS, F.bitwise_not(short)).otherwise(short)
+
     n = F.size("tokens")
     prefix = F.slice("tokens", 1, n - F.ceil(n * percent / 100).cast("int") + 1)
     return lines.select(
@@ -137,15 +169,14 @@ def _line_sets(texts: DataFrame, version: Column, percent: int) -> DataFrame:
         F.xxhash64("tokens").alias("set_id"),
         n.alias("n"),
         F.aggregate("tokens", F.lit(0).cast("long"), flip).alias("odd"),
-        # a shorter hash only lets in more pairs to compare
-        F.transform(prefix, lambda t: t.bitwiseAND(F.lit((1 << 31) - 1)).cast("int")).alias("prefix"),
+        F.transform(prefix, posting).alias("prefix"),
     )
 
 
 def _matched_sets(sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """``set_id`` of every word set that is similar to one that occurs earlier."""
     postings = sets.select("set_id", "n", "odd", F.col("first.doc_id").alias("doc"), F.posexplode("prefix").alias("at", "token"))
-    crowded = postings.groupBy("token").agg(F.count("*").alias("holders"), F.min("doc").alias("earliest"))
+    crowded = postings.where(F.col("token") < 0).groupBy("token").agg(F.count("*").alias("holders"), F.min("doc").alias("earliest"))
     crowded = stored(crowded.where(F.col("holders") > FEW).select("token", "earliest"), "crowded_words")
     few = postings.drop("doc").join(crowded, "token", "left_anti")
     many = stored(postings.join(crowded, "token"), "crowded_sets")
@@ -182,15 +213,10 @@ def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int)
     paired = pairs.select(F.explode(F.array("one", "two")).alias("set_id")).distinct()
     wanted = stored(sets.select("set_id", "first").join(paired, "set_id", "left_semi"), "candidate_lines")
     line_id = F.col("line_id")
-    slot = F.shiftright(line_id, 6).bitwiseAND(F.lit(FILTER_SLOTS - 1))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), line_id.bitwiseAND(F.lit(63)).cast("int"))
-    marks = wanted.select("first.line_id").groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("value"))
-    marked = F.get(slot_array(texts.sparkSession, marks, FILTER_SLOTS, "long").scalar(), slot.cast("int"))
-
     lines = texts.select(F.explode(F.split("text", "\n")).alias("line")).select("line", F.xxhash64("line").alias("line_id"))
-    lines = lines.where(marked.bitwiseAND(bit) != 0).dropDuplicates(["line_id"])
+    lines = lines.where(_may_hold(wanted.select("first.line_id"), "line_id")(line_id)).dropDuplicates(["line_id"])
     found = wanted.join(lines, F.col("first.line_id") == line_id)
-    found = stored(found.select("set_id", "first", F.array_distinct(_line_words(F.col("line"))).alias("words")), "compared_lines")
+    found = stored(found.select("set_id", "first", _word_hashes(F.col("line")).alias("words")), "compared_lines")
     common = F.size(F.array_intersect("a.words", "b.words"))
     alike = common * 100 >= (F.size("a.words") + F.size("b.words") - common) * percent
     later = F.when(F.col("a.first") > F.col("b.first"), F.col("one")).otherwise(F.col("two"))
