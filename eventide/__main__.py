@@ -14,7 +14,7 @@ import importlib
 
 from eventide.session import build_session
 
-PLAN_MODULES = ("users", "events", "traffic", "purchases", "governance", "quality", "streams")
+PLAN_MODULES = ("users", "customers", "events", "traffic", "purchases", "governance", "quality", "streams")
 
 
 def find_job(name: str):

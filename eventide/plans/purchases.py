@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators import purchases as P
 from eventide.operators import rollups as R
+from eventide.operators.currency import revenue_in_rials
 from eventide.operators.governance import mask_purchases as mask
 from eventide.plans.common import DEFAULT_RUN_TIME, UTC, Job, cached, monthly
 from eventide.schemas import PRODUCTS, PURCHASE_BASE_COLUMNS, PURCHASE_COLUMNS
@@ -113,6 +114,12 @@ def channel_revenue(spark: SparkSession, root: str) -> DataFrame:
     return R.channel_revenue(_settled(Job(spark, root, "channel_revenue")))
 
 
+def currency_normalized_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases and revenue in rials per channel, product and month, foreign payments converted at the rate of the purchase time."""
+    job = Job(spark, root, "currency_normalized_revenue")
+    return revenue_in_rials(_denormalized(job), job.table("currency_rates"))
+
+
 def user_product_spend(spark: SparkSession, root: str) -> DataFrame:
     """Purchases and spend per user and product."""
     return R.user_product_spend(_settled(Job(spark, root, "user_product_spend")))

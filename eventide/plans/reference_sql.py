@@ -660,6 +660,64 @@ SELECT month, product_type, outcome, count(*) AS orders, CAST(sum(price) AS DECI
 FROM o GROUP BY ALL
 """
 
+LATEST_PAYMENTS = """
+latest AS (
+  SELECT * FROM financial_order
+  QUALIFY row_number() OVER (PARTITION BY order_id, user_id ORDER BY load_seq DESC) = 1
+)"""
+
+CURRENCY_NORMALIZED_REVENUE = "WITH" + ORDERS + "," + PURCHASES + f""",
+rates AS (
+  SELECT upper(trim(currency)) AS code, valid_from, rate_to_irr FROM currency_rates WHERE rate_to_irr > 0
+  QUALIFY row_number() OVER (PARTITION BY upper(trim(currency)), valid_from ORDER BY rate_seq DESC) = 1
+),
+converted AS (
+  SELECT p.*, CASE WHEN upper(trim(p.currency)) = 'IRR' THEN CAST(p.net_amount AS DECIMAL(38, 4))
+                   ELSE CAST(p.net_amount * r.rate_to_irr AS DECIMAL(38, 4)) END AS irr
+  FROM purch p ASOF LEFT JOIN rates r ON upper(trim(p.currency)) = r.code AND p.event_time >= r.valid_from
+),
+counted AS (
+  SELECT * FROM converted
+  QUALIFY row_number() OVER (PARTITION BY user_id, session_id, order_id, product_type, event_time
+                             ORDER BY irr DESC NULLS LAST) = 1
+)
+SELECT channel, product_type, {MONTH_OF_EVENT} AS month, count(*) AS purchase_count,
+       count(*) FILTER (WHERE irr IS NULL) AS unconverted_count,
+       CAST(coalesce(sum(irr), 0) AS DECIMAL(38, 4)) AS total_revenue_irr
+FROM counted GROUP BY ALL
+"""
+
+CUSTOMER_PROFILES = "WITH" + DIM + "," + ORDERS + "," + LATEST_PAYMENTS + """,
+ids AS (
+  SELECT user_id FROM dim UNION SELECT user_id FROM user_events
+  UNION SELECT user_id FROM orders_all UNION SELECT user_id FROM financial_order
+),
+ev AS (SELECT user_id, count(*) AS events, max(event_time) AS last_event_time FROM user_events GROUP BY user_id),
+ch AS (
+  SELECT user_id, channel FROM user_events GROUP BY user_id, channel
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, channel) = 1
+),
+od AS (
+  SELECT user_id, count(DISTINCT (product_type, order_id)) AS orders, list_sort(list(DISTINCT product_type)) AS products
+  FROM orders_all GROUP BY user_id
+),
+pd AS (SELECT user_id, sum(net_amount) AS total_paid FROM latest WHERE payment_status = 'paid' GROUP BY user_id)
+SELECT i.user_id, d.signup_date, d.city, d.device_type, coalesce(ev.events, 0) AS events, ev.last_event_time,
+       ch.channel AS main_channel, coalesce(od.orders, 0) AS orders, coalesce(od.products, []) AS products,
+       CAST(coalesce(pd.total_paid, 0) AS DECIMAL(28, 2)) AS total_paid
+FROM ids i LEFT JOIN dim d USING (user_id) LEFT JOIN ev USING (user_id) LEFT JOIN ch USING (user_id)
+LEFT JOIN od USING (user_id) LEFT JOIN pd USING (user_id)
+"""
+
+LAST_TOUCH_ATTRIBUTION = "WITH" + LATEST_PAYMENTS + """
+SELECT p.order_id, p.user_id, p.order_time AS paid_time, p.net_amount, p.currency,
+       e.event_time AS touch_time, e.channel, e.session_id
+FROM latest p LEFT JOIN user_events e ON e.user_id = p.user_id AND e.event_time <= p.order_time
+WHERE p.payment_status = 'paid'
+QUALIFY row_number() OVER (PARTITION BY p.order_id, p.user_id
+                           ORDER BY e.event_time DESC NULLS LAST, e.channel, e.session_id) = 1
+"""
+
 
 def reference_sql() -> dict[str, str]:
     """Reference SQL per job name."""
@@ -703,6 +761,9 @@ def reference_sql() -> dict[str, str]:
         "add_purchase_derived_columns": DENORMALIZE_PURCHASES,
         "channel_revenue": CHANNEL_REVENUE,
         "stream_purchase_rollups": CHANNEL_REVENUE,
+        "currency_normalized_revenue": CURRENCY_NORMALIZED_REVENUE,
+        "customer_profiles": CUSTOMER_PROFILES,
+        "last_touch_attribution": LAST_TOUCH_ATTRIBUTION,
         "user_product_spend": USER_PRODUCT_SPEND,
         "company_revenue_monthly": COMPANY_REVENUE_MONTHLY,
         "payment_status_breakdown": PAYMENT_STATUS_BREAKDOWN,

@@ -122,6 +122,15 @@ QUERY_LOG = T.StructType(
     ]
 )
 
+CURRENCY_RATES = T.StructType(
+    [
+        T.StructField("rate_seq", T.LongType()),
+        T.StructField("currency", T.StringType()),
+        T.StructField("valid_from", T.TimestampType()),
+        T.StructField("rate_to_irr", DEC),
+    ]
+)
+
 # Product names in the order the four product tables are declared.
 PRODUCTS = ("third", "body", "medical", "fire")
 
@@ -137,6 +146,7 @@ TABLES: dict[str, T.StructType] = {
     "fire_order": PRODUCT_ORDER,
     "financial_order": FINANCIAL_ORDER,
     "query_log": QUERY_LOG,
+    "currency_rates": CURRENCY_RATES,
 }
 
 # Decoded event as the event topic carries it (no event_type).

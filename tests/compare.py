@@ -12,7 +12,7 @@ import pandas as pd
 
 INPUT_TABLES = (
     "user_profiles", "user_upload", "user_changes", "event_messages", "user_events",
-    "third_order", "body_order", "medical_order", "fire_order", "financial_order", "query_log",
+    "third_order", "body_order", "medical_order", "fire_order", "financial_order", "query_log", "currency_rates",
 )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from eventide.plans import events, governance, purchases, quality, streams, traffic, users
+from eventide.plans import customers, events, governance, purchases, quality, streams, traffic, users
 from eventide.plans.reference_sql import reference_sql
 
 from .compare import assert_same
@@ -53,6 +53,9 @@ JOBS = {
     "denormalize_fire": purchases.denormalize_fire,
     "channel_revenue": purchases.channel_revenue,
     "stream_purchase_rollups": streams.stream_purchase_rollups,
+    "currency_normalized_revenue": purchases.currency_normalized_revenue,
+    "customer_profiles": customers.customer_profiles,
+    "last_touch_attribution": customers.last_touch_attribution,
     "user_product_spend": purchases.user_product_spend,
     "company_revenue_monthly": purchases.company_revenue_monthly,
     "payment_status_breakdown": purchases.payment_status_breakdown,
