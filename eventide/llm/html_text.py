@@ -14,7 +14,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -27,7 +27,8 @@ TRAINING_PAGES = 200
 
 _NAME = r"[a-zA-Z][a-zA-Z0-9:-]*"
 _TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<(/?)({_NAME})((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>|<[!?/][^>]*+>", re.S)
-_ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=>"'/]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
+_WORD_ENDS = re.compile("[^a-zA-Z0-9]+|(?<=[a-z])(?=[A-Z])")
 
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base col embed hr input link meta param source track".split())
@@ -42,6 +43,10 @@ _CONTENT_NAMES = frozenset("article content main post entry story body text".spl
 _OTHER_NAMES = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments consent cookie cookies discussion disqus footer form header login menu modal nav navbar navigation newsletter notice popup promo promoted related replies reply search share sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that say how an element is laid out, not what it holds: an "ad-box" is an ad.
+_LAYOUT_NAMES = frozenset("area articles bar block body bottom box button buttons col column container content group icons inner item items left link links list main media message outer panel posts primary results right row secondary section slot stories text top unit widgets wrap wrapper".split())
+#: What a class is about after these words is not what its element is.
+_ABOUT = frozenset("has no with without".split())
 
 #: What training starts from, and stays close to where pages say nothing: the weight of each sign of content.
 PRIOR = {
@@ -49,6 +54,7 @@ PRIOR = {
     "other tag": -16.0,
     "content name": 6.0,
     "other name": -16.0,
+    "other id": -4.0,
     "root": 0.0,
     "text": -0.5,
     "length": 2.0,
@@ -59,6 +65,7 @@ PRIOR = {
 #: Elements that hold the whole page say nothing about their children.
 _WHOLE = frozenset(("", "html", "body"))
 _OTHER = frozenset(("other tag", "other name"))
+_CONTENT = frozenset(("content tag", "content name"))
 
 
 @dataclass
@@ -71,6 +78,14 @@ class Node:
     known: bool = False
 
 
+def _names_other(token: str) -> bool:
+    """Whether a class, role or id names something else than content, by its last word that isn't about layout."""
+    words = [w.lower() for w in _WORD_ENDS.split(token) if w]
+    while len(words) > 1 and (words[-1] in _LAYOUT_NAMES or not words[-1].isalpha()):
+        words.pop()
+    return bool(words) and words[-1] in _OTHER_NAMES and words[0] not in _ABOUT
+
+
 @lru_cache(maxsize=20_000)
 def _element_signs(tag: str, attributes: str) -> dict[str, float]:
     signs = {}
@@ -78,14 +93,27 @@ def _element_signs(tag: str, attributes: str) -> dict[str, float]:
         signs["content tag"] = 1.0
     if tag in _OTHER_TAGS:
         signs["other tag"] = 1.0
-    names = {n for _, value in _ATTRIBUTE.findall(attributes) for n in re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", value).lower())}
-    if names & _OTHER_NAMES:
+    values = {name.lower(): value.strip("\"'").split() for name, value in reversed(_ATTRIBUTE.findall(attributes))}
+    kinds, ids = values.get("class", []) + values.get("role", []), values.get("id", [])
+    if any(map(_names_other, kinds)):
         signs["other name"] = 1.0
-    elif names & _CONTENT_NAMES:
+        return signs
+    if any(map(_names_other, ids)):
+        signs["other id"] = 1.0
+        ids = []
+    if any(w.lower() in _CONTENT_NAMES for token in kinds + ids for w in _WORD_ENDS.split(token)):
         signs["content name"] = 1.0
     return signs
 
 
+def _signs_within(tag: str, attributes: str, above: Iterable[Node]) -> dict[str, float]:
+    """An element's signs. In content an id is an anchor: a heading "Search" has the id "search"."""
+    signs = _element_signs(tag, attributes)
+    if "other id" in signs and any(not _CONTENT.isdisjoint(n.signs) for n in above):
+        return {k: v for k, v in signs.items() if k != "other id"}
+    return signs
+
+
 def parse(page: str) -> list[Node]:
     """The page's block elements and runs of text; parents come before their children."""
     nodes = [Node(-1, "", {"root": 1.0})]
@@ -146,7 +174,7 @@ def parse(page: str) -> list[Node]:
             close(*_ENDS[name])
         if name not in _VOID:
             known = name in _CONTENT_TAGS and all(_OTHER.isdisjoint(nodes[i].signs) for i in open_)
-            nodes.append(Node(open_[-1], name, _element_signs(name, attributes), known=known))
+            nodes.append(Node(open_[-1], name, _signs_within(name, attributes, (nodes[i] for i in open_)), known=known))
             open_.append(len(nodes) - 1)
     if at < len(page):
         add_text(page[at:])

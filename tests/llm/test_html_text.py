@@ -40,6 +40,20 @@ def test_layouts(wrapper):
     assert Model().main_text(PAGE.replace("MAIN", wrapper.format(BODY))) == "Title\nFirst bold part & a link.\nNext\nOne\nTwo\nLast."
 
 
+@pytest.mark.parametrize("wrapper", ["<article>{}</article>", '<main><div>{}</div></main>', '<div class="post-content">{}</div>'])
+def test_anchors_in_an_article_are_content(wrapper):
+    body = """<h2 id="market-share"><a href="#market-share">Market share</a></h2><p id="c1ad">It grew.</p>
+<section id="search"><h3>Search</h3><p data-id="ad" title="x class=ad">Engines differ.</p></section><p class="x1ad9 has-comments">Last.</p>
+<div class="ad-box">Buy this.</div><div class="share-links">Tell all your friends about it.</div>"""
+    assert Model().main_text(PAGE.replace("MAIN", wrapper.format(body))) == "Market share\nIt grew.\nSearch\nEngines differ.\nLast."
+
+
+def test_an_id_alone_does_not_outweigh_long_text():
+    text = "Engines for finding things have long been a part of how people use the web, and they differ in what they show. " * 2
+    page = f'<body><section id="search"><p>{text}</p><p>{text}</p><p>{text}</p></section><div id="footer"><p>About us</p></div>'
+    assert Model().main_text(page) == "\n".join([text.strip()] * 3)
+
+
 def test_articles_of_all_pages_are_extracted(spark, sf01):
     pages = spark.read.parquet(f"{sf01}/pages.parquet")
     got = {r.page_id: r.text for r in extract(pages, train(pages)).collect()}
