@@ -31,8 +31,14 @@ _ATTRIBUTE = re.compile(r"""([^\s=>"'/]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""
 _WORD_ENDS = re.compile("[^a-zA-Z0-9]+|(?<=[a-z])(?=[A-Z])")
 
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
+#: Formulas are part of the sentence they stand in.
+_INLINE |= frozenset(
+    "math annotation annotation-xml maction maligngroup malignmark menclose merror mfenced mfrac mi mlabeledtr mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split()
+)
+#: Inline elements that keep what stands before and after them apart.
+_APART = frozenset("br mspace mtd".split())
 _VOID = frozenset("area base col embed hr input link meta param source track".split())
-_UNSEEN = frozenset("script style template noscript svg math title textarea select iframe object canvas".split())
+_UNSEEN = frozenset("script style template noscript svg title textarea select iframe object canvas".split())
 _CLOSES_P = frozenset("address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
 #: An element of the first kind ends an open one of the second, up to the third.
 _ENDS = {t: (frozenset(e.split()), frozenset(u.split())) for t, e, u in [("li", "li", "ul ol menu"), ("dt", "dt dd", "dl"), ("dd", "dt dd", "dl"), ("tr", "tr td th", "table"), ("td", "td th", "tr table"), ("th", "td th", "tr table")]}
@@ -155,7 +161,7 @@ def parse(page: str) -> list[Node]:
         if name in _INLINE:
             if name == "a":
                 in_link = not slash
-            elif name == "br":
+            elif name in _APART:
                 run.append(" ")
             continue
         if name in _UNSEEN:

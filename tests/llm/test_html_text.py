@@ -48,6 +48,13 @@ def test_anchors_in_an_article_are_content(wrapper):
     assert Model().main_text(PAGE.replace("MAIN", wrapper.format(body))) == "Market share\nIt grew.\nSearch\nEngines differ.\nLast."
 
 
+def test_formulas_stay_in_their_sentence():
+    formula = "<math display='inline'><semantics><mrow><mi>E</mi><mo>=</mo><mi>m</mi><msup><mi>c</mi><mn>2</mn></msup></mrow></semantics></math>"
+    table = "<math><mtable><mtr><mtd><mn>1</mn></mtd><mtd><mn>0</mn></mtd></mtr></mtable></math>"
+    page = f"<article><p>Energy is {formula}, as is known.</p><p>The row {table} is a unit.</p></article>"
+    assert Model().main_text(page) == "Energy is E=mc2, as is known.\nThe row 1 0 is a unit."
+
+
 def test_an_id_alone_does_not_outweigh_long_text():
     text = "Engines for finding things have long been a part of how people use the web, and they differ in what they show. " * 2
     page = f'<body><section id="search"><p>{text}</p><p>{text}</p><p>{text}</p></section><div id="footer"><p>About us</p></div>'
