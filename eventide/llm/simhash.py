@@ -21,6 +21,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from eventide.llm.components import connected_components
 
@@ -47,14 +48,16 @@ def fingerprint(text: bytes, shingle: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (the 64 bits as a signed long) of every row; a null text counts as empty."""
+    """All columns but ``text``, and ``fingerprint`` (the 64 bits as a signed long), of every row; a null text counts as empty."""
+    kept = docs.drop("text").schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.fromiter((fingerprint(t.as_py() or b"", shingle) for t in batch["text"]), np.uint64, len(batch))
-            yield pa.record_batch([batch["doc_id"], pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
+            yield pa.record_batch([*(batch[c] for c in kept.names), pa.array(found.view(np.int64))], [*kept.names, "fingerprint"])
 
-    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(run, "doc_id long, fingerprint long")
+    schema = StructType([*kept, StructField("fingerprint", LongType())])
+    return docs.withColumn("text", F.col("text").cast("binary")).mapInArrow(run, schema)
 
 
 def within_radius(queries: np.ndarray, stored: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
@@ -165,6 +168,13 @@ def link_fingerprints(distinct: DataFrame, radius: int) -> DataFrame:
     return keyed.repartition(*by).sortWithinPartitions(*by).mapInArrow(run, "a long, b long")
 
 
+def _with_roots(distinct: DataFrame, radius: int) -> DataFrame:
+    """``distinct``, which has each ``fingerprint`` once, with the ``root`` of each one's component."""
+    roots = connected_components(link_fingerprints(distinct.select("fingerprint"), radius))
+    root = F.coalesce("root", "fingerprint").alias("root")
+    return distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(*distinct.columns, root)
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` for every row of ``docs``.
 
@@ -173,11 +183,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
     fingerprint zero and link like any other; a component whose ids are all
     null has a null ``component_id``.
     """
-    rows = fingerprints(docs, shingle).checkpoint()
-    distinct = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    roots = connected_components(link_fingerprints(distinct.select("fingerprint"), radius))
-    root = F.coalesce("root", "fingerprint")
-    rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select("fingerprint", "first", root.alias("root"))
+    rows = fingerprints(docs.select("doc_id", "text"), shingle).checkpoint()
+    rooted = _with_roots(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), radius)
     components = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     ids = rooted.join(components, "root").select("fingerprint", "component_id")
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
@@ -185,14 +192,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
-    """``docs`` without the documents that are near duplicates of one with a smaller ``doc_id``.
+    """One row of ``docs`` for each component of near duplicates: that of the smallest ``doc_id``.
 
-    Of rows that repeat a ``doc_id`` one stays. Rows without a ``doc_id`` stay
-    only if nothing else is like them, one for each component.
+    Rows without a ``doc_id`` come after all others. Which texts are alike
+    decides alone, so different texts stay even if they share a ``doc_id`` or have none.
     """
-    found = near_duplicates(docs, shingle, radius)
-    kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    packed = docs.select(F.col("doc_id").alias("doc_id"), F.struct("*").alias("row"))
-    kept = kept.select(F.col("doc_id").alias("kept_id"))
-    one = packed.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id"])
-    return one.select("row.*")
+    digest = F.md5(F.coalesce("text", F.lit("")))
+    rows = fingerprints(docs.select("doc_id", digest.alias("digest"), "text"), shingle).checkpoint()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")).alias("first")
+    rooted = _with_roots(rows.groupBy("fingerprint").agg(first), radius)
+    kept = rooted.groupBy("root").agg(F.min("first").alias("first")).select(F.col("first.doc_id").alias("kept_id"), F.col("first.digest").alias("kept_digest"))
+    packed = docs.select(F.col("doc_id").alias("id"), digest.alias("digest"), F.struct("*").alias("row"))
+    same = F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("digest") == F.col("kept_digest"))
+    return packed.join(kept, same, "left_semi").dropDuplicates(["id", "digest"]).select("row.*")

@@ -73,6 +73,13 @@ def test_documents_with_odd_rows(spark):
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 2, 3, 4, 8]
 
 
+def test_one_row_stays_for_each_component(spark):
+    rows = [(None, "red green blue"), (None, "one two three"), (None, "One two three"), (None, "north south east"), (7, "spring summer autumn"), (7, "iron copper tin"), (7, "Iron copper tin"), (6, "north south east"), (None, None)]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got = sorted(((r.doc_id or 0, (r.text or "").lower()) for r in kept))
+    assert got == [(0, ""), (0, "one two three"), (0, "red green blue"), (6, "north south east"), (7, "iron copper tin"), (7, "spring summer autumn")]
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(empty).collect() == [] and keep_one_of_each(empty).collect() == []
