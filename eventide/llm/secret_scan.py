@@ -1,11 +1,12 @@
 """Finding credentials in text, and telling live-looking ones from copied examples.
 
-Assignments to secret-like names, access key ids and long hexadecimal strings
-are always reported. Other strings that mix letters and digits like a generated
-token are only candidates: an example in a tutorial looks the same as a key in
-use. What separates them is who has them. Examples are copied by many; a live
-credential belongs to one owner. So candidates are counted over the whole
-corpus by distinct repositories and owners, and reported only if owner-specific.
+Assignments to secret-like names, access key ids, long hexadecimal strings and
+other strings that mix letters and digits like a generated token are found by
+patterns. An example in a tutorial looks the same as a key in use. What
+separates them is who has them: examples are copied by many; a live credential
+belongs to one owner. So generated-looking strings are counted over the whole
+corpus by distinct repositories and owners, and each span says whether its
+secret is widely copied. Copies of a whole text don't make its secrets so.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from eventide.llm.common import stored
 
 @dataclass(frozen=True)
 class Kind:
-    """A kind of match: its pattern, and the least length of the match or of its second group."""
+    """A kind of match: its pattern, the group that is the secret (0 for the whole match), and the secret's least length."""
 
     name: str
     pattern: str
@@ -36,10 +37,10 @@ KINDS = (
 )
 #: Strings of 20 or more characters with an upper-case and a lower-case letter and two digits.
 CANDIDATE = Kind("generated", r"(?<![A-Za-z0-9+/_=-])(?=[a-z0-9+/_=-]*+[A-Z])(?=[A-Z0-9+/_=-]*+[a-z])(?=(?:[A-Za-z+/_=-]*+[0-9]){2})[A-Za-z0-9+/_=-]{20,}", 20)
-#: Owners and repositories beyond which a string counts as widely copied.
-MAX_OWNERS, MAX_REPOSITORIES = 1, 3
+#: Repositories beyond which a secret counts as widely copied even if one owner has them all.
+MAX_REPOSITORIES = 3
 
-_SPAN = "struct<start:bigint,`rank`:int,kind:string,`end`:bigint,value:string>"
+_SPAN = "struct<start:bigint,`rank`:int,kind:string,`end`:bigint,value:string,secret:string>"
 
 
 def _matches(text: Column, kind: Kind, rank: int) -> Column:
@@ -57,8 +58,11 @@ def _matches(text: Column, kind: Kind, rank: int) -> Column:
     def add(state: Column, piece: Column) -> Column:
         begin = state["at"] + piece["gap"]
         end = begin + F.length(piece["value"])
-        long_enough = F.length(F.regexp_extract(piece["value"], kind.pattern, kind.group)) >= kind.least
-        span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"), end.alias("end"), piece["value"].alias("value"))
+        secret = F.regexp_extract(piece["value"], kind.pattern, kind.group)
+        long_enough = F.length(secret) >= kind.least
+        span = F.struct(
+            begin.alias("start"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"), end.alias("end"), piece["value"].alias("value"), F.sha2(secret, 256).alias("secret")
+        )
         spans = F.when(long_enough, F.concat(F.coalesce(state["spans"], F.array().cast(f"array<{_SPAN}>")), F.array(span))).otherwise(state["spans"])
         return F.struct(end.alias("at"), spans.alias("spans"))
 
@@ -67,11 +71,28 @@ def _matches(text: Column, kind: Kind, rank: int) -> Column:
     return F.when(text.rlike(kind.pattern), spans).otherwise(none)
 
 
+def _copied(seen: DataFrame) -> DataFrame:
+    """Each ``secret`` that more owners or repositories have than a live credential would.
+
+    ``seen`` has ``secret``, ``digest`` (of the text), ``owner`` and ``repository``.
+    Each text counts once, however many have it: owners only count beyond
+    one if no single owner has all texts with the secret.
+    """
+    seen = seen.distinct()
+    texts = seen.groupBy("secret", "digest").agg(F.min("repository").alias("repository"))
+    by_repository = texts.groupBy("secret", "repository").agg(F.count("*").alias("texts"))
+    total = by_repository.groupBy("secret").agg(F.count("*").alias("repositories"), F.sum("texts").alias("texts"))
+    by_owner = seen.select("secret", "digest", "owner").distinct().groupBy("secret", "owner").agg(F.count("*").alias("own"))
+    most = by_owner.groupBy("secret").agg(F.max("own").alias("own"))
+    return total.join(most, "secret").where((F.col("own") < F.col("texts")) | (F.col("repositories") > MAX_REPOSITORIES)).select("secret")
+
+
 def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id") -> DataFrame:
     """``doc_id`` and ``spans`` of every row, in the order of their starts.
 
-    A span has ``start`` and ``end`` (code points, end exclusive), ``kind`` and
-    the matched ``value``. ``owner`` and ``repository`` name the columns that say
+    A span has ``start`` and ``end`` (code points, end exclusive), ``kind``, the
+    matched ``value``, the SHA-256 digest of its ``secret`` and whether that is
+    widely ``copied``. ``owner`` and ``repository`` name the columns that say
     whose a document is and what it belongs to; nulls count as one unknown
     owner. A null text has no spans. Repeated rows return as often as they occur.
     """
@@ -81,46 +102,51 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
         F.col("doc_id"),
         F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
         F.coalesce(F.col(repository).cast("string"), F.lit("")).alias("repository"),
+        F.md5(text).alias("digest"),
         fixed.alias("fixed"),
         _matches(text, CANDIDATE, len(KINDS)).alias("candidates"),
     )
-    # candidates inside a reported span would only repeat it
+    # candidates inside another span would only repeat it
     apart = F.filter(
         "candidates", lambda c: ~F.exists("fixed", lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))
     )
-    scanned = stored(scanned.withColumn("candidates", apart), "secret_candidates")
-
-    value = F.sha2(F.col("candidate.value"), 256)
-    seen = scanned.select("owner", "repository", F.explode("candidates").alias("candidate")).select("owner", "repository", value.alias("hash"))
-    by_owner = seen.distinct().groupBy("hash", "owner").agg(F.count("*").alias("repositories"))
-    spread = by_owner.groupBy("hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
-    copied = spread.where((F.col("owners") > MAX_OWNERS) | (F.col("repositories") > MAX_REPOSITORIES)).select("hash")
-
-    live = (
-        scanned.where(F.size("candidates") > 0)
-        .select("doc_id", "owner", "repository", "candidates", F.explode("candidates").alias("candidate"))
-        .withColumn("hash", value)
-        .join(copied, "hash", "left_anti")
-        .groupBy("doc_id", "owner", "repository", "candidates")
-        .agg(F.collect_set("candidate").alias("live"))
-    )
-    plain = scanned.where(F.size("candidates") == 0).select("doc_id", "fixed")
-    keys = ["doc_id", "owner", "repository", "candidates"]
-    same = [F.col(f"s.{k}").eqNullSafe(F.col(f"l.{k}")) for k in keys]
-    mixed = scanned.where(F.size("candidates") > 0).alias("s").join(live.alias("l"), same, "left")
-    none = F.array().cast(f"array<{_SPAN}>")
-    mixed = mixed.select(F.col("s.doc_id"), F.concat("s.fixed", F.coalesce("l.live", none)).alias("fixed"))
-    return plain.unionAll(mixed).select("doc_id", F.sort_array("fixed").alias("spans"))
+    spans = F.sort_array(F.concat("fixed", apart)).alias("spans")
+    scanned = stored(scanned.select("doc_id", "owner", "repository", "digest", spans), "secret_spans")
+
+    held = scanned.select("doc_id", "digest", "owner", "repository", F.explode(F.array_distinct(F.filter("spans", lambda s: s["rank"] >= len(KINDS)).getField("secret"))).alias("secret"))
+    copied = held.join(_copied(held.drop("doc_id")), "secret").groupBy("doc_id", "digest").agg(F.collect_set("secret").alias("copied"))
+    copied = copied.select(F.col("doc_id").alias("id"), F.col("digest").alias("of"), "copied")
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("of"))
+    judged = F.transform("spans", lambda s: s.withField("copied", F.coalesce(F.array_contains("copied", s["secret"]), F.lit(False))))
+    return scanned.join(copied, same, "left").select("doc_id", judged.alias("spans"))
 
 
 def secret_digests(found: DataFrame) -> DataFrame:
-    """``find_secrets``' rows as counts per kind, a SHA-256 digest of the always reported spans, and all spans as text."""
+    """``find_secrets``' rows as counts, a digest and lists of spans.
+
+    Counts are per kind, and of all spans by whether their secret is widely
+    copied. ``base_sha256`` is a SHA-256 digest of all spans but generated-looking
+    strings. ``spans`` lists those and the generated-looking strings that aren't
+    copied, ``copied_spans`` every copied span of any kind.
+    """
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    def count(kind: str) -> Column:
-        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    def count(spans: Column, name: str) -> Column:
+        return F.size(spans).cast("long").alias(name)
+
+    def of_kind(kind: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"] == kind)
 
     fixed = F.filter("spans", lambda s: s["rank"] < len(KINDS))
-    return found.select("doc_id", *[count(k.name) for k in KINDS], F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    copied = F.filter("spans", lambda s: s["copied"])
+    return found.select(
+        "doc_id",
+        *[count(of_kind(k.name), f"n_{k.name}") for k in KINDS],
+        F.sha2(listed(fixed), 256).alias("base_sha256"),
+        listed(F.filter("spans", lambda s: (s["rank"] < len(KINDS)) | ~s["copied"])).alias("spans"),
+        count(copied, "n_copied"),
+        count(F.filter("spans", lambda s: ~s["copied"]), "n_live"),
+        listed(copied).alias("copied_spans"),
+    )
