@@ -4,7 +4,7 @@ Assignments to secret-like names, access key ids, long hexadecimal strings and
 other strings that mix letters and digits like a generated token are found by
 patterns. An example in a tutorial looks the same as a key in use. What
 separates them is who has them: examples are copied by many; a live credential
-belongs to one owner. So generated-looking strings are counted over the whole
+belongs to one owner. So the secrets of all spans are counted over the whole
 corpus by distinct repositories and owners, and each span says whether its
 secret is widely copied. Copies of a whole text don't make its secrets so.
 """
@@ -113,7 +113,7 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
     spans = F.sort_array(F.concat("fixed", apart)).alias("spans")
     scanned = stored(scanned.select("doc_id", "owner", "repository", "digest", spans), "secret_spans")
 
-    held = scanned.select("doc_id", "digest", "owner", "repository", F.explode(F.array_distinct(F.filter("spans", lambda s: s["rank"] >= len(KINDS)).getField("secret"))).alias("secret"))
+    held = scanned.select("doc_id", "digest", "owner", "repository", F.explode(F.array_distinct(F.col("spans.secret"))).alias("secret"))
     copied = held.join(_copied(held.drop("doc_id")), "secret").groupBy("doc_id", "digest").agg(F.collect_set("secret").alias("copied"))
     copied = copied.select(F.col("doc_id").alias("id"), F.col("digest").alias("of"), "copied")
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("of"))
