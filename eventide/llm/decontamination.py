@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.llm.common import stored
+
 #: Items are indexed in parts of at most so many words; passages are two parts long and start every part.
 PART = 64
 #: Postings in a block that shares one maximum weight.
@@ -41,29 +43,49 @@ def _shingles(words: list[bytes], size: int = SHINGLE) -> set[tuple[bytes, ...]]
     return set(zip(*(words[i:] for i in range(size))))
 
 
+def _split_item(text: str | None) -> tuple[list[bytes], list[bytes], list[Counter]]:
+    """An item's question, its answer, and the word counts of its parts."""
+    question, _, answer = (text or "").rstrip().rpartition("\n")
+    question, answer = plain_words(question), plain_words(answer)
+    if not question:
+        question, answer = answer, []
+    words = question + answer
+    count = -(-len(words) // PART)
+    return question, answer, [Counter(words[len(words) * i // count : len(words) * (i + 1) // count]) for i in range(count)]
+
+
+def _count_parts(parts: Iterable[Counter]) -> Counter:
+    """How many parts hold each word; the empty word stands for all parts, and None for all their words."""
+    holders = Counter()
+    for part in parts:
+        holders.update(part.keys())
+        holders[b""] += 1
+        holders[None] += part.total()
+    return holders
+
+
 class Index:
-    """BM25 inverted index of benchmark items with block maxima."""
+    """BM25 inverted index of benchmark items with block maxima.
 
-    def __init__(self, items: Iterable[tuple[int, str]], threshold: float, k1: float = 1.2, b: float = 0.75):
+    ``holders`` are the counts of ``_count_parts`` over the whole benchmark if
+    ``items`` are only some of it.
+    """
+
+    def __init__(self, items: Iterable[tuple[int, str]], threshold: float, k1: float = 1.2, b: float = 0.75, holders: dict | None = None):
         self.threshold = threshold
         self.items, self.owner, parts = [], [], []
         for item_id, text in items:
-            question, _, answer = (text or "").rstrip().rpartition("\n")
-            question, answer = plain_words(question), plain_words(answer)
-            if not question:
-                question, answer = answer, []
-            words = question + answer
-            if words:
-                count = -(-len(words) // PART)
-                parts += [Counter(words[len(words) * i // count : len(words) * (i + 1) // count]) for i in range(count)]
-                self.owner += [len(self.items)] * count
+            question, answer, own = _split_item(text)
+            if own:
+                parts += own
+                self.owner += [len(self.items)] * len(own)
                 self.items.append((item_id, question, answer))
-        holders = Counter(w for p in parts for w in p)
-        mean = sum(p.total() for p in parts) / max(1, len(parts))
+        holders = holders or _count_parts(parts)
+        count, mean = holders.get(b"", 0), holders.get(None, 0) / max(1, holders.get(b"", 0))
         lists: dict[bytes, list[tuple[int, float]]] = defaultdict(list)
         for i, part in enumerate(parts):
             norm = k1 * (1 - b + b * part.total() / mean)
-            weight = {w: math.log(1 + (len(parts) - holders[w] + 0.5) / (holders[w] + 0.5)) * n * (k1 + 1) / (n + norm) for w, n in part.items()}
+            weight = {w: math.log(1 + (count - holders[w] + 0.5) / (holders[w] + 0.5)) * n * (k1 + 1) / (n + norm) for w, n in part.items()}
             total = sum(weight.values())
             for word, value in weight.items():
                 lists[word].append((i, value / total))
@@ -186,6 +208,22 @@ class Index:
                 yield row, item_id, score, hits[0] / sizes[0], hits[1] / sizes[1] if sizes[1] else None
 
 
+def _count_benchmark(items: DataFrame) -> DataFrame:
+    """``word``, ``parts`` and ``shards``: ``_count_parts`` of all items, and the shards that have each word."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            by_shard = defaultdict(list)
+            for shard, text in zip(batch["shard"].to_pylist(), batch["text"].to_pylist()):
+                by_shard[shard] += _split_item(text)[2]
+            for shard, parts in by_shard.items():
+                words, counts = zip(*_count_parts(parts).items()) if parts else ((), ())
+                yield pa.record_batch([pa.array([shard] * len(words), pa.int64()), pa.array(words, pa.binary()), pa.array(counts, pa.int64())], ["shard", "word", "parts"])
+
+    counted = items.select("shard", "text").mapInArrow(run, "shard long, word binary, parts long")
+    return counted.groupBy("word").agg(F.sum("parts").alias("parts"), F.collect_set("shard").alias("shards"))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6, overlap: float = 0.8) -> DataFrame:
     """Benchmark items that documents contain: ``doc_id``, ``item_id``, ``score``, ``question_overlap``, ``answer_overlap``.
 
@@ -198,10 +236,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6, ov
     items = benchmark.select("item_id", "text").where(F.col("text").isNotNull())
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     shards = 1 + size // (INDEX_WORDS * 6)
+    items = items.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(shards)).cast("long"))
+    # a word is as rare, and a part as long, as in the whole benchmark, whichever index has it
+    counted = stored(_count_benchmark(items), "benchmark_words") if shards > 1 else None
 
     def search(shard: int) -> DataFrame:
-        own = items.where(F.pmod(F.xxhash64("text"), F.lit(shards)) == shard).collect()
-        index = docs.sparkSession.sparkContext.broadcast(Index(sorted(map(tuple, own), key=str), threshold))
+        own = items.where(F.col("shard") == shard).select("item_id", "text").collect()
+        holders = None
+        if counted is not None:
+            known = counted.where(F.array_contains("shards", F.lit(shard).cast("long"))).collect()
+            holders = {None if r.word is None else bytes(r.word): r.parts for r in known}
+        index = docs.sparkSession.sparkContext.broadcast(Index(sorted(map(tuple, own), key=str), threshold, holders=holders))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from eventide.llm import decontamination
 from eventide.llm.decontamination import Index, find_leaks, without_leaks
 
 
@@ -52,6 +53,22 @@ def test_planted_items_are_found_and_others_left(spark):
     assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(str(d) for d, _ in clean)
 
 
+def test_scores_do_not_depend_on_the_number_of_indexes(spark, monkeypatch):
+    rng = random.Random(5)
+    words = [f"w{int(rng.paretovariate(0.7))}" for _ in range(4000)]
+    items = [(i, " ".join(rng.choices(words, k=rng.randint(20, 60)))) for i in range(60)]
+    docs = [(i, "start " + " ".join(text.split()[: rng.randint(12, 50)]) + " end") for i, text in items]
+    frames = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+
+    def found():
+        return {(r.doc_id, r.item_id): round(r.score, 9) for r in find_leaks(*frames, overlap=0.5).collect()}
+
+    whole = found()
+    assert any(score < 0.99 for score in whole.values())
+    monkeypatch.setattr(decontamination, "INDEX_WORDS", 400)
+    assert found() == whole
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, "some text")], "item_id long, text string")
