@@ -20,6 +20,7 @@ from eventide.llm.line_quality import Model, in_fold, quality, train
 from eventide.llm.quality_rules import judge
 from eventide.llm.secret_scan import find_secrets, secret_digests
 from eventide.llm.sentencepiece_codec import token_digests, tokenize
+from eventide.llm.shingle_join import similar_documents
 from eventide.llm.simhash import near_duplicates
 
 #: Documents that score less are of low quality.
@@ -65,6 +66,11 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicates(read(spark, root, "documents"), shingle=3, radius=2)
 
 
+def documents_of_similar_shingles(spark: SparkSession, root: str) -> DataFrame:
+    """Shingle count of every document, and the component of those that have nine tenths of their shingles in common."""
+    return similar_documents(read(spark, root, "documents"))
+
+
 def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line, and how many were removed."""
     docs = read(spark, root, "documents").select("doc_id", "text")
