@@ -13,20 +13,20 @@ Few shingles suffice to lose nothing:
 2. Of these, each drops all but the rarest that still guarantee a common subset.
    Passages that many documents repeat are dropped here.
 
-Groups of near copies aren't compared in pairs. At each key, sets first meet only
-the lowest and the highest set. What that links is one component, and the second
-round compares only sets of different components.
+Groups of near copies don't become pairs of all with all. Among the sets that share
+a key, signatures tell the nearest ones, and only a tree of these is compared in
+full. What that links is one component, and a second round compares only what
+is still apart.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.common import stored
@@ -34,9 +34,12 @@ from eventide.llm.components import connected_components
 
 #: Longs of a set's signature, which has the parity of the shingles at each bit.
 SIGNATURE = 8
-#: Cost of one more key against that of comparing two sets that share one.
-KEY_COST = 4
-#: Shingles that a head has beyond twice those that may differ.
+SIGNATURES = [f"s{i}" for i in range(SIGNATURE)]
+#: Cost of writing, shuffling and sorting one more key, in comparisons of two sets.
+KEY_COST = 100
+#: Sets of one key that meet in a task; larger keys are cut into pairs of parts.
+PART = 4096
+#: Common shingles of two heads beyond half the number of those that may differ.
 SPARE = 4
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -61,7 +64,7 @@ def shingle_hashes(text: bytes, shingle: int = 3) -> np.ndarray:
 def common_in_heads(n: int, percent: int) -> int:
     """How many common shingles the heads of two similar sets have at least if the smaller has ``n``."""
     least = -(-n * percent // 100)
-    return min(least, n - least + SPARE)
+    return min(least, (n - least) // 2 + SPARE)
 
 
 def head_size(n: int, percent: int) -> int:
@@ -76,7 +79,6 @@ def _signature(tokens: np.ndarray) -> np.ndarray:
 
 def _hashed(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Identity, size, head and signature of every row's set; ``sure`` is what heads of similar sets have in common."""
-    bits = [f"s{i}" for i in range(SIGNATURE)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,21 +90,105 @@ def _hashed(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
             heads = pa.array([s[: head_size(len(s), percent)] for s in sets], pa.list_(pa.int64()))
             signatures = np.array([_signature(s) for s in sets]).reshape(-1, SIGNATURE).T
             values = [batch["doc_id"], batch["version"], pa.array(np.array(ids, np.uint64).view(np.int64)), pa.array(n, pa.int64()), pa.array(sure, pa.int64()), heads]
-            yield pa.record_batch([*values, *map(pa.array, np.ascontiguousarray(signatures))], ["doc_id", "version", "set_id", "n", "sure", "head", *bits])
+            yield pa.record_batch([*values, *map(pa.array, np.ascontiguousarray(signatures))], ["doc_id", "version", "set_id", "n", "sure", "head", *SIGNATURES])
 
     given = docs.select("doc_id", F.xxhash64("text").alias("version"), F.col("text").cast("binary").alias("text"))
     kind = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, version long, set_id long, n long, sure long, head array<long>, "
-    return given.mapInArrow(run, kind + ", ".join(f"{b} long" for b in bits))
+    return given.mapInArrow(run, kind + ", ".join(f"{s} long" for s in SIGNATURES))
 
 
-def _close(a: str, b: str, percent: int) -> Column:
-    """Whether sizes and signatures allow two sets to be similar; each differing shingle flips one bit at most."""
-    one, two = ((lambda c, side=side: F.col(f"{side}.{c}")) for side in (a, b))
-    total = one("n") + two("n")
-    differing = reduce(Column.__add__, (F.bit_count(one(f"s{i}").bitwiseXOR(two(f"s{i}"))) for i in range(SIGNATURE)))
-    needed = F.expr(f"({a}.n + {b}.n) * {percent} + {99 + percent}").cast("long")
-    needed = F.floor(needed / (100 + percent))
-    return (F.least(one("n"), two("n")) * 100 >= F.greatest(one("n"), two("n")) * percent) & (differing <= total - 2 * needed)
+def _close(one: tuple[np.ndarray, np.ndarray], two: tuple[np.ndarray, np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """How far signatures differ, and whether sizes and signatures allow similar sets; both sides are (sizes, signatures).
+
+    Each shingle that only one set has flips one bit at most.
+    """
+    total = one[0] + two[0]
+    needed = -(-total * percent // (100 + percent))
+    differing = np.bitwise_count((one[1] ^ two[1]).astype(np.uint64)).sum(-1, dtype=np.int64)
+    sizes = np.minimum(one[0], two[0]) * 100 >= np.maximum(one[0], two[0]) * percent
+    return differing, sizes & (differing <= total - 2 * needed)
+
+
+def nearest_links(n: np.ndarray, signatures: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """A forest of the closest pairs that spans all sets which pairs of close ones connect (by Prim's method)."""
+    left = np.arange(len(n))
+    distance, parent = np.full(len(n), 1 << 30), np.full(len(n), -1)
+    links = []
+    while len(left):
+        at = distance[left].argmin()
+        node, left = left[at], np.delete(left, at)
+        if parent[node] >= 0:
+            links.append((node, parent[node]))
+        differing, close = _close((n[node], signatures[node]), (n[left], signatures[left]), percent)
+        nearer = left[close & (differing < distance[left])]
+        distance[nearer], parent[nearer] = differing[close & (differing < distance[left])], node
+    return links
+
+
+def open_links(n: np.ndarray, signatures: np.ndarray, roots: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """All close pairs of sets of different components."""
+    values, sizes = np.unique(roots, return_counts=True)
+    main = values[sizes.argmax()]
+    links = []
+    for node in np.flatnonzero(roots != main):
+        others = np.flatnonzero((roots != roots[node]) & ((roots == main) | (np.arange(len(n)) < node)))
+        links += [(node, other) for other in others[_close((n[node], signatures[node]), (n[others], signatures[others]), percent)[1]]]
+    return links
+
+
+def _candidates(keys: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``set_id``, ``other`` of close sets that share a key: the nearest ones, or all of different roots if ``keys`` has a ``root``.
+
+    Keys with more than ``PART`` sets are cut into parts, and each two of them meet in a task.
+    """
+    shared = keys.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
+    parts = F.ceil(F.col("holders") / PART).cast("int")
+    mine, other = F.pmod(F.hash("set_id"), parts), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other")
+    cut = keys.join(shared, "key").select(*keys.columns, mine.alias("mine"), other)
+    cut = cut.withColumns({"low": F.least("mine", "other"), "high": F.greatest("mine", "other")}).drop("mine", "other")
+    by = ["key", "low", "high"]
+    columns = [*by, "set_id", "n", *SIGNATURES, *(["root"] if "root" in keys.columns else [])]
+
+    def pairs(rows: np.ndarray) -> pa.RecordBatch:
+        """The pairs of whole groups, given as rows of ``columns``."""
+        n, signatures = rows[:, 4], rows[:, 5 : 5 + SIGNATURE]
+        starts = np.concatenate([[0], np.flatnonzero((rows[1:, :3] != rows[:-1, :3]).any(1)) + 1, [len(rows)]])
+        sizes = np.diff(starts)
+        two = starts[:-1][sizes == 2]
+        close = _close((n[two], signatures[two]), (n[two + 1], signatures[two + 1]), percent)[1]
+        if "root" in columns:
+            close &= rows[two, -1] != rows[two + 1, -1]
+        found = [np.column_stack([two, two + 1])[close]]
+        for at, size in zip(starts[:-1][sizes > 2], sizes[sizes > 2]):
+            group = slice(at, at + size)
+            if "root" not in columns:
+                links = nearest_links(n[group], signatures[group], percent)
+            else:
+                links = open_links(n[group], signatures[group], rows[group, -1], percent)
+            if links:
+                found.append(np.array(links) + at)
+        ids = rows[:, 3][np.concatenate(found)]
+        ids = np.unique(np.sort(ids, axis=1), axis=0)
+        return pa.record_batch([pa.array(np.ascontiguousarray(c)) for c in ids.T], ["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            rows = np.column_stack([batch[c].to_numpy() for c in columns])
+            if not len(rows):
+                continue
+            start = np.flatnonzero((rows[:, :3] != rows[-1, :3]).any(1))
+            cut = start[-1] + 1 if len(start) else 0
+            if held and (cut or (held[-1][-1, :3] != rows[0, :3]).any()):
+                yield pairs(np.concatenate([*held, rows[:cut]]))
+                held = []
+            elif cut:
+                yield pairs(rows[:cut])
+            held.append(rows[cut:])
+        if held:
+            yield pairs(np.concatenate(held))
+
+    return cut.select(columns).repartition(*by).sortWithinPartitions(*by).mapInArrow(run, "a long, b long").distinct()
 
 
 def _keys(sets: DataFrame, percent: int) -> DataFrame:
@@ -111,9 +197,9 @@ def _keys(sets: DataFrame, percent: int) -> DataFrame:
     held = heads.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
     # a shingle of one set only is rarest of all, takes a place in the prefix and finds nothing
     common = heads.join(held, "token").groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct("holders", "token"))).alias("common"))
-    alone = F.size("head") - F.size("common")
-    prefix = lambda size: F.slice("common", 1, F.greatest(F.lit(0), F.size("head") - F.col("sure").cast("int") + size - alone))
-    ranked = stored(sets.join(common, "set_id").select("*", prefix(1).alias("single"), prefix(2).alias("double")).drop("head", "common", "sure"), "rare_shingles")
+    prefix = lambda size: F.slice("common", 1, F.greatest(F.lit(0), F.size("common") - F.col("sure").cast("int") + size))
+    ranked = sets.drop("head").join(common, "set_id").select("*", prefix(1).alias("single"), prefix(2).alias("double"))
+    ranked = stored(ranked.drop("common", "sure").where(F.size("double") > 0), "rare_shingles")
 
     band = F.floor(F.log(F.col("n").cast("double")) * 10).alias("band")
     subsets = F.size("double") * (F.size("double") - 1) / 2
@@ -163,39 +249,24 @@ def similar_documents(docs: DataFrame, shingle: int = 3, similarity_percent: int
 
 def _links(sets: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Pairs ``a``, ``b`` of similar sets that connect all sets which similar pairs connect."""
-    signed = ["set_id", "n", *[f"s{i}" for i in range(SIGNATURE)]]
-    keys = _keys(sets.drop("doc_id", "version"), percent).select("key", *signed)
-    ends = keys.groupBy("key").agg(F.min(F.struct(*signed)).alias("low"), F.max(F.struct(*signed)).alias("high")).where("low.set_id < high.set_id")
-    met = keys.alias("k").join(ends.alias("e"), "key")
-    near = lambda end: F.when((F.col("k.set_id") != F.col(f"{end}.set_id")) & _close("k", end, percent), F.col(f"{end}.set_id")).alias(f"near_{end}")
-    shared = stored(met.select("key", *[F.col(f"k.{c}") for c in signed], near("low"), near("high")), "shared_keys")
-    whole = stored(_whole_sets(shared, sets, docs, shingle), "compared_sets")
-
-    chosen = shared.groupBy("set_id").agg(F.min("near_low").alias("low"), F.max("near_high").alias("high"))
-    pairs = chosen.select("set_id", F.explode(F.array_compact(F.array("low", "high"))).alias("other"))
-    first = _similar(pairs, whole, percent).checkpoint()
-
-    roots = connected_components(first)
-    placed = shared.join(roots, F.col("set_id") == F.col("node"), "left").select("key", *signed, F.coalesce("root", "set_id").alias("root"))
-    main = placed.groupBy("key", "root").agg(F.count("*").alias("n_sets")).groupBy("key").agg(
-        F.max_by("root", F.struct("n_sets", "root")).alias("main"), F.count("*").alias("roots")
-    )
-    placed = stored(placed.join(main.where("roots > 1"), "key"), "open_keys")
-    a, b = placed.where("root != main").alias("a"), placed.alias("b")
-    once = (F.col("b.root") == F.col("b.main")) | (F.col("a.set_id") < F.col("b.set_id"))
-    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.root") != F.col("b.root")) & once & _close("a", "b", percent))
-    return first.unionAll(_similar(pairs.select("a.set_id", F.col("b.set_id").alias("other")), whole, percent))
-
-
-def _whole_sets(shared: DataFrame, sets: DataFrame, docs: DataFrame, shingle: int) -> DataFrame:
-    """All shingles of the sets that share a key with another, read again from one text of each."""
+    keys = stored(_keys(sets.drop("doc_id", "version"), percent), "shared_keys")
+    near = _candidates(keys, percent).checkpoint()
+    linked = _similar(near, _whole_sets(near, sets, docs, shingle), percent).checkpoint()
+    roots = connected_components(linked)
+    placed = keys.join(roots, F.col("set_id") == F.col("node"), "left").select(*keys.columns, F.coalesce("root", "set_id").alias("root"))
+    rest = _candidates(placed, percent).join(near, ["a", "b"], "left_anti").checkpoint()
+    return linked.unionAll(_similar(rest, _whole_sets(rest, sets, docs, shingle), percent))
+
+
+def _whole_sets(pairs: DataFrame, sets: DataFrame, docs: DataFrame, shingle: int) -> DataFrame:
+    """All shingles of the sets in ``pairs``, read again from one text of each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes = [shingle_hashes(t.as_py(), shingle) for t in batch["text"]]
             yield pa.record_batch([batch["set_id"], pa.array(hashes, pa.list_(pa.int64()))], ["set_id", "tokens"])
 
-    paired = shared.select("set_id").distinct()
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     wanted = sets.select("set_id", "doc_id", "version").join(paired, "set_id", "left_semi")
     texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("v"), F.col("text").cast("binary").alias("text"))
     found = texts.join(wanted, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("v") == F.col("version")))
@@ -203,8 +274,8 @@ def _whole_sets(shared: DataFrame, sets: DataFrame, docs: DataFrame, shingle: in
 
 
 def _similar(pairs: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (``set_id``, ``other``) that are as similar as asked, as ``a`` and ``b``."""
-    pairs = pairs.select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct()
+    """The ``pairs`` (``a``, ``b``) of sets that are as similar as asked."""
+    whole = stored(whole, "compared_sets")
     one, two = (whole.select(F.col("set_id").alias(f"id_{s}"), F.col("tokens").alias(f"tokens_{s}")) for s in "ab")
     both = pairs.join(one, F.col("a") == F.col("id_a")).join(two, F.col("b") == F.col("id_b"))
     common = F.size(F.array_intersect("tokens_a", "tokens_b"))

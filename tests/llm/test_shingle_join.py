@@ -53,9 +53,10 @@ def near_copies(rng: random.Random, families: int) -> list[str]:
     return texts
 
 
-@pytest.mark.parametrize("percent, key_cost", [(90, 4), (90, 1e9), (75, 0)])
-def test_equals_all_pairs(spark, monkeypatch, percent, key_cost):
+@pytest.mark.parametrize("percent, key_cost, part", [(90, 100, 4096), (75, 0, 3)])
+def test_equals_all_pairs(spark, monkeypatch, percent, key_cost, part):
     monkeypatch.setattr(shingle_join, "KEY_COST", key_cost)
+    monkeypatch.setattr(shingle_join, "PART", part)
     rng = random.Random(percent + 1)
     texts = near_copies(rng, 60) + [None, "", " \n\t", "one", "ONE", "one two", "One  two\n", "a " * 50, "A " * 70, "long " + "x" * 100_000]
     rows = [(i, t, "given") for i, t in enumerate(texts)]
