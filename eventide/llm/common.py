@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from eventide.session import run_dir
 
 #: White space as all operators here understand it: space, tab and the ASCII line and page breaks.
 SPACES = r"[\x20\x09-\x0D]+"
+#: Bits (in units of 64) of the filters that select rows by a hash before a join.
+FILTER_SLOTS = 1 << 17
 
 
 def words(text: Column) -> Column:
@@ -42,3 +46,17 @@ def slot_array(spark: SparkSession, entries: DataFrame, size: int, kind: str) ->
     one_each = full.groupBy("slot").agg(F.bit_or("value").alias("value"))
     pairs = F.sort_array(F.collect_list(F.struct("slot", "value")))
     return one_each.agg(pairs.alias("pairs")).select(F.transform("pairs", lambda p: p["value"]).alias("slots"))
+
+
+def may_hold(keys: DataFrame, key: str) -> Callable[[Column], Column]:
+    """A test of hashes: false only for those that ``keys`` lacks in its hash column ``key``."""
+
+    def slot(h: Column) -> Column:
+        return F.shiftright(h, 6).bitwiseAND(F.lit(FILTER_SLOTS - 1))
+
+    def bit(h: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63)).cast("int"))
+
+    marks = keys.groupBy(slot(F.col(key)).alias("slot")).agg(F.bit_or(bit(F.col(key))).alias("value"))
+    table = slot_array(keys.sparkSession, marks, FILTER_SLOTS, "long").scalar()
+    return lambda h: F.get(table, slot(h).cast("int")).bitwiseAND(bit(h)) != 0

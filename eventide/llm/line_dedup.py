@@ -19,19 +19,16 @@ found no match are then compared with all others.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.common import SPACES, let, slot_array, stored
+from eventide.llm.common import SPACES, let, may_hold, slot_array, stored
 
 #: Slots of the table of word frequencies. More slots keep the rarity of words sharper in a
 #: larger corpus; the result does not depend on it.
 FREQUENCY_BITS = 20
 FREQUENCY_SLOTS = 1 << FREQUENCY_BITS
-#: Bits (in units of 64) of the filters that select the lines to compare and the texts to change.
-FILTER_SLOTS = 1 << 17
 
 #: Words that more sets have in their prefixes are searched by way of their earliest holders.
 FEW = 256
@@ -78,7 +75,7 @@ def remove_repeated_lines(docs: DataFrame, similarity_percent: int = 80) -> Data
     packed = docs.select(F.struct("*").alias("row"), version.alias("v"))
     same = F.col("row.doc_id").eqNullSafe(F.col("removed_doc")) & (F.col("v") == F.col("removed_version"))
     # texts that surely keep all lines need no shuffle
-    changed = _may_hold(removed, "removed_version")(F.col("v"))
+    changed = may_hold(removed, "removed_version")(F.col("v"))
     joined = packed.where(changed).join(removed, same, "left").select("row", "removed")
     whole = packed.where(~changed).select("row", F.lit(None).cast("array<int>").alias("removed"))
     text = F.col("row.text")
@@ -89,20 +86,6 @@ def remove_repeated_lines(docs: DataFrame, similarity_percent: int = 80) -> Data
     )
 
 
-def _may_hold(keys: DataFrame, key: str) -> Callable[[Column], Column]:
-    """A test of hashes: false only for those that ``keys`` lacks in its hash column ``key``."""
-
-    def slot(h: Column) -> Column:
-        return F.shiftright(h, 6).bitwiseAND(F.lit(FILTER_SLOTS - 1))
-
-    def bit(h: Column) -> Column:
-        return F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63)).cast("int"))
-
-    marks = keys.groupBy(slot(F.col(key)).alias("slot")).agg(F.bit_or(bit(F.col(key))).alias("value"))
-    table = slot_array(keys.sparkSession, marks, FILTER_SLOTS, "long").scalar()
-    return lambda h: F.get(table, slot(h).cast("int")).bitwiseAND(bit(h)) != 0
-
-
 def _without(text: Column, removed: Column) -> Column:
     """``text`` without the lines at the positions ``removed``."""
 
@@ -214,7 +197,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int)
     wanted = stored(sets.select("set_id", "first").join(paired, "set_id", "left_semi"), "candidate_lines")
     line_id = F.col("line_id")
     lines = texts.select(F.explode(F.split("text", "\n")).alias("line")).select("line", F.xxhash64("line").alias("line_id"))
-    lines = lines.where(_may_hold(wanted.select("first.line_id"), "line_id")(line_id)).dropDuplicates(["line_id"])
+    lines = lines.where(may_hold(wanted.select("first.line_id"), "line_id")(line_id)).dropDuplicates(["line_id"])
     found = wanted.join(lines, F.col("first.line_id") == line_id)
     found = stored(found.select("set_id", "first", _word_hashes(F.col("line")).alias("words")), "compared_lines")
     common = F.size(F.array_intersect("a.words", "b.words"))

@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.common import stored
+from eventide.llm.common import may_hold, stored
 from eventide.llm.components import connected_components
 
 #: Longs of a set's signature, which has the parity of the shingles at each bit.
@@ -267,8 +267,9 @@ def _whole_sets(pairs: DataFrame, sets: DataFrame, docs: DataFrame, shingle: int
             yield pa.record_batch([batch["set_id"], pa.array(hashes, pa.list_(pa.int64()))], ["set_id", "tokens"])
 
     paired = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    wanted = sets.select("set_id", "doc_id", "version").join(paired, "set_id", "left_semi")
+    wanted = stored(sets.select("set_id", "doc_id", "version").join(paired, "set_id", "left_semi"), "wanted_sets")
     texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("v"), F.col("text").cast("binary").alias("text"))
+    texts = texts.where(may_hold(wanted.where("version is not null"), "version")(F.col("v")))
     found = texts.join(wanted, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("v") == F.col("version")))
     return found.select("set_id", "text").mapInArrow(run, "set_id long, tokens array<long>").dropDuplicates(["set_id"])
 
