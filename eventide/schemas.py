@@ -194,5 +194,15 @@ PURCHASE_BASE_COLUMNS = (
 )
 PURCHASE_COLUMNS = PURCHASE_BASE_COLUMNS + ("revenue_per_unit", "is_high_value")
 
+_PURCHASE_TYPES = {f.name: f.dataType for f in [*USER_EVENTS.fields, *PRODUCT_ORDER.fields, *FINANCIAL_ORDER.fields]} | {
+    "product_price": DEC,
+    "product_discount_percentage": T.LongType(),
+    "product_discount_amount": DEC,
+    "created_at": T.TimestampType(),
+    "revenue_per_unit": DEC,
+    "is_high_value": T.IntegerType(),
+}
+PURCHASES = T.StructType([T.StructField(c, _PURCHASE_TYPES.get(c, T.StringType())) for c in PURCHASE_COLUMNS])
+
 # Key of one purchase row: one purchase event matched to one order of one product.
 PURCHASE_KEY = ("user_id", "session_id", "order_id", "product_type", "event_time")
