@@ -31,6 +31,29 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Stores tables like ``stored``, and removes them at the end of a ``with`` block.
+
+    What is to outlast the block has to be stored elsewhere within it.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.path = run_dir(spark, "scratch")
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def stored(self, df: DataFrame, name: str) -> DataFrame:
+        path = f"{self.path}/{name}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def __exit__(self, *_) -> None:
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once, however often ``body`` uses it inside lambdas."""
     return F.get(F.transform(F.array(value), body), F.lit(0))

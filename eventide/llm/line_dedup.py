@@ -23,7 +23,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.common import SPACES, let, may_hold, slot_array, stored
+from eventide.llm.common import SPACES, Scratch, let, may_hold, slot_array, stored
 
 #: Slots of the table of word frequencies. More slots keep the rarity of words sharper in a
 #: larger corpus; the result does not depend on it.
@@ -51,27 +51,8 @@ def remove_repeated_lines(docs: DataFrame, similarity_percent: int = 80) -> Data
     docs = docs.drop("n_lines", "n_removed")
     version = F.xxhash64("text")
     texts = docs.select("doc_id", "text").where(F.col("text").isNotNull())
-    lines = stored(_line_sets(texts, version, similarity_percent), "line_sets")
-
-    place = F.struct("doc_id", "version", "line_no")
-    sets = lines.groupBy("set_id", "n", "odd", "prefix").agg(
-        F.min(F.struct("doc_id", "version", "line_no", "line_id")).alias("first"), F.count("*").alias("copies")
-    )
-    sets = stored(sets, "word_sets")
-    matched = _matched_sets(sets, texts, similarity_percent)
-
-    # of a set with an earlier match no line stays, of any other its first
-    late = F.col("late").isNotNull()
-    repeated = sets.join(matched.withColumn("late", F.lit(True)), "set_id", "left").where(late | (F.col("copies") > 1))
-    kept = F.when(~late, F.struct("first.doc_id", "first.version", "first.line_no"))
-    removed = (
-        lines.select("set_id", "doc_id", "version", "line_no")
-        .join(repeated.select("set_id", kept.alias("kept")), "set_id")
-        .where(~F.col("kept").eqNullSafe(place))
-        .groupBy("doc_id", "version")
-        .agg(F.collect_set("line_no").alias("removed"))
-    )
-    removed = stored(removed.withColumnsRenamed({"doc_id": "removed_doc", "version": "removed_version"}), "removed_lines")
+    with Scratch(docs.sparkSession) as scratch:
+        removed = stored(_removed_lines(texts, version, similarity_percent, scratch), "removed_lines")
     packed = docs.select(F.struct("*").alias("row"), version.alias("v"))
     same = F.col("row.doc_id").eqNullSafe(F.col("removed_doc")) & (F.col("v") == F.col("removed_version"))
     # texts that surely keep all lines need no shuffle
@@ -86,6 +67,26 @@ def remove_repeated_lines(docs: DataFrame, similarity_percent: int = 80) -> Data
     )
 
 
+def _removed_lines(texts: DataFrame, version: Column, percent: int, scratch: Scratch) -> DataFrame:
+    """The positions of all repeated lines, for each document that has any."""
+    lines = scratch.stored(_line_sets(texts, version, percent), "line_sets")
+    place = F.struct("doc_id", "version", "line_no")
+    sets = lines.groupBy("set_id", "n", "odd", "prefix").agg(
+        F.min(place).alias("first"), F.count("*").alias("copies")
+    )
+    sets = scratch.stored(sets, "word_sets")
+    matched = _matched_sets(sets, texts, percent, scratch)
+
+    # of a set with an earlier match no line stays, of any other its first
+    late = F.col("late").isNotNull()
+    repeated = sets.select("set_id", "first", "copies").join(matched.withColumn("late", F.lit(True)), "set_id", "left").where(late | (F.col("copies") > 1))
+    kept = F.when(~late, F.col("first"))
+    repeated = scratch.stored(repeated.select("set_id", kept.alias("kept")), "repeated_sets")
+    again = lines.select("set_id", "doc_id", "version", "line_no").where(may_hold(repeated, "set_id")(F.col("set_id")))
+    removed = again.join(repeated, "set_id").where(~F.col("kept").eqNullSafe(place)).groupBy("doc_id", "version").agg(F.collect_set("line_no").alias("removed"))
+    return removed.withColumnsRenamed({"doc_id": "removed_doc", "version": "removed_version"})
+
+
 def _without(text: Column, removed: Column) -> Column:
     """``text`` without the lines at the positions ``removed``."""
 
@@ -135,7 +136,7 @@ def _line_sets(texts: DataFrame, version: Column, percent: int) -> DataFrame:
     one = F.lit(1).cast("long")
     # the condition looks at the line, as one on the words would compute them twice
     lines = lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).select(
-        "doc_id", "version", "line_no", F.xxhash64("line").alias("line_id"), F.sort_array(F.transform(_word_hashes(F.col("line")), ranked)).alias("tokens")
+        "doc_id", "version", "line_no", F.sort_array(F.transform(_word_hashes(F.col("line")), ranked)).alias("tokens")
     )
     def posting(token: Column) -> Column:
         """A shorter hash, which only lets in more pairs to compare; negative if the word may have many holders."""
@@ -148,7 +149,6 @@ def _line_sets(texts: DataFrame, version: Column, percent: int) -> DataFrame:
         "doc_id",
         "version",
         "line_no",
-        "line_id",
         F.xxhash64("tokens").alias("set_id"),
         n.alias("n"),
         F.aggregate("tokens", F.lit(0).cast("long"), flip).alias("odd"),
@@ -156,20 +156,26 @@ def _line_sets(texts: DataFrame, version: Column, percent: int) -> DataFrame:
     )
 
 
-def _matched_sets(sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _matched_sets(sets: DataFrame, texts: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """``set_id`` of every word set that is similar to one that occurs earlier."""
     postings = sets.select("set_id", "n", "odd", F.col("first.doc_id").alias("doc"), F.posexplode("prefix").alias("at", "token"))
+    # a word that only one set holds finds nothing
+    shared = postings.groupBy("token").count().where("count > 1").select(F.xxhash64("token").alias("word"))
+    postings = postings.where(may_hold(shared, "word")(F.xxhash64("token")))
     crowded = postings.where(F.col("token") < 0).groupBy("token").agg(F.count("*").alias("holders"), F.min("doc").alias("earliest"))
-    crowded = stored(crowded.where(F.col("holders") > FEW).select("token", "earliest"), "crowded_words")
+    crowded = scratch.stored(crowded.where(F.col("holders") > FEW).select("token", "earliest"), "crowded_words")
     few = postings.drop("doc").join(crowded, "token", "left_anti")
-    many = stored(postings.join(crowded, "token"), "crowded_sets")
+    many = scratch.stored(postings.join(crowded, "token"), "crowded_sets")
     heads = many.where(F.col("doc").eqNullSafe(F.col("earliest")))
-    pairs = _candidates(few, few, percent).unionAll(_candidates(many, heads, percent)).distinct()
-    matched = stored(_similar(pairs, sets, texts, percent), "matched_sets")
+    with Scratch(sets.sparkSession) as first:
+        pairs = _candidates(few, few, percent).unionAll(_candidates(many, heads, percent)).distinct()
+        matched = scratch.stored(_similar(pairs, sets, texts, percent, first), "matched_sets")
     if many.isEmpty():
         return matched
     rest = many.join(matched, "set_id", "left_anti")
-    return matched.unionAll(_similar(_candidates(rest, many, percent).distinct(), sets, texts, percent)).distinct()
+    with Scratch(sets.sparkSession) as second:
+        found = _similar(_candidates(rest, many, percent).distinct(), sets, texts, percent, second)
+        return scratch.stored(matched.unionAll(found).distinct(), "all_matched_sets")
 
 
 def _candidates(one: DataFrame, two: DataFrame, percent: int) -> DataFrame:
@@ -190,16 +196,17 @@ def _candidates(one: DataFrame, two: DataFrame, percent: int) -> DataFrame:
     return a.join(b, close).select(F.least("a.set_id", "b.set_id").alias("one"), F.greatest("a.set_id", "b.set_id").alias("two"))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """``set_id`` of the later one of each pair whose lines are as similar as asked, comparing their words."""
-    pairs = stored(pairs, "candidate_pairs")
+    pairs = scratch.stored(pairs, "candidate_pairs")
     paired = pairs.select(F.explode(F.array("one", "two")).alias("set_id")).distinct()
-    wanted = stored(sets.select("set_id", "first").join(paired, "set_id", "left_semi"), "candidate_lines")
-    line_id = F.col("line_id")
-    lines = texts.select(F.explode(F.split("text", "\n")).alias("line")).select("line", F.xxhash64("line").alias("line_id"))
-    lines = lines.where(may_hold(wanted.select("first.line_id"), "line_id")(line_id)).dropDuplicates(["line_id"])
-    found = wanted.join(lines, F.col("first.line_id") == line_id)
-    found = stored(found.select("set_id", "first", _word_hashes(F.col("line")).alias("words")), "compared_lines")
+    # of each set, only the line at its first place is read again
+    spot = F.xxhash64("first.doc_id", "first.version", "first.line_no").alias("spot")
+    wanted = scratch.stored(sets.select("set_id", "first", spot).join(paired, "set_id", "left_semi"), "candidate_lines")
+    lines = texts.select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    lines = lines.select("line", F.xxhash64("doc_id", "version", "line_no").alias("spot")).where(may_hold(wanted, "spot")(F.col("spot")))
+    found = wanted.join(lines, "spot").select("set_id", "first", _word_hashes(F.col("line")).alias("words"))
+    found = scratch.stored(found, "compared_lines")
     common = F.size(F.array_intersect("a.words", "b.words"))
     alike = common * 100 >= (F.size("a.words") + F.size("b.words") - common) * percent
     later = F.when(F.col("a.first") > F.col("b.first"), F.col("one")).otherwise(F.col("two"))

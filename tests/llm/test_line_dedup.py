@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
+from eventide.llm import line_dedup
 from eventide.llm.line_dedup import remove_repeated_lines
 
 SCHEMA = "doc_id long, text string, removed string"
@@ -25,7 +28,9 @@ def plain(docs: dict[int, str]) -> dict[int, str]:
     return out
 
 
-def test_matches_all_pairs_on_generated_lines(spark):
+@pytest.mark.parametrize("few", [256, 3])
+def test_matches_all_pairs_on_generated_lines(spark, monkeypatch, few):
+    monkeypatch.setattr(line_dedup, "FEW", few)
     rng = random.Random(5)
     vocabulary = [f"w{i}" for i in range(300)]
     bases = [rng.sample(vocabulary, rng.randint(1, 40)) for _ in range(60)]
