@@ -57,12 +57,25 @@ def text_part(text: Column) -> Column:
     return F.from_json(F.lit("{}"), PART).withField("kind", F.lit("text")).withField("text", text)
 
 
-def _visit(part: Column) -> Column:
-    """A part's text in the content: its placeholder, or its own text escaped."""
-    shown = escape(F.coalesce(part["text"], F.lit("")))
-    for kind, attachment in ATTACHMENTS.items():
-        shown = F.when(part["kind"] == kind, F.lit(attachment.placeholder)).otherwise(shown)
-    return shown
+def _content(parts: Column) -> Column:
+    """The content that the parts make up: placeholders, and the texts between them escaped.
+
+    Neighbouring texts are escaped as one, as a control string may begin in one and end in the next.
+    """
+    placeholder = F.lit(None).cast("string")
+
+    def visit(content: Column, part: Column) -> Column:
+        shown = placeholder
+        for kind, attachment in ATTACHMENTS.items():
+            shown = F.when(part["kind"] == kind, F.lit(attachment.placeholder)).otherwise(shown)
+        text = F.concat(content["text"], F.coalesce(part["text"], F.lit("")))
+        return F.struct(
+            F.when(shown.isNull(), content["done"]).otherwise(F.concat(content["done"], escape(content["text"]), shown)).alias("done"),
+            F.when(shown.isNull(), text).otherwise("").alias("text"),
+        )
+
+    nothing = F.struct(F.lit("").alias("done"), F.lit("").alias("text"))
+    return F.aggregate(parts, nothing, visit, lambda content: F.concat(content["done"], escape(content["text"])))
 
 
 def _reference(turn: Column, part: Column) -> Column:
@@ -90,7 +103,7 @@ def format_conversations(messages: DataFrame, learned_role: str = "assistant") -
         F.struct(
             "turn",
             F.concat(F.lit(START), F.replace(escape(role), F.lit("\n"), F.lit(NEW_LINE)), F.lit("\n")).alias("head"),
-            F.array_join(F.transform(parts, _visit), "").alias("content"),
+            _content(parts).alias("content"),
             (role == learned_role).alias("learned"),
             F.transform(attached, lambda p: _reference(F.col("turn"), p)).alias("attachments"),
         ).alias("turn"),

@@ -24,9 +24,13 @@ from pyspark.sql import functions as F
 
 #: Pages that training reads at most.
 TRAINING_PAGES = 200
+#: Characters from which on a page is left out of training, which bounds what the driver holds.
+LONGEST = 100_000
 
 _NAME = r"[a-zA-Z][a-zA-Z0-9:-]*"
-_TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<(/?)({_NAME})((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>|<[!?/][^>]*+>", re.S)
+_TOKEN = re.compile(rf"<!--(?:-?>|.*?(?:--!?>|\Z))|<(/?)({_NAME})|<[!?/][^>]*+>", re.S)
+#: What follows a tag's name; quotes only count at the start of a value.
+_TAG_REST = re.compile(r"""((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>""")
 _ATTRIBUTE = re.compile(r"""([^\s=>"'/]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 _WORD_ENDS = re.compile("[^a-zA-Z0-9]+|(?<=[a-z])(?=[A-Z])")
 
@@ -43,6 +47,7 @@ _CLOSES_P = frozenset("address article aside blockquote details div dl fieldset
 #: An element of the first kind ends an open one of the second, up to the third.
 _ENDS = {t: (frozenset(e.split()), frozenset(u.split())) for t, e, u in [("li", "li", "ul ol menu"), ("dt", "dt dd", "dl"), ("dd", "dt dd", "dl"), ("tr", "tr td th", "table"), ("td", "td th", "tr table"), ("th", "td th", "tr table")]}
 
+_TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th blockquote pre figcaption".split())
 _CONTENT_TAGS = frozenset("article main".split())
 _OTHER_TAGS = frozenset("nav aside footer header form menu dialog button".split())
 _CONTENT_NAMES = frozenset("article content main post entry story body text".split())
@@ -92,6 +97,21 @@ def _names_other(token: str) -> bool:
     return bool(words) and words[-1] in _OTHER_NAMES and words[0] not in _ABOUT
 
 
+def _only_other(token: str) -> bool:
+    """Whether a class has no word besides those for layout and for what isn't content."""
+    words = {w.lower() for w in _WORD_ENDS.split(token) if w}
+    return not words.isdisjoint(_OTHER_NAMES) and words <= _OTHER_NAMES | _LAYOUT_NAMES | _CONTENT_NAMES
+
+
+def _values(attributes: str) -> dict[str, list[str]]:
+    return {name.lower(): value.strip("\"'").split() for name, value in reversed(_ATTRIBUTE.findall(attributes))}
+
+
+def _kinds(attributes: str) -> list[str]:
+    values = _values(attributes)
+    return values.get("class", []) + values.get("role", [])
+
+
 @lru_cache(maxsize=20_000)
 def _element_signs(tag: str, attributes: str) -> dict[str, float]:
     signs = {}
@@ -99,8 +119,7 @@ def _element_signs(tag: str, attributes: str) -> dict[str, float]:
         signs["content tag"] = 1.0
     if tag in _OTHER_TAGS:
         signs["other tag"] = 1.0
-    values = {name.lower(): value.strip("\"'").split() for name, value in reversed(_ATTRIBUTE.findall(attributes))}
-    kinds, ids = values.get("class", []) + values.get("role", []), values.get("id", [])
+    kinds, ids = _kinds(attributes), _values(attributes).get("id", [])
     if any(map(_names_other, kinds)):
         signs["other name"] = 1.0
         return signs
@@ -113,10 +132,16 @@ def _element_signs(tag: str, attributes: str) -> dict[str, float]:
 
 
 def _signs_within(tag: str, attributes: str, above: Iterable[Node]) -> dict[str, float]:
-    """An element's signs. In content an id is an anchor: a heading "Search" has the id "search"."""
+    """An element's signs. In content an id is an anchor: a heading "Search" has the id "search".
+
+    A paragraph's class may name its topic there, such as "market-share".
+    """
     signs = _element_signs(tag, attributes)
-    if "other id" in signs and any(not _CONTENT.isdisjoint(n.signs) for n in above):
-        return {k: v for k, v in signs.items() if k != "other id"}
+    if signs.keys() & {"other id", "other name"} and any(not _CONTENT.isdisjoint(n.signs) for n in above):
+        dropped = {"other id"}
+        if tag in _TEXT_TAGS and not any(map(_only_other, _kinds(attributes))):
+            dropped.add("other name")
+        return {k: v for k, v in signs.items() if k not in dropped}
     return signs
 
 
@@ -154,9 +179,14 @@ def parse(page: str) -> list[Node]:
         if match.start() > at:
             add_text(page[at : match.start()])
         at = match.end()
-        slash, name, attributes = match.groups()
+        slash, name = match.groups()
         if name is None:
             continue
+        rest = _TAG_REST.match(page, at)
+        if not rest:  # no tag ends from here on
+            at = match.start()
+            break
+        attributes, at = rest[1], rest.end()
         name = name.lower()
         if name in _INLINE:
             if name == "a":
@@ -283,9 +313,11 @@ def fit(pages: list[str], rounds: int = 40, rate: float = 4.0, pull: float = 0.0
 
 
 def train(pages: DataFrame, limit: int = TRAINING_PAGES) -> Model:
-    """A model from at most ``limit`` pages with an article element, chosen by a hash of their id."""
-    marked = pages.where(F.col("html").contains("<article") & (F.length("html") < 100_000))
-    return fit([r.html for r in marked.orderBy(F.xxhash64("page_id", "html")).select("html").limit(limit).collect()])
+    """A model from at most ``limit`` pages with an article element, shorter than ``LONGEST``, chosen by a hash."""
+    marked = pages.where(F.col("html").contains("<article") & (F.length("html") < LONGEST)).select("html", F.xxhash64("page_id", "html").alias("key"))
+    # keys first, so that no task sends pages which aren't used
+    chosen = [r.key for r in marked.select("key").distinct().orderBy("key").limit(limit).collect()]
+    return fit([r.html for r in marked.where(F.col("key").isin(chosen)).dropDuplicates(["key"]).orderBy("key").collect()])
 
 
 def extract(pages: DataFrame, model: Model) -> DataFrame:

@@ -20,7 +20,9 @@ from functools import lru_cache
 from itertools import chain
 from operator import add
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -101,13 +103,14 @@ class Codec:
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``; bytes that are no valid UTF-8 become U+FFFD each."""
-        return b"".join([self.raw[i] for i in ids]).decode("utf-8", "replace")[1:]
+        return b"".join([self.raw[i] for i in ids]).decode("utf-8", "replace").removeprefix(" ")
 
 
 @lru_cache(maxsize=1)
-def _of_worker(model: bytes) -> tuple[Codec, dict[str, list[int]]]:
-    """The codec and the encoded chunks that a Python worker keeps from task to task."""
-    return Codec(model), {}
+def _of_worker(model: bytes) -> tuple[Codec, pa.Array, dict[str, bytes]]:
+    """The codec, its pieces and the encoded chunks (ids of four bytes) that a Python worker keeps from task to task."""
+    codec = Codec(model)
+    return codec, pa.array(codec.raw, pa.binary()), {}
 
 
 def tokenize(docs: DataFrame, model: bytes) -> DataFrame:
@@ -119,7 +122,7 @@ def tokenize(docs: DataFrame, model: bytes) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec, kept = _of_worker(model)
+        codec, pieces, kept = _of_worker(model)
         for batch in batches:
             for at in range(0, len(batch), 64):
                 rows = batch.slice(at, 64)
@@ -129,13 +132,17 @@ def tokenize(docs: DataFrame, model: bytes) -> DataFrame:
                 if len(kept) + len(new) > KEPT_CHUNKS:
                     kept.clear()
                     new = list(seen)
-                kept.update(zip(new, codec.checked(new)))
-                ids = [list(chain.from_iterable(map(kept.__getitem__, t))) for t in texts]
+                kept.update(zip(new, [np.array(i, np.int32).tobytes() for i in codec.checked(new)]))
+                packed = [b"".join(map(kept.__getitem__, t)) for t in texts]
                 for c in new:
                     if len(c) > KEPT_LENGTH:
                         del kept[c]
-                values = [rows["doc_id"], pa.array(ids, pa.list_(pa.int32())), pa.array(map(codec.decode, ids), pa.string())]
-                yield pa.record_batch(values, ["doc_id", "ids", "decoded"])
+                ends = pa.array(np.cumsum([0, *(len(p) // 4 for p in packed)]), pa.int32())
+                ids = pa.array(np.frombuffer(b"".join(packed), np.int32))
+                decoded = pc.binary_join(pa.ListArray.from_arrays(ends, pieces.take(ids)), b"")
+                # a text begins with the space that encoding puts before it
+                decoded = pc.binary_slice(decoded, 1).cast(pa.string())
+                yield pa.record_batch([rows["doc_id"], pa.ListArray.from_arrays(ends, ids), decoded], ["doc_id", "ids", "decoded"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>, decoded string")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import math
 import re
+import time
 from itertools import product
 
 import pytest
@@ -48,6 +49,18 @@ def test_anchors_in_an_article_are_content(wrapper):
     assert Model().main_text(PAGE.replace("MAIN", wrapper.format(body))) == "Market share\nIt grew.\nSearch\nEngines differ.\nLast."
 
 
+def test_odd_tags_hide_no_text():
+    page = "<article><p data-x=it's>One isn't lost.</p><!--><p title='a>b' class=\"market-share\">Two.</p><!---><p x = \"1>2\">Three.</p><!-- > gone --><p>Four.</p></article>"
+    assert Model().main_text(page) == "One isn't lost.\nTwo.\nThree.\nFour."
+
+
+@pytest.mark.parametrize("piece", ['<p x="', "<p x='>", "<p x=", "<!--", '<a b="c" '])
+def test_malformed_pages_take_linear_time(piece):
+    start = time.process_time()
+    parse(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 5
+
+
 def test_formulas_stay_in_their_sentence():
     formula = "<math display='inline'><semantics><mrow><mi>E</mi><mo>=</mo><mi>m</mi><msup><mi>c</mi><mn>2</mn></msup></mrow></semantics></math>"
     table = "<math><mtable><mtr><mtd><mn>1</mn></mtd><mtd><mn>0</mn></mtd></mtr></mtable></math>"
