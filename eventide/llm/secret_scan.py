@@ -6,7 +6,8 @@ patterns. An example in a tutorial looks the same as a key in use. What
 separates them is who has them: examples are copied by many; a live credential
 belongs to one owner. So the secrets of all spans are counted over the whole
 corpus by distinct repositories and owners, and each span says whether its
-secret is widely copied. Copies of a whole text don't make its secrets so.
+secret is widely copied. Copies of a whole text don't make its secrets so, nor
+do copies that differ in punctuation, spaces or case.
 """
 
 from __future__ import annotations
@@ -37,8 +38,8 @@ KINDS = (
 )
 #: Strings of 20 or more characters with an upper-case and a lower-case letter and two digits.
 CANDIDATE = Kind("generated", r"(?<![A-Za-z0-9+/_=-])(?=[a-z0-9+/_=-]*+[A-Z])(?=[A-Z0-9+/_=-]*+[a-z])(?=(?:[A-Za-z+/_=-]*+[0-9]){2})[A-Za-z0-9+/_=-]{20,}", 20)
-#: Repositories beyond which a secret counts as widely copied even if one owner has them all.
-MAX_REPOSITORIES = 3
+#: Owners, and repositories, that may share a live credential, such as two teams of one company.
+SHARING = 2
 
 _SPAN = "struct<start:bigint,`rank`:int,kind:string,`end`:bigint,value:string,secret:string>"
 
@@ -72,19 +73,14 @@ def _matches(text: Column, kind: Kind, rank: int) -> Column:
 
 
 def _copied(seen: DataFrame) -> DataFrame:
-    """Each ``secret`` that more owners or repositories have than a live credential would.
+    """Each ``secret`` that more owners and repositories have than would share a live credential.
 
-    ``seen`` has ``secret``, ``digest`` (of the text), ``owner`` and ``repository``.
-    Each text counts once, however many have it: owners only count beyond
-    one if no single owner has all texts with the secret.
+    ``seen`` has ``secret``, ``content`` (a digest of the text), ``owner`` and
+    ``repository``. However many have a text, it counts for one of them.
     """
-    seen = seen.distinct()
-    texts = seen.groupBy("secret", "digest").agg(F.min("repository").alias("repository"))
-    by_repository = texts.groupBy("secret", "repository").agg(F.count("*").alias("texts"))
-    total = by_repository.groupBy("secret").agg(F.count("*").alias("repositories"), F.sum("texts").alias("texts"))
-    by_owner = seen.select("secret", "digest", "owner").distinct().groupBy("secret", "owner").agg(F.count("*").alias("own"))
-    most = by_owner.groupBy("secret").agg(F.max("own").alias("own"))
-    return total.join(most, "secret").where((F.col("own") < F.col("texts")) | (F.col("repositories") > MAX_REPOSITORIES)).select("secret")
+    texts = seen.groupBy("secret", "content").agg(F.min(F.struct("owner", "repository")).alias("first"))
+    spread = texts.groupBy("secret").agg(F.count_distinct("first.owner").alias("owners"), F.count_distinct("first.repository").alias("repositories"))
+    return spread.where((F.col("owners") > SHARING) & (F.col("repositories") > SHARING)).select("secret")
 
 
 def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id") -> DataFrame:
@@ -102,6 +98,7 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
         F.col("doc_id"),
         F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
         F.coalesce(F.col(repository).cast("string"), F.lit("")).alias("repository"),
+        text.alias("text"),
         F.md5(text).alias("digest"),
         fixed.alias("fixed"),
         _matches(text, CANDIDATE, len(KINDS)).alias("candidates"),
@@ -111,10 +108,12 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
         "candidates", lambda c: ~F.exists("fixed", lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))
     )
     spans = F.sort_array(F.concat("fixed", apart)).alias("spans")
-    scanned = stored(scanned.select("doc_id", "owner", "repository", "digest", spans), "secret_spans")
+    content = F.md5(F.lower(F.regexp_replace("text", r"[^\p{L}\p{N}]+", "")))
+    content = F.when((F.size("fixed") > 0) | (F.size("candidates") > 0), content).alias("content")
+    scanned = stored(scanned.select("doc_id", "owner", "repository", "digest", content, spans), "secret_spans")
 
-    held = scanned.select("doc_id", "digest", "owner", "repository", F.explode(F.array_distinct(F.col("spans.secret"))).alias("secret"))
-    copied = held.join(_copied(held.drop("doc_id")), "secret").groupBy("doc_id", "digest").agg(F.collect_set("secret").alias("copied"))
+    held = scanned.select("doc_id", "digest", "content", "owner", "repository", F.explode(F.array_distinct(F.col("spans.secret"))).alias("secret"))
+    copied = held.join(_copied(held), "secret").groupBy("doc_id", "digest").agg(F.collect_set("secret").alias("copied"))
     copied = copied.select(F.col("doc_id").alias("id"), F.col("digest").alias("of"), "copied")
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("of"))
     judged = F.transform("spans", lambda s: s.withField("copied", F.coalesce(F.array_contains("copied", s["secret"]), F.lit(False))))
