@@ -19,15 +19,19 @@ EVENT_TIME_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
+# Follows the text in the array that is parsed; it comes back last only if the text was one whole value.
+_AFTER = "after the text 7c1f4be2"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str((1 << 31) - 1)}
+
+
 def is_json_object(text: Column) -> Column:
-    """True when the text is exactly one JSON object and nothing else.
+    """True when the text is exactly one JSON object and nothing else, whatever its size.
 
-    ``json_object_keys`` alone stops at the object's end and accepts single
-    quotes; the strict parser sees what follows, as a second element of the
-    array it is asked to read. It also refuses an object that repeats a key.
+    Parsers stop at an object's end, so the text is read as the first of two
+    elements of an array, in one pass. Objects that repeat a key count.
     """
-    elements = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
-    return F.coalesce(F.json_object_keys(text).isNotNull() & (F.size(elements) == 1), F.lit(False))
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(f', "{_AFTER}"]')), "array<string>", _STRICT)
+    return F.coalesce(text.rlike(r"^[ \t\n\r]*+\{") & (F.array_position(elements, _AFTER) == 2), F.lit(False))
 
 
 def parse_int64(text: Column) -> Column:

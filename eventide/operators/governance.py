@@ -7,7 +7,7 @@ log is only ever scanned and aggregated, never shuffled for a join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.money import amount_category, premium_category
@@ -129,6 +129,51 @@ def quota_usage(query_log: DataFrame, members: DataFrame, quotas: DataFrame) ->
     )
 
 
+def quota_breaches(query_log: DataFrame, members: DataFrame, quotas: DataFrame) -> DataFrame:
+    """The query with which a role first passed each of its hourly quotas, and how many of its queries came later.
+
+    Within an hour, queries add up in the order of their time, then id. An hour
+    may hold a storm of queries, so sums run within each second, in parallel,
+    and a second pass over the seconds' totals carries them on. ``used`` is the
+    total at that query; execution time is in seconds.
+    """
+    resources = {
+        "execution_time": ("max_seconds", F.col("duration_ms").cast("decimal(38,3)") / 1000),
+        "queries": ("max_queries", F.lit(1)),
+        "result_rows": ("max_result_rows", F.col("result_rows")),
+        "read_rows": ("max_read_rows", F.col("read_rows")),
+    }
+    uses = query_log.join(members.join(quotas, "role"), "user_name").select(
+        "role",
+        utc_hour("query_time").alias("hour_start"),
+        F.unix_seconds("query_time").alias("second"),
+        "query_time",
+        "query_id",
+        *[use.cast("decimal(28,3)").alias(name) for name, (_, use) in resources.items()],
+    )
+    part = ["role", "hour_start", "second"]
+    so_far = Window.partitionBy(*part).orderBy("query_time", "query_id").rowsBetween(Window.unboundedPreceding, 0)
+    seconds = uses.groupBy(*part).agg(*[F.sum(name).alias(name) for name in resources])
+    earlier = Window.partitionBy("role", "hour_start").orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
+    hour = Window.partitionBy("role", "hour_start")
+    carried = seconds.select(
+        *part, *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"before_{name}") for name in resources], F.sum("queries").over(hour).alias("of_hour")
+    )
+    running = uses.select(*part, "query_time", "query_id", *[F.sum(name).over(so_far).alias(name) for name in resources]).join(carried, part)
+    running = running.join(quotas, "role")
+    total = {name: F.col(name) + F.col(f"before_{name}") for name in resources}
+    measured = [
+        F.struct(F.lit(name).alias("resource"), total[name].cast("decimal(38,3)").alias("used"), F.col(limit).alias("most")) for name, (limit, _) in resources.items()
+    ]
+    over = F.filter(F.array(*measured), lambda m: m["used"] > m["most"])
+    later = (F.col("of_hour") - total["queries"]).cast("long").alias("later_queries")
+    breaches = running.select("role", "hour_start", "query_time", "query_id", later, F.explode(over).alias("m"))
+    first = F.min(F.struct("query_time", "query_id", F.col("m.used").alias("used"), "later_queries")).alias("first")
+    return breaches.groupBy("role", "hour_start", F.col("m.resource").alias("resource")).agg(first).select(
+        "role", "hour_start", "resource", "first.query_id", "first.query_time", "first.used", "first.later_queries"
+    )
+
+
 def mask_purchases(purchases: DataFrame) -> DataFrame:
     """The analysts' view: ids reduced modulo 10000, premium and amount bucketed.
 

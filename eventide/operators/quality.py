@@ -145,6 +145,33 @@ def topic_load(messages: DataFrame) -> DataFrame:
     )
 
 
+def topic_load_alerts(messages: DataFrame, factor: float = 5.0) -> DataFrame:
+    """Hours in which a topic carried far more or far fewer messages than is usual for that hour of the week.
+
+    ``expected`` is the median count of the topic's hours at the same place in
+    the week, ``spread`` the median distance from it; both hold even if a few
+    hours are extreme. Silent hours between the first and the last message count as
+    zero. An alert is raised beyond ``factor`` times the spread, or times one message.
+    """
+    counted = messages.groupBy("topic", F.floor(F.unix_seconds("msg_time") / 3600).alias("hour")).agg(F.count("*").alias("messages"))
+    every = counted.groupBy("topic").agg(F.explode(F.sequence(F.min("hour"), F.max("hour"))).alias("hour"))
+    hours = every.join(counted, ["topic", "hour"], "left").select(
+        "topic", "hour", (F.col("hour") % (7 * 24)).alias("of_week"), F.coalesce("messages", F.lit(0)).alias("messages")
+    )
+    by = ["topic", "of_week"]
+    usual = hours.join(hours.groupBy(*by).agg(F.median("messages").alias("expected")), by)
+    distance = F.abs(F.col("messages") - F.col("expected"))
+    usual = usual.join(usual.groupBy(*by).agg(F.median(distance).alias("spread")), by)
+    return usual.where(distance > factor * F.greatest("spread", F.lit(1.0))).select(
+        "topic",
+        F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"),
+        "messages",
+        "expected",
+        "spread",
+        F.when(F.col("messages") > F.col("expected"), "burst").otherwise("outage").alias("alert"),
+    )
+
+
 def query_load(query_log: DataFrame, slow_ms: int = 10_000) -> DataFrame:
     """Per user and table: queries, total and max duration, rows read, slow queries."""
     return query_log.groupBy("user_name", "table_name").agg(

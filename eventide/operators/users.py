@@ -62,6 +62,26 @@ def build_dimension_with_deletes(changes: DataFrame, db: str = SOURCE_DB, table:
     return latest.where(F.col("op") != "d").select(*_user_columns())
 
 
+def merge_snapshot(changes: DataFrame, chunks: DataFrame, db: str = SOURCE_DB, table: str = SOURCE_TABLE) -> DataFrame:
+    """The user dimension from a snapshot read in chunks while changes went on.
+
+    ``chunks`` are source rows with ``low``, the feed's position just before their
+    chunk was read; ``changes`` are all since before the first chunk. A row is at
+    least as new as ``low``, so it beats changes up to there, and any later
+    change of its user beats it, whether the row already shows that change or
+    not. A delete removes the user until a later create. Redelivered changes and
+    chunks read twice change nothing.
+    """
+    read = chunks.where(F.col("user_id").isNotNull()).select(
+        F.col("user_id").alias("_key"), F.col("low").alias("_seq"), F.lit(1).alias("_read"), F.lit("r").alias("op"), F.struct(*DIMENSION_COLUMNS).alias("_row")
+    )
+    fed = of_table(changes, db, table).where(F.col("op").isin(*UPSERT_OPS, "d")).select(
+        change_key().alias("_key"), F.col("change_seq").alias("_seq"), F.lit(0).alias("_read"), "op", F.struct(*_user_columns()).alias("_row")
+    )
+    latest = latest_by_key(fed.where(F.col("_key").isNotNull()).unionAll(read), ["_key"], ["_seq", "_read"])
+    return latest.where(F.col("op") != "d").select("_row.*")
+
+
 # Width, in change_seq offsets, of the slices a user's history is split into.
 HISTORY_BUCKET = 1_000_000
 

@@ -135,3 +135,8 @@ def schema_drift(spark: SparkSession, root: str) -> DataFrame:
 def topic_load(spark: SparkSession, root: str) -> DataFrame:
     """Messages, bytes and null values per topic and hour."""
     return Q.topic_load(Job(spark, root, "topic_load").table("event_messages"))
+
+
+def topic_load_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Hours in which a topic was far busier or quieter than is usual for that hour of the week."""
+    return Q.topic_load_alerts(Job(spark, root, "topic_load_alerts").table("event_messages"))

@@ -22,6 +22,12 @@ def quota_usage(spark: SparkSession, root: str) -> DataFrame:
     return G.quota_usage(log, G.members_frame(spark), G.quotas_frame(spark))
 
 
+def quota_breaches(spark: SparkSession, root: str) -> DataFrame:
+    """The query that pushed a role over each hourly quota, and how many of its queries came later."""
+    log = Job(spark, root, "quota_breaches").table("query_log")
+    return G.quota_breaches(log, G.members_frame(spark), G.quotas_frame(spark))
+
+
 def query_load(spark: SparkSession, root: str, slow_ms: int = 10_000) -> DataFrame:
     """Query count, time, rows read and slow queries per user and table."""
     return Q.query_load(Job(spark, root, "query_load").table("query_log"), slow_ms)

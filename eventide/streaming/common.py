@@ -5,7 +5,9 @@ micro-batch id. A batch that is replayed after a failure (the engine re-runs
 the same offsets under the same id) overwrites its own folder instead of
 appending twice, which makes the at-least-once ``foreachBatch`` sink
 effectively exactly-once. A target folder belongs to one checkpoint, since a
-new checkpoint restarts the batch numbering.
+new checkpoint restarts the batch numbering. Give a job the same folder again
+and it continues from there. In place of the table it would read, a job takes as
+``source`` any stream with that table's columns.
 """
 
 from __future__ import annotations

@@ -11,7 +11,7 @@ from eventide.sources.tables import read_table, stream_table
 from eventide.streaming.common import run_available, write_batch
 
 
-def run_ingest(spark: SparkSession, root: str, out: str, max_files_per_trigger: int | None = None) -> None:
+def run_ingest(spark: SparkSession, root: str, out: str, max_files_per_trigger: int | None = None, source: DataFrame | None = None) -> None:
     """Decode the event topic as a stream into ``out/events`` and ``out/rejects``.
 
     Each micro-batch parses its messages once (cached for the two writes) and
@@ -28,11 +28,11 @@ def run_ingest(spark: SparkSession, root: str, out: str, max_files_per_trigger:
         finally:
             parsed.unpersist()
 
-    stream = stream_table(spark, root, "event_messages", max_files_per_trigger)
+    stream = stream_table(spark, root, "event_messages", max_files_per_trigger) if source is None else source
     run_available(stream, handle, f"{out}/_checkpoints/ingest")
 
 
-def run_user_activity(spark: SparkSession, root: str, dimension_path: str, out: str, max_files_per_trigger: int | None = None) -> None:
+def run_user_activity(spark: SparkSession, root: str, dimension_path: str, out: str, max_files_per_trigger: int | None = None, source: DataFrame | None = None) -> None:
     """Enrich each micro-batch of the topic and store its per-user partial state.
 
     The dimension is re-read in every batch so it reflects the latest load.
@@ -54,11 +54,11 @@ def run_user_activity(spark: SparkSession, root: str, dimension_path: str, out:
             enriched.unpersist()
             events.unpersist()
 
-    stream = stream_table(spark, root, "event_messages", max_files_per_trigger)
+    stream = stream_table(spark, root, "event_messages", max_files_per_trigger) if source is None else source
     run_available(stream, handle, f"{out}/_checkpoints/activity")
 
 
-def run_as_of_enrichment(spark: SparkSession, root: str, out: str, max_files_per_trigger: int | None = None) -> None:
+def run_as_of_enrichment(spark: SparkSession, root: str, out: str, max_files_per_trigger: int | None = None, source: DataFrame | None = None) -> None:
     """Enrich each micro-batch with the user rows as they stood at arrival.
 
     The change feed is read afresh in every batch; each event gets the state
@@ -78,5 +78,5 @@ def run_as_of_enrichment(spark: SparkSession, root: str, out: str, max_files_per
         finally:
             events.unpersist()
 
-    stream = stream_table(spark, root, "event_messages", max_files_per_trigger)
+    stream = stream_table(spark, root, "event_messages", max_files_per_trigger) if source is None else source
     run_available(stream, handle, f"{out}/_checkpoints/as_of")

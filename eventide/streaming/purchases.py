@@ -14,7 +14,7 @@ from eventide.sources.tables import read_table, stream_table
 from eventide.streaming.common import run_available, write_batch
 
 
-def run_purchases(spark: SparkSession, root: str, out: str, max_files_per_trigger: int | None = None) -> None:
+def run_purchases(spark: SparkSession, root: str, out: str, max_files_per_trigger: int | None = None, source: DataFrame | None = None) -> None:
     """Denormalize each micro-batch of new events into ``out/purchases``.
 
     Orders and payments are read afresh in every batch, limited to the users
@@ -36,7 +36,7 @@ def run_purchases(spark: SparkSession, root: str, out: str, max_files_per_trigge
         rows = rows.withColumn("month", utc_month("event_time"))
         write_batch(rows, f"{out}/purchases", batch_id, partition_by=("month",))
 
-    stream = stream_table(spark, root, "user_events", max_files_per_trigger)
+    stream = stream_table(spark, root, "user_events", max_files_per_trigger) if source is None else source
     run_available(stream, handle, f"{out}/_checkpoints/purchases")
 
 

@@ -11,7 +11,7 @@ from eventide.sources.tables import stream_table
 from eventide.streaming.common import run_available, write_batch
 
 
-def run_user_dimension(spark: SparkSession, root: str, out: str, max_files_per_trigger: int | None = None) -> None:
+def run_user_dimension(spark: SparkSession, root: str, out: str, max_files_per_trigger: int | None = None, source: DataFrame | None = None) -> None:
     """Write each micro-batch's newest user rows to ``out/dim_users_log``.
 
     A batch stores, per user it touches, its row with the greatest
@@ -26,7 +26,7 @@ def run_user_dimension(spark: SparkSession, root: str, out: str, max_files_per_t
         newest = latest_user_rows(batch)
         write_batch(newest, f"{out}/dim_users_log", batch_id)
 
-    stream = stream_table(spark, root, "user_changes", max_files_per_trigger)
+    stream = stream_table(spark, root, "user_changes", max_files_per_trigger) if source is None else source
     run_available(stream, handle, f"{out}/_checkpoints/dim_users")
 
 

@@ -28,7 +28,10 @@ from eventide.sources.upload import accepted_users, read_csv_table, rejected_use
         ('{"a":"1"},null', False),
         ("{'a':'1'}", False),
         ('{"a":"1\n2"}', False),
-        ('{"a":"1","a":"2"}', False),
+        ('{"a":"1","a":"2"}', True),
+        ('{"a":"1"}] {}', False),
+        ('{"a":NaN}', False),
+        ('{"long":"' + "x" * 30_000_000 + '"}', True),
         ("[1]", False),
         ('{"a":', False),
         (None, False),
