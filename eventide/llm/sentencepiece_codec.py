@@ -108,9 +108,13 @@ class Codec:
 
 @lru_cache(maxsize=1)
 def _of_worker(model: bytes) -> tuple[Codec, pa.Array, dict[str, bytes]]:
-    """The codec, its pieces and the encoded chunks (ids of four bytes) that a Python worker keeps from task to task."""
+    """The codec, its pieces and the encoded chunks (ids of four bytes) that a Python worker keeps from task to task.
+
+    After all pieces come the same ones without their first byte, as the first piece of a text has
+    the space that encoding puts before it.
+    """
     codec = Codec(model)
-    return codec, pa.array(codec.raw, pa.binary()), {}
+    return codec, pa.array(codec.raw + [r[1:] for r in codec.raw], pa.binary()), {}
 
 
 def tokenize(docs: DataFrame, model: bytes) -> DataFrame:
@@ -137,11 +141,12 @@ def tokenize(docs: DataFrame, model: bytes) -> DataFrame:
                 for c in new:
                     if len(c) > KEPT_LENGTH:
                         del kept[c]
-                ends = pa.array(np.cumsum([0, *(len(p) // 4 for p in packed)]), pa.int32())
-                ids = pa.array(np.frombuffer(b"".join(packed), np.int32))
-                decoded = pc.binary_join(pa.ListArray.from_arrays(ends, pieces.take(ids)), b"")
-                # a text begins with the space that encoding puts before it
-                decoded = pc.binary_slice(decoded, 1).cast(pa.string())
+                sizes = np.array([len(p) // 4 for p in packed])
+                ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+                ids = np.frombuffer(b"".join(packed), np.int32)
+                shown = ids.copy()
+                shown[ends[:-1][sizes > 0]] += len(codec.raw)
+                decoded = pc.binary_join(pa.ListArray.from_arrays(ends, pieces.take(pa.array(shown))), b"").cast(pa.string())
                 yield pa.record_batch([rows["doc_id"], pa.ListArray.from_arrays(ends, ids), decoded], ["doc_id", "ids", "decoded"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>, decoded string")

@@ -43,6 +43,7 @@ def test_table_with_odd_rows(spark, model):
         digests = [hashlib.sha256(x.encode()).hexdigest() for x in (",".join(map(str, ids)), library.decode(ids))]
         want.append((doc_id, len(ids), *digests))
     assert got == sorted(want, key=str)
+    assert [tuple(r) for r in tokenize(frame.where("doc_id = 3").coalesce(1), model).collect()] == [(3, [], "")] * 2
     assert tokenize(frame.limit(0), model).collect() == []
 
 
