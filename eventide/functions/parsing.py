@@ -34,6 +34,43 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(text.rlike(r"^[ \t\n\r]*+\{") & (F.array_position(elements, _AFTER) == 2), F.lit(False))
 
 
+# A JSON string with its quotes; escaped characters stay in pairs.
+_JSON_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+_MARK = "~"
+
+
+def json_field_kinds(text: Column) -> Column:
+    """The top-level fields of a JSON object as an array of ``field`` and ``kind``, each field once.
+
+    Kinds are null, boolean, object, array, integer, number, string and empty; a
+    string of digits is an integer. Parsing into text loses what was
+    quoted, so every string is marked before.
+    """
+    marked = F.regexp_replace(text, _JSON_STRING, f'"{_MARK}$1"')
+    values = F.from_json(marked, "map<string,string>", _STRICT)
+
+    def kind(value: Column) -> Column:
+        return (
+            F.when(value.isNull(), "null")
+            .when(value == _MARK, "empty")
+            .when(value.rlike(f"^{_MARK}?-?[0-9]+\\z"), "integer")
+            .when(value.startswith(_MARK), "string")
+            .when(value.startswith("{"), "object")
+            .when(value.startswith("["), "array")
+            .when(value.isin("true", "false"), "boolean")
+            .otherwise("number")
+        )
+
+    def described(name: Column, value: Column) -> Column:
+        return F.struct(F.substr(name, F.lit(len(_MARK) + 1)).alias("field"), kind(value).alias("kind"))
+
+    names = F.array_distinct(F.map_keys(values))
+    repeats = F.size(names) < F.size(F.map_keys(values))
+    return F.when(repeats, F.transform(names, lambda n: described(n, F.element_at(values, n)))).otherwise(
+        F.transform(F.map_entries(values), lambda e: described(e["key"], e["value"]))
+    )
+
+
 def parse_int64(text: Column) -> Column:
     """Base-10 text to bigint; null if not an integer or outside 64 bits."""
     return F.when(text.rlike(INT_PATTERN), text.try_cast("bigint"))

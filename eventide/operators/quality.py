@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.functions.parsing import is_json_object, parse_event_time, parse_int64
+from eventide.functions.parsing import is_json_object, json_field_kinds, parse_event_time, parse_int64
 from eventide.functions.time import utc_date, utc_hour
 from eventide.sources.changes import distinct_deliveries, image_key
 from eventide.sources.events import EVENT_TOPIC, spread
@@ -136,6 +136,19 @@ def schema_drift(messages: DataFrame, topic: str = EVENT_TOPIC) -> DataFrame:
     )
 
 
+def schema_history(messages: DataFrame) -> DataFrame:
+    """Per topic, field and kind of value: first and last broker time, and the number of messages.
+
+    A new field, or one whose values change kind, shows as a row whose
+    ``first_time`` dates the change. Messages that aren't JSON objects are left out.
+    """
+    objects = spread(messages).where(is_json_object(F.col("value")))
+    fields = objects.select("topic", "msg_time", F.explode(json_field_kinds(F.col("value"))).alias("f"))
+    return fields.groupBy("topic", F.col("f.field").alias("field"), F.col("f.kind").alias("kind")).agg(
+        F.min("msg_time").alias("first_time"), F.max("msg_time").alias("last_time"), F.count("*").alias("messages")
+    )
+
+
 def topic_load(messages: DataFrame) -> DataFrame:
     """Per topic and UTC hour of broker time: messages, UTF-8 bytes and null values."""
     return messages.groupBy("topic", utc_hour("msg_time").alias("hour_start")).agg(

@@ -132,6 +132,11 @@ def schema_drift(spark: SparkSession, root: str) -> DataFrame:
     return Q.schema_drift(Job(spark, root, "schema_drift").table("event_messages"))
 
 
+def message_schema_history(spark: SparkSession, root: str) -> DataFrame:
+    """When each field of the event topics, and each kind of value in it, first and last appeared."""
+    return Q.schema_history(Job(spark, root, "message_schema_history").table("event_messages"))
+
+
 def topic_load(spark: SparkSession, root: str) -> DataFrame:
     """Messages, bytes and null values per topic and hour."""
     return Q.topic_load(Job(spark, root, "topic_load").table("event_messages"))

@@ -719,6 +719,26 @@ QUALIFY row_number() OVER (PARTITION BY p.order_id, p.user_id
 """
 
 
+MESSAGE_SCHEMA_HISTORY = """
+WITH objects AS (
+    SELECT topic, msg_time, value FROM event_messages
+    WHERE json_valid(value) AND json_type(value) = 'OBJECT'
+), fields AS (
+    SELECT topic, msg_time, f.key AS field, f.type AS type, f.value ->> '$' AS text
+    FROM objects, json_each(objects.value) AS f
+)
+SELECT topic, field,
+    CASE WHEN type IN ('NULL', 'BOOLEAN', 'OBJECT', 'ARRAY') THEN lower(type)
+        WHEN type IN ('BIGINT', 'UBIGINT', 'HUGEINT') THEN 'integer'
+        WHEN type <> 'VARCHAR' THEN 'number'
+        WHEN text = '' THEN 'empty'
+        WHEN regexp_full_match(text, '-?[0-9]+') THEN 'integer'
+        ELSE 'string' END AS kind,
+    min(msg_time) AS first_time, max(msg_time) AS last_time, count(*) AS messages
+FROM fields GROUP BY ALL
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per job name."""
     out = {
@@ -748,6 +768,7 @@ def reference_sql() -> dict[str, str]:
         "stream_late_event_report": LATE_EVENT_REPORT,
         "stream_capture_delay": CAPTURE_DELAY,
         "schema_drift": SCHEMA_DRIFT,
+        "message_schema_history": MESSAGE_SCHEMA_HISTORY,
         "daily_channel_activity": DAILY_CHANNEL_ACTIVITY,
         "session_summary": SESSION_SUMMARY,
         "signup_cohort_activity": SIGNUP_COHORT_ACTIVITY,

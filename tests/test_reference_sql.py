@@ -36,6 +36,7 @@ JOBS = {
     "stream_late_event_report": streams.stream_late_event_report,
     "stream_capture_delay": streams.stream_capture_delay,
     "schema_drift": events.schema_drift,
+    "message_schema_history": events.message_schema_history,
     "daily_channel_activity": traffic.daily_channel_activity,
     "session_summary": traffic.session_summary,
     "signup_cohort_activity": traffic.signup_cohort_activity,
