@@ -13,10 +13,12 @@ wider slices, and at last to the whole day.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.time import utc_date
@@ -26,6 +28,7 @@ from eventide.operators.purchases import purchase_events
 EVENT_COLUMNS = ("session_id", "event_time")
 ORDER_COLUMNS = ("product_type", "order_id", "order_time", "price")
 ASSIGNED_COLUMNS = ("user_id", *EVENT_COLUMNS, *ORDER_COLUMNS)
+_GROUP = ["user_id", "_paired", "_part"]
 #: Rows of one user and day from which on slices of time are solved first.
 LARGE_DAY = 100_000
 #: Widths of these slices in seconds.
@@ -81,62 +84,77 @@ def nearest_pairs(points: Sequence[tuple], low: float = float("-inf"), high: flo
     return pairs
 
 
-def _pair_rows(seconds: int | None):
-    """A function that joins the free events and orders of a group where they pair; other rows stay as they are."""
-
-    def solve(table: pa.Table) -> pa.Table:
-        data = {c: table[c].to_pylist() for c in ("session_id", "product_type", "order_id")}
-        event_at, order_at = (table[c].cast(pa.int64()).to_pylist() for c in ("event_time", "order_time"))
-        free = [i for i in range(len(event_at)) if event_at[i] is None or order_at[i] is None]
-        points = [
-            (event_at[i], False, (data["session_id"][i],)) if order_at[i] is None else (order_at[i], True, (data["product_type"][i], data["order_id"][i]))
-            for i in free
-        ]
-        bounds = ()
-        if seconds and points:
-            width = seconds * 1_000_000
-            start = points[0][0] // width * width
-            bounds = (start, start + width)
-        partner = {free[e]: free[o] for e, o in nearest_pairs(points, *bounds)}
-        taken = set(partner.values())
-        left = pa.array([i for i in range(len(event_at)) if i not in taken], pa.int64())
-        right = pa.array([partner.get(i, i) for i in left.to_pylist()], pa.int64())
-        events, orders = table.select(["user_id", *EVENT_COLUMNS]).take(left), table.select(list(ORDER_COLUMNS)).take(right)
-        return pa.table([*events.columns, *orders.columns], names=list(ASSIGNED_COLUMNS))
-
-    return solve
+def _pair_groups(rows: pa.Table, seconds: int | None) -> pa.Table:
+    """Join the free events and orders of each group where they pair; ``rows`` holds whole groups, one after the other."""
+    groups = list(zip(*(rows[c].to_pylist() for c in _GROUP)))
+    session, product, order = (rows[c].to_pylist() for c in ("session_id", "product_type", "order_id"))
+    event_at, order_at = (rows[c].cast(pa.int64()).to_pylist() for c in ("event_time", "order_time"))
+    partner: dict[int, int] = {}
+    for (_, paired, part), members in groupby(range(len(groups)), key=groups.__getitem__):
+        if paired:
+            continue
+        free = list(members)
+        points = [(event_at[i], False, (session[i],)) if order_at[i] is None else (order_at[i], True, (product[i], order[i])) for i in free]
+        bounds = (part * seconds * 1_000_000, (part + 1) * seconds * 1_000_000) if seconds else ()
+        partner |= {free[e]: free[o] for e, o in nearest_pairs(points, *bounds)}
+    taken = set(partner.values())
+    kept = [i for i in range(len(groups)) if i not in taken]
+    events = rows.select(["user_id", *EVENT_COLUMNS]).take(pa.array(kept, pa.int64()))
+    orders = rows.select(list(ORDER_COLUMNS)).take(pa.array([partner.get(i, i) for i in kept], pa.int64()))
+    return pa.table([*events.columns, *orders.columns], names=list(ASSIGNED_COLUMNS))
 
 
 def _solve(rows: DataFrame, seconds: int | None) -> DataFrame:
-    """Pair the free rows of each user and slice, or day; rows already paired only pass through, in small groups."""
-    at = F.coalesce("event_time", "order_time")
-
-    def slice_of(width: int) -> Column:
-        return F.floor(F.unix_seconds(at) / width)
-
+    """Pair the free rows of each user and slice, or day; rows already paired only pass through."""
     paired = F.col("event_time").isNotNull() & F.col("order_time").isNotNull()
-    group = F.when(paired, slice_of(SLICE_SECONDS[0])).otherwise(slice_of(seconds or 86_400))
-    keyed = rows.select(*ASSIGNED_COLUMNS, paired.alias("_paired"), group.alias("_slice"))
-    return keyed.groupBy("user_id", "_paired", "_slice").applyInArrow(_pair_rows(seconds), rows.select(*ASSIGNED_COLUMNS).schema)
-
-
-def assign_orders(events: DataFrame, orders: DataFrame, large_day: int = LARGE_DAY) -> DataFrame:
-    """One row per distinct purchase event with the order it is assigned, or nulls.
-
-    ``orders`` holds every version of the tagged product orders; the latest version of each order and
-    user counts. No order is given twice. Ties in distance go to the earlier event,
-    then the smaller session, the earlier order, product and order id.
+    width = F.when(paired, SLICE_SECONDS[0]).otherwise(seconds or 86_400)
+    part = F.floor(F.unix_seconds(F.coalesce("event_time", "order_time")) / width)
+    keyed = rows.select(*ASSIGNED_COLUMNS, paired.alias("_paired"), part.alias("_part"))
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            groups = list(zip(*(batch[c].to_pylist() for c in _GROUP)))
+            start = bisect_left(groups, groups[-1])  # the last group may go on in the next batch
+            if start or (held and tuple(held[0][c][0].as_py() for c in _GROUP) != groups[0]):
+                yield from _pair_groups(pa.Table.from_batches([*held, batch.slice(0, start)]), seconds).to_batches()
+                held = []
+            held.append(batch.slice(start))
+        if held:
+            yield from _pair_groups(pa.Table.from_batches(held), seconds).to_batches()
+
+    return keyed.repartition(*_GROUP).sortWithinPartitions(*_GROUP).mapInArrow(solve, rows.select(*ASSIGNED_COLUMNS).schema)
+
+
+def assignment_rows(events: DataFrame, orders: DataFrame) -> DataFrame:
+    """Distinct purchase events and current orders on the days a user bought something, with their numbers that day.
+
+    ``orders`` holds every version of the tagged product orders; the latest version of
+    each order and user counts.
     """
     current = latest_by_key(orders, ["product_type", "order_id", "user_id"], ["load_seq"]).select("user_id", *ORDER_COLUMNS)
     bought = purchase_events(events).select("user_id", *EVENT_COLUMNS).distinct()
     rows = bought.unionByName(current, allowMissingColumns=True).withColumn("_day", utc_date(F.coalesce("event_time", "order_time")))
-    sizes = rows.groupBy("user_id", "_day").agg(F.count("event_time").alias("_events"), F.count("order_time").alias("_orders"))
-    rows = rows.join(sizes.where("_events > 0"), ["user_id", "_day"])
-    size = F.col("_events") + F.col("_orders")
-    alone = rows.where(F.col("_orders") == 0).select(*ASSIGNED_COLUMNS)
-    met = rows.where(F.col("_orders") > 0)
-    large = met.where(size > large_day)
-    for seconds in SLICE_SECONDS:
-        large = _solve(large, seconds)
-    solved = _solve(met.where(size <= large_day), None).unionAll(_solve(large, None))
+    sizes = rows.groupBy("user_id", "_day").agg(F.count("event_time").alias("n_events"), F.count("order_time").alias("n_orders"))
+    return rows.join(sizes.where("n_events > 0"), ["user_id", "_day"]).select(*ASSIGNED_COLUMNS, "n_events", "n_orders")
+
+
+def assign_orders(rows: DataFrame, large_day: int = LARGE_DAY) -> DataFrame:
+    """One row per purchase event with the order it is assigned, or nulls.
+
+    ``rows`` come from ``assignment_rows`` and are read several times, so pass a stored table. No
+    order is given twice. Ties in distance go to the earlier event, then the
+    smaller session, the earlier order, product and order id.
+    """
+    met = rows.where(F.col("n_orders") > 0)
+    is_large = F.col("n_events") + F.col("n_orders") > large_day
+    solved = _solve(met.where(~is_large), None)
+    large = met.where(is_large)
+    if not large.isEmpty():
+        for seconds in SLICE_SECONDS:
+            large = _solve(large, seconds)
+        solved = solved.unionAll(_solve(large, None))
+    alone = rows.where(F.col("n_orders") == 0).select(*ASSIGNED_COLUMNS)
     return alone.unionAll(solved.where(F.col("event_time").isNotNull()))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators import purchases as P
 from eventide.operators import rollups as R
-from eventide.operators.assignment import assign_orders
+from eventide.operators.assignment import assign_orders, assignment_rows
 from eventide.operators.currency import revenue_in_rials
 from eventide.operators.governance import mask_purchases as mask
 from eventide.plans.common import DEFAULT_RUN_TIME, UTC, Job, cached, monthly
@@ -239,4 +239,5 @@ def payment_settlement_summary(spark: SparkSession, root: str) -> DataFrame:
 def assigned_purchases(spark: SparkSession, root: str) -> DataFrame:
     """Each purchase event with the one order it is assigned, so purchases and revenue count once."""
     job = Job(spark, root, "assigned_purchases")
-    return assign_orders(job.table("user_events"), P.all_product_orders(job.product_orders()))
+    rows = assignment_rows(job.table("user_events"), P.all_product_orders(job.product_orders()))
+    return assign_orders(job.store(rows, "assignment_rows"))

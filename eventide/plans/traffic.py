@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventide.operators import audience as A
 from eventide.operators import dedup as D
 from eventide.operators import traffic as TR
 from eventide.operators import users as U
@@ -93,3 +94,10 @@ def purchase_conversion_by_channel(spark: SparkSession, root: str) -> DataFrame:
 def purchase_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Sessions per day and channel reaching each stage from page view to purchase."""
     return TR.purchase_funnel(Job(spark, root, "purchase_funnel").table("user_events"))
+
+
+def audience_overlap(spark: SparkSession, root: str, first_day: dt.date = dt.date(2024, 2, 1), last_day: dt.date = dt.date(2024, 2, 29)) -> DataFrame:
+    """How many users two channels share in a range of days, from stored daily summaries."""
+    job = Job(spark, root, "audience_overlap")
+    A.add_summaries(job.table("user_events"), job.path("audiences"))
+    return A.audience_overlap(A.read_summaries(spark, job.path("audiences")), first_day, last_day)

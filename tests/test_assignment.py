@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from eventide.operators.assignment import assign_orders, nearest_pairs
+from eventide.operators.assignment import assign_orders, assignment_rows, nearest_pairs
 from eventide.operators.purchases import all_product_orders
 from eventide.schemas import TABLES
 
@@ -78,7 +78,12 @@ def test_assignment_of_tables(spark, large_day):
             pairs = dict(ranked_pairs(points))
             want |= {(u, s, t, *(sold[pairs[k] - len(own)] if k in pairs else (None,) * 4)) for k, (t, s) in enumerate(own)}
     tagged = all_product_orders({p: spark.createDataFrame(rows, TABLES[f"{p}_order"]) for p, rows in orders.items()})
-    found = assign_orders(spark.createDataFrame(events, TABLES["user_events"]), tagged, large_day).collect()
+    rows = assignment_rows(spark.createDataFrame(events, TABLES["user_events"]), tagged)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)  # groups reach over several batches
+    try:
+        found = assign_orders(rows, large_day).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     aware = lambda t: t and t.astimezone(UTC)
     got = [(r[0], r[1], aware(r[2]), r[3], r[4], aware(r[5]), r[6]) for r in found]
     assert len(got) == len(want) and set(got) == want
