@@ -447,6 +447,14 @@ SELECT product_type, order_id, user_id, month, order_time, company_name, price,
 FROM cur_orders
 """
 
+ORDER_MATCHES = "WITH" + ORDERS + """
+SELECT e.event_time, e.user_id, e.session_id, e.channel, e.premium_amount,
+       o.product_type, o.order_id, o.order_time, o.company_name, o.price, o.status
+FROM user_events e JOIN cur_orders o
+  ON o.user_id = e.user_id AND CAST(o.order_time AS DATE) = CAST(e.event_time AS DATE)
+WHERE e.event_type = 'purchase'
+"""
+
 CURRENT_PAYMENTS = "WITH" + ORDERS + """
 SELECT order_id, user_id, month, order_time, payment_method, payment_status, total_amount,
        tax_amount, discount_amount, net_amount, currency, load_seq
@@ -781,6 +789,7 @@ def reference_sql() -> dict[str, str]:
         "denormalize_purchases": DENORMALIZE_PURCHASES,
         "add_purchase_derived_columns": DENORMALIZE_PURCHASES,
         "channel_revenue": CHANNEL_REVENUE,
+        "stream_order_matches": ORDER_MATCHES,
         "stream_purchase_rollups": CHANNEL_REVENUE,
         "currency_normalized_revenue": CURRENCY_NORMALIZED_REVENUE,
         "customer_profiles": CUSTOMER_PROFILES,

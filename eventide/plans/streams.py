@@ -16,9 +16,11 @@ from eventide.operators import rollups as R
 from eventide.operators import users as U
 from eventide.plans.common import DEFAULT_RUN_TIME, Job, cached, monthly
 from eventide.plans.purchases import PURCHASE_SORT_KEY
-from eventide.schemas import ENRICHED_EVENT_COLUMNS, PURCHASE_COLUMNS
+from eventide.schemas import ENRICHED_EVENT_COLUMNS, PRODUCTS, PURCHASE_COLUMNS
 from eventide.sources import sinks as S
+from eventide.sources.tables import stream_table
 from eventide.streaming import events as SE
+from eventide.streaming import matches as OM
 from eventide.streaming import purchases as SP
 from eventide.streaming import users as SU
 
@@ -57,6 +59,14 @@ def stream_purchases(spark: SparkSession, root: str) -> DataFrame:
     return job.read("purchases", wide.schema).select(*PURCHASE_COLUMNS)
 
 
+def stream_order_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Purchase events matched to the orders of their user and day while both stream in."""
+    job = Job(spark, root, "stream_order_matches")
+    orders = {p: stream_table(spark, root, f"{p}_order") for p in PRODUCTS}
+    OM.run_order_matches(spark, OM.arrivals(stream_table(spark, root, "user_events"), orders), job.out)
+    return OM.current_matches(spark, job.out)
+
+
 def stream_purchase_rollups(spark: SparkSession, root: str) -> DataFrame:
     """Both purchase rollups built from the stored wide table and kept current by a stream.
 

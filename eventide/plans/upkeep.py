@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from eventide.functions.time import utc_month
 from eventide.operators import purchases as P
 from eventide.operators.erasure import deleted_users, erase_users
+from eventide.operators.healing import BLOCK_SIZE, lagging_users, user_part
 from eventide.operators.repair import PURCHASE_SORT_KEY, PURCHASE_TABLE, affected_groups, repair_purchases
+from eventide.operators.users import build_dimension
 from eventide.plans.common import DEFAULT_RUN_TIME, Job, cached
-from eventide.schemas import PRODUCTS, PURCHASES, TABLES
+from eventide.schemas import DIMENSION_COLUMNS, PRODUCTS, PURCHASES, TABLES, USER_PROFILES
 from eventide.sources.store import Store
 
 ORDER_TABLES = [f"{p}_order" for p in PRODUCTS]
+DIMENSION_TABLE = "dim_users"
 #: Time column and sort key of the monthly tables.
 MONTHLY = {
     "user_events": ("event_time", ("event_time", "user_id", "session_id")),
@@ -73,3 +76,45 @@ def erase_from_store(store: Store, changes: DataFrame) -> DataFrame:
     tables = {name: (PURCHASES if name == PURCHASE_TABLE else TABLES[name], sort_cols) for name, (_, sort_cols) in MONTHLY.items()}
     counts = {"event_rows": ["user_events"], "order_rows": ORDER_TABLES, "payment_rows": ["financial_order"], "purchase_rows": [PURCHASE_TABLE]}
     return erase_users(store, deleted_users(changes), tables, counts).select("user_id", *[F.col(c).cast("long").alias(c) for c in counts])
+
+
+def store_dimension(store: Store, dimension: DataFrame) -> None:
+    """Store the whole dimension in parts that can be replaced one by one."""
+    run = store.run()
+    with cached(dimension.select(*DIMENSION_COLUMNS, user_part().alias("month"))) as rows:
+        parts = {r["month"] for r in rows.select("month").distinct().collect()}
+        run.replace(DIMENSION_TABLE, rows, sorted(parts | store.versions(DIMENSION_TABLE).keys()), ["user_id"])
+    run.commit()
+
+
+def heal_dimension(store: Store, source: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Give lagging users their source values; return the id range and numbers of each block that had some.
+
+    Parts of the dimension without such users keep their files. If nothing lags, nothing is written.
+    """
+    stored = store.read(DIMENSION_TABLE, USER_PROFILES)
+    with cached(lagging_users(source, stored, block_size)) as lagging:
+        found = lagging.groupBy("block").agg(
+            F.min("user_id").alias("min_id"),
+            F.max("user_id").alias("max_id"),
+            F.count_if(F.col("status") == "missing").alias("missing"),
+            F.count_if(F.col("status") == "changed").alias("changed"),
+        )
+        mended = lagging.select(*DIMENSION_COLUMNS, user_part().alias("month"))
+        parts = sorted(r["month"] for r in mended.select("month").distinct().collect())
+        if not parts:
+            return store.spark.createDataFrame([], found.schema)
+        run = store.run()
+        kept = stored.where(F.col("month").isin(parts)).join(lagging, "user_id", "left_anti")
+        run.replace(DIMENSION_TABLE, kept.select(*mended.columns).unionAll(mended), parts, ["user_id"])
+        report = run.report("healed_blocks", found)
+        run.commit()
+    return report
+
+
+def heal_user_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Store the dimension of the change feed, then mend the id blocks where it lags behind the source."""
+    job = Job(spark, root, "heal_user_dimension")
+    store = Store(spark, job.path("warehouse"))
+    store_dimension(store, build_dimension(job.table("user_changes")))
+    return heal_dimension(store, job.table("user_profiles"))

@@ -53,6 +53,7 @@ JOBS = {
     "denormalize_medical": purchases.denormalize_medical,
     "denormalize_fire": purchases.denormalize_fire,
     "channel_revenue": purchases.channel_revenue,
+    "stream_order_matches": streams.stream_order_matches,
     "stream_purchase_rollups": streams.stream_purchase_rollups,
     "currency_normalized_revenue": purchases.currency_normalized_revenue,
     "customer_profiles": customers.customer_profiles,
