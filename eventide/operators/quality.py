@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.parsing import is_json_object, json_field_kinds, parse_event_time, parse_int64
-from eventide.functions.time import utc_date, utc_hour
+from eventide.functions.time import utc_date, utc_hour, utc_text
+from eventide.operators.users import compare
 from eventide.sources.changes import distinct_deliveries, image_key
-from eventide.sources.events import EVENT_TOPIC, spread
+from eventide.sources.events import EVENT_TOPIC, REPLAY_TOPIC, decode_events, parse_messages, spread
 
 EVENT_KEY = ("event_time", "user_id", "session_id", "channel", "premium_amount")
 
@@ -194,3 +197,45 @@ def query_load(query_log: DataFrame, slow_ms: int = 10_000) -> DataFrame:
         F.sum("read_rows").cast("long").alias("total_read_rows"),
         F.count_if(F.col("duration_ms") > slow_ms).alias("slow_queries"),
     )
+
+
+def _checked(rows: DataFrame, name: str, day: Column, key: Column, failed: Column) -> DataFrame:
+    """Number of rows per day that passed the check (``key`` null), and of each key that failed it."""
+    failing = F.when(F.coalesce(failed, F.lit(False)), key.cast("string"))
+    return rows.groupBy(F.lit(name).alias("check_name"), day.alias("day"), failing.alias("key")).agg(F.count("*").alias("n"))
+
+
+def check_all(source: DataFrame, dimension: DataFrame, changes: DataFrame, messages: DataFrame, limit_ms: int = 60_000) -> DataFrame:
+    """All checks in one table: what failed with its ``key``, and per check and day the number that passed.
+
+    - sync: users whose dimension row differs from the source; they have no day
+    - delay: changes captured later than ``limit_ms``, by the time of the change
+    - missing_events: events that only the replay topic brought
+    - schema_drift: messages that are rejected, or have a field too many or too few
+    - load: hours without a message between the first and the last one
+    """
+    users = compare(source, dimension)
+    delays = _captured(changes).where(_delay_ms().isNotNull())
+    topics = messages.where(F.col("topic").isin(EVENT_TOPIC, REPLAY_TOPIC))
+    events = decode_events(topics, None, keep_msg_time=True).groupBy(*EVENT_KEY).agg(F.bool_or(F.col("topic") == EVENT_TOPIC).alias("sent"))
+    main = messages.where(F.col("topic") == EVENT_TOPIC)
+    names = F.array_sort(F.array_distinct(F.json_object_keys("value")))
+    drifts = F.col("reason").isNotNull() | (names != F.array(*[F.lit(f) for f in sorted(DRIFT_FIELDS)]))
+    filled = main.select(utc_hour("msg_time").alias("hour")).distinct()
+    every = filled.agg(F.min("hour").alias("a"), F.max("hour").alias("b")).where("a is not null")
+    hours = every.select(F.explode(F.expr("sequence(a, b, interval 1 hour)")).alias("hour")).join(filled.withColumn("filled", F.lit(True)), "hour", "left")
+    checks = [
+        _checked(users, "sync", F.lit(None).cast("date"), F.col("user_id"), F.col("status").isNotNull()),
+        _checked(delays, "delay", utc_date(F.timestamp_millis("source.ts_ms")), F.col("change_seq"), _delay_ms() > limit_ms),
+        _checked(events, "missing_events", utc_date("event_time"), F.to_json(F.struct(*EVENT_KEY)), ~F.col("sent")),
+        _checked(parse_messages(spread(main)), "schema_drift", utc_date("msg_time"), F.concat_ws(":", "kafka_partition", "msg_offset"), drifts),
+        _checked(hours, "load", utc_date("hour"), utc_text("hour"), F.col("filled").isNull()),
+    ]
+    return reduce(DataFrame.unionAll, checks)
+
+
+def quality_report(checked: DataFrame) -> DataFrame:
+    """Per check and day, how many were checked and how many failed; ``checked`` comes from ``check_all``."""
+    return checked.groupBy("check_name", "day").agg(
+        F.sum("n").alias("checked"), F.coalesce(F.sum(F.when(F.col("key").isNotNull(), F.col("n"))), F.lit(0)).cast("long").alias("failed")
+    )

@@ -216,7 +216,12 @@ def snapshot_as_changes(snapshot: DataFrame, after_seq: DataFrame | int, ts_ms:
 
 
 def reconcile(source: DataFrame, target: DataFrame, key: str = "user_id") -> DataFrame:
-    """Keys that are missing from, extra in, or changed in the target.
+    """Keys that are missing from, extra in, or changed in the target."""
+    return compare(source, target, key).where(F.col("status").isNotNull())
+
+
+def compare(source: DataFrame, target: DataFrame, key: str = "user_id") -> DataFrame:
+    """Every key of either side with its ``status``, null where both agree.
 
     Values compare exactly and two nulls count as equal.
     """
@@ -229,7 +234,7 @@ def reconcile(source: DataFrame, target: DataFrame, key: str = "user_id") -> Dat
         .when(F.col("_in_s").isNull(), F.lit("extra"))
         .when(~F.col("_s").eqNullSafe(F.col("_t")), F.lit("changed"))
     )
-    return joined.select(key, status.alias("status")).where(F.col("status").isNotNull())
+    return joined.select(key, status.alias("status"))
 
 
 # Zero-width joiner and non-joiner, which some city names carry invisibly.
