@@ -48,16 +48,11 @@ def last_touch(events: DataFrame, payments: DataFrame) -> DataFrame:
     """Every paid order with the channel and session its buyer used last at or before paying.
 
     The latest version of a payment decides whether it is paid. Of several
-    events at one moment the smallest channel, then session, counts. Only events of
-    users who paid are placed on the timeline.
+    events at one moment the smallest channel, then session, counts.
     """
     paid = latest_by_key(payments, ["order_id", "user_id"], ["load_seq"]).where(F.col("payment_status") == PAID)
     paid = paid.select("order_id", "user_id", F.col("order_time").alias("paid_time"), "net_amount", "currency")
-    touches = (
-        events.join(paid.select("user_id").distinct(), "user_id", "left_semi")
-        .groupBy("user_id", F.col("event_time").alias("touch_time"))
-        .agg(F.min(F.struct("channel", "session_id")).alias("used"))
-    )
+    touches = events.select("user_id", F.col("event_time").alias("touch_time"), "channel", "session_id")
     return with_latest(paid, "paid_time", touches, "touch_time", ["user_id"], "touch").select(
-        *paid.columns, "touch.touch_time", "touch.used.channel", "touch.used.session_id"
+        *paid.columns, "touch.touch_time", "touch.channel", "touch.session_id"
     )

@@ -21,27 +21,34 @@ def with_latest(
 ) -> DataFrame:
     """Add the struct ``name`` to each row: the fact of its keys with the greatest time at or before the row's.
 
-    ``facts`` must have one row per keys and time. Rows without such a fact,
-    or with a null key or time, get null. Rows and facts of a key go on one timeline that
-    is cut into slices, so a key with very many rows is spread over many
-    tasks; a window over the slices' last facts carries them forward.
+    Of several facts at one time the least counts, by the facts' other columns in
+    order. Rows without such a fact, or with a null key or time, get null. The time of
+    each key is cut into slices, so a key with very many rows or facts is spread over many
+    tasks. Only slices that hold a row are looked at fact by fact; of all others the last
+    fact is enough, which a window over the slices carries forward.
     """
     keys = list(keys)
+    sliced = [*keys, "_slice"]
 
     def placed(time: str) -> list[Column]:
         return [F.floor(F.unix_seconds(time) / slice_seconds).alias("_slice"), F.col(time).alias("_at")]
 
     fact = F.struct(fact_time, *[c for c in facts.columns if c not in (*keys, fact_time)])
-    known = facts.select(*keys, *placed(fact_time), F.lit(False).alias("_is_row"), fact.alias("_fact"))
-    asked = rows.select(*keys, *placed(row_time), F.lit(True).alias("_is_row"), F.struct("*").alias("_row"))
-    timeline = known.unionByName(asked, allowMissingColumns=True)
-
-    so_far = Window.partitionBy(*keys, "_slice").orderBy("_at", "_is_row").rowsBetween(Window.unboundedPreceding, 0)
-    timeline = timeline.withColumn("_inside", F.last("_fact", ignorenulls=True).over(so_far))
-
-    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = timeline.groupBy(*keys, "_slice").agg(F.max_by("_fact", F.when(~F.col("_is_row"), F.col("_at"))).alias("_end"))
-    slices = slices.select(*keys, "_slice", F.last("_end", ignorenulls=True).over(before).alias("_carried"))
-
-    found = timeline.where("_is_row").join(slices, [*keys, "_slice"], "left")
-    return found.select("_row.*", F.coalesce("_inside", "_carried").alias(name))
+    known = facts.select(*keys, *placed(fact_time), fact.alias("_fact"))
+    asked = rows.select(*keys, *placed(row_time), F.struct("*").alias("_row"))
+    # always taken from the same distinct slices, so that Spark computes these once
+    places = asked.select(sliced).distinct()
+
+    # the side that is hashed has no more rows than were asked for, so the facts need no sort
+    near = known.join(places.hint("shuffle_hash"), sliced, "left_semi")
+    timeline = near.withColumn("_is_row", F.lit(False)).unionByName(asked.withColumn("_is_row", F.lit(True)), allowMissingColumns=True)
+    so_far = Window.partitionBy(*sliced).orderBy("_at", "_is_row", F.desc("_fact")).rowsBetween(Window.unboundedPreceding, 0)
+    found = timeline.withColumn("_inside", F.last("_fact", ignorenulls=True).over(so_far)).where("_is_row")
+
+    # the greatest time first, then the least fact
+    ends = known.groupBy(*sliced).agg(F.min(F.struct(-F.unix_micros("_at"), "_fact")).getField("_fact").alias("_end"))
+    ends = ends.join(places.select(keys).distinct().hint("shuffle_hash"), keys, "left_semi")
+    ends = ends.unionByName(places, allowMissingColumns=True)
+    before = Window.partitionBy(*keys).orderBy("_slice").rangeBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(*sliced, F.col("_end").isNull().alias("_asked"), F.last("_end", ignorenulls=True).over(before).alias("_carried"))
+    return found.join(carried.where("_asked").drop("_asked"), sliced, "left").select("_row.*", F.coalesce("_inside", "_carried").alias(name))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -55,3 +56,27 @@ def test_slices_do_not_change_the_answer(spark, seconds):
     rows = spark.createDataFrame([("k", at(d), d) for d in range(1, 31)], "k string, asked timestamp, day int")
     got = {r.day: r.fact and r.fact.v for r in with_latest(rows, "asked", facts, "t", ["k"], "fact", seconds).collect()}
     assert got == {d: None if d < 2 else 2 if d < 5 else 5 if d < 20 else 20 for d in range(1, 31)}
+
+
+def test_least_of_several_facts_at_one_time(spark):
+    from eventide.operators.latest import with_latest
+
+    facts = spark.createDataFrame([("k", at(2), v) for v in (3, 1, 2)], "k string, t timestamp, v int").coalesce(1)
+    rows = spark.createDataFrame([("k", at(2)), ("k", at(9)), ("k", at(1)), (None, at(9)), ("k", None)], "k string, asked timestamp")
+    got = [(r.k, r.asked and r.asked.day, r.fact and r.fact.v) for r in with_latest(rows, "asked", facts, "t", ["k"], "fact").collect()]
+    assert sorted(got, key=str) == sorted([("k", 2, 1), ("k", 9, 1), ("k", 1, None), (None, 9, None), ("k", None, None)], key=str)
+
+
+def test_events_of_one_user_are_spread_over_tasks(spark, sf001):
+    from eventide.sources.tables import read_table
+
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        touched = last_touch(read_table(spark, sf001, "user_events"), read_table(spark, sf001, "financial_order"))
+        plan = touched._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # events are dealt by user alone only once they are reduced to one for each slice of time
+    by_user = [below for line, below in zip(plan, plan[1:]) if re.search(r"Exchange hashpartitioning\(user_id#\d+L, \d+\)", line)]
+    assert by_user and all(re.search("Aggregate|Union", below) for below in by_user), by_user
