@@ -14,7 +14,7 @@ INT_PATTERN = r"^[+-]?[0-9]+\z"
 
 # yyyy-MM-dd HH:mm:ss with an optional fraction, 'T' allowed for the space,
 # and an optional trailing 'Z'.
-EVENT_TIME_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.([0-9]+))?Z?\z"
+EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?Z?\z"
 
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
@@ -82,14 +82,10 @@ def parse_event_time(text: Column) -> Column:
     The fraction keeps its first three digits (truncation, not rounding), and
     impossible calendar values such as February 30 give null.
     """
-    day = F.regexp_extract(text, EVENT_TIME_PATTERN, 1)
-    clock = F.regexp_extract(text, EVENT_TIME_PATTERN, 2)
-    frac = F.rpad(F.substring(F.regexp_extract(text, EVENT_TIME_PATTERN, 4), 1, 3), 3, "0")
-    canonical = F.concat(day, F.lit(" "), clock, F.lit("."), frac, F.lit("Z"))
-    return F.when(
-        text.rlike(EVENT_TIME_PATTERN),
-        F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd HH:mm:ss.SSSX")),
-    )
+    # the pattern fixes where each part stands; a short fraction may be followed by the Z
+    frac = F.rpad(F.replace(F.substring(text, 21, 3), F.lit("Z"), F.lit("")), 3, "0")
+    canonical = F.concat(F.substring(text, 1, 10), F.lit(" "), F.substring(text, 12, 8), F.lit("."), frac, F.lit("Z"))
+    return F.when(text.rlike(EVENT_TIME_PATTERN), canonical.try_cast("timestamp"))
 
 
 def parse_iso_date(text: Column) -> Column:

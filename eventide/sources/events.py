@@ -75,7 +75,9 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         F.json_tuple(F.col("value"), *fields).alias(*[f"_raw_{f}" for f in fields]),
     )
     t_raw, u_raw, p_raw = F.col("_raw_event_time"), F.col("_raw_user_id"), F.col("_raw_premium_amount")
-    t_val, u_val, p_val = parse_event_time(t_raw), parse_int64(u_raw), parse_int64(p_raw)
+    # converted in a step of their own, as both the values and the reason need them
+    raw = raw.select("*", parse_event_time(t_raw).alias("_time"), parse_int64(u_raw).alias("_user"), parse_int64(p_raw).alias("_premium"))
+    t_val, u_val, p_val = F.col("_time"), F.col("_user"), F.col("_premium")
     reason = (
         F.when(F.col("value").isNull(), F.lit("null value"))
         .when(~F.col("_is_object"), F.lit("not a JSON object"))

@@ -273,3 +273,12 @@ def test_upload_validation_follows_the_rules(spark, rows):
     df = spark.createDataFrame(rows, "user_id string, signup_date string, city string, device_type string")
     got = {r.user_id: (r.signup_date, r.city, r.device_type) for r in UP.accepted_users(UP.validate_users(df)).collect()}
     assert got == _expected_users(rows)
+
+
+def test_each_time_text_is_converted_once(spark):
+    from eventide.functions.parsing import EVENT_TIME_PATTERN
+    from eventide.sources.events import parse_messages
+
+    messages = spark.range(1).selectExpr("'{}' AS value", "id").repartition(1)
+    plan = parse_messages(messages)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(EVENT_TIME_PATTERN) == 1
