@@ -18,8 +18,6 @@ found no match are then compared with all others.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -138,10 +136,10 @@ def _line_sets(texts: DataFrame, version: Column, percent: int) -> DataFrame:
     lines = lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).select(
         "doc_id", "version", "line_no", F.sort_array(F.transform(_word_hashes(F.col("line")), ranked)).alias("tokens")
     )
+
     def posting(token: Column) -> Column:
-        """A shorter hash, which only lets in more pairs to compare; negative if the word may have many holders."""
-        short = token.bitwiseAND(F.lit((1 << 31) - 1)).cast("int")
-        return F.when(token >= math.floor(RANKS * math.log2(FEW + 2)) << HASH_BITS, F.bitwise_not(short)).otherwise(short)
+        """A shorter hash, which only lets in more pairs to compare."""
+        return token.bitwiseAND(F.lit((1 << 31) - 1)).cast("int")
 
     n = F.size("tokens")
     prefix = F.slice("tokens", 1, n - F.ceil(n * percent / 100).cast("int") + 1)
@@ -160,13 +158,13 @@ def _matched_sets(sets: DataFrame, texts: DataFrame, percent: int, scratch: Scra
     """``set_id`` of every word set that is similar to one that occurs earlier."""
     postings = sets.select("set_id", "n", "odd", F.col("first.doc_id").alias("doc"), F.posexplode("prefix").alias("at", "token"))
     # a word that only one set holds finds nothing
-    shared = postings.groupBy("token").count().where("count > 1").select(F.xxhash64("token").alias("word"))
-    postings = postings.where(may_hold(shared, "word")(F.xxhash64("token")))
-    crowded = postings.where(F.col("token") < 0).groupBy("token").agg(F.count("*").alias("holders"), F.min("doc").alias("earliest"))
-    crowded = scratch.stored(crowded.where(F.col("holders") > FEW).select("token", "earliest"), "crowded_words")
+    shared = scratch.stored(postings.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1"), "shared_words")
+    crowded = shared.where(F.col("holders") > FEW).select("token")
+    postings = postings.where(may_hold(shared.select(F.xxhash64("token").alias("word")), "word")(F.xxhash64("token")))
     few = postings.drop("doc").join(crowded, "token", "left_anti")
     many = scratch.stored(postings.join(crowded, "token"), "crowded_sets")
-    heads = many.where(F.col("doc").eqNullSafe(F.col("earliest")))
+    earliest = many.groupBy("token").agg(F.min("doc").alias("earliest"))
+    heads = many.join(earliest, "token").where(F.col("doc").eqNullSafe(F.col("earliest"))).drop("earliest")
     with Scratch(sets.sparkSession) as first:
         pairs = _candidates(few, few, percent).unionAll(_candidates(many, heads, percent)).distinct()
         matched = scratch.stored(_similar(pairs, sets, texts, percent, first), "matched_sets")
